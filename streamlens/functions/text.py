@@ -30,7 +30,7 @@ def split_keep_inner(c, sep: str) -> Column:
         raise ValueError("separator must be one character")
     c = _col(c)
     esc = re.escape(sep)
-    trimmed = F.regexp_replace(c, esc + "+$", "")
+    trimmed = F.regexp_replace(c, esc + "+\\z", "")
     return (F.when(c.isNull(), F.lit(None))
             .when(c == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))
@@ -44,7 +44,7 @@ def split_lines(c) -> Column:
     ``\\n`` has no extra empty last line.  An empty text has no lines.
     """
     c = _col(c)
-    body = F.regexp_replace(c, "\n$", "")
+    body = F.regexp_replace(c, "\n\\z", "")
     return (F.when(c.isNull() | (c == ""), F.array().cast("array<string>"))
             .otherwise(F.split(body, "\n", -1)))
 

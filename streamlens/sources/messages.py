@@ -22,7 +22,7 @@ MESSAGE_KEY = ["kafka_partition", "msg_offset"]
 
 TS_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def distinct_messages(lines: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 
 def _sql_trim(expr: str) -> str:
-    return f"regexp_replace({expr}, '^[\\\\x00-\\\\x20]+|[\\\\x00-\\\\x20]+$', '')"
+    return f"regexp_replace({expr}, '^[\\\\x00-\\\\x20]+|[\\\\x00-\\\\x20]+\\\\z', '')"
 
 
 def valid_readings(lines: DataFrame) -> DataFrame:
