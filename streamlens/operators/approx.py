@@ -9,12 +9,18 @@ merged in a tree, and the result's error is at most ``N / (capacity + 1)``.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Workers may not have this package installed: ship this module's code with
+# the functions and classes that Spark sends to them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def approx_distinct_per_hour(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate number of distinct sensors per UTC hour of event time."""

@@ -9,14 +9,20 @@ so no key's rows are ever gathered in one place.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import TaskContext
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf, udtf
 
+# Workers may not have this package installed: ship this module's code with
+# the functions and classes that Spark sends to them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def java_string_hash(s: str) -> int:
     """32-bit polynomial hash over UTF-16 code units (signed)."""

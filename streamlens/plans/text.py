@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streamlens.operators import approx, words
 from streamlens.plans.sql_snippets import java_split_sql, text_lines_sql
@@ -63,9 +62,4 @@ FROM (SELECT line_id, file_time, file_name, line_no,
       FROM (SELECT *, {_WORDS} AS ws FROM text_lines))"""
 
 
-def word_count_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final totals of the resumable streaming count (equal to the batch count)."""
-    return word_count_batch(spark, data_dir)
-
-
 WORD_COUNT_RESUMABLE_SQL = WORD_COUNT_BATCH_SQL

@@ -11,10 +11,15 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
+from pyspark import cloudpickle
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
+# Workers may not have this package installed: ship this module's code with
+# the functions and classes that Spark sends to them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SMALLEST_POSITIVE_DOUBLE = sys.float_info.min * sys.float_info.epsilon
 
 JUMP_OUTPUT = "seq long, id string, prev_temp double, temp double"
