@@ -1,10 +1,11 @@
 """The 32-bit polynomial string hash used as a sensor fingerprint.
 
 ``h = 31 * h + unit`` over the UTF-16 code units of the string, wrapping at
-32 bits, is the classic JVM string hash.  It is computed JVM-side: the string
-is encoded as UTF-16BE, written as hex, and folded four hex digits (one code
-unit) at a time, keeping ``h`` in ``[0, 2^32)`` inside a long so nothing
-overflows under ANSI arithmetic.
+32 bits, is the classic JVM string hash.  It is computed JVM-side by folding
+over the string's code points (``ascii`` of each one-character substring):
+a code point in the Basic Multilingual Plane is one unit, any other is two
+surrogate units folded in one step.  ``h`` stays in ``[0, 2^32)`` inside a
+long, so nothing overflows under ANSI arithmetic.
 """
 
 from __future__ import annotations
@@ -23,33 +24,35 @@ def _col(c) -> Column:
 
 
 def _to_signed(unsigned: Column) -> Column:
-    return F.when(unsigned >= F.lit(_TWO31), unsigned - F.lit(_TWO32)).otherwise(unsigned)
+    # maps [0, 2^32) onto the signed int range with one reference to the input
+    return F.pmod(unsigned + F.lit(_TWO31), F.lit(_TWO32)) - F.lit(_TWO31)
+
+
+def _fold(h: Column, cp: Column) -> Column:
+    high = F.lit(0xD800) + F.shiftright(cp - F.lit(0x10000), 10)
+    low = F.lit(0xDC00) + (cp - F.lit(0x10000)).bitwiseAND(F.lit(0x3FF))
+    one_unit = h * F.lit(31) + cp
+    two_units = h * F.lit(961) + high * F.lit(31) + low
+    return F.pmod(F.when(cp < F.lit(0x10000), one_unit).otherwise(two_units), F.lit(_TWO32))
 
 
 def string_hash32(c) -> Column:
     """Signed 32-bit string hash (as a long column holding an int value)."""
-    hexed = F.hex(F.encode(_col(c), "UTF-16BE"))
-    units = F.length(hexed) / 4
-    folded = F.aggregate(
-        F.sequence(F.lit(0), (units - 1).cast("int")),
-        F.lit(0).cast("long"),
-        lambda h, i: F.pmod(
-            h * F.lit(31) + F.conv(F.substring(hexed, i * 4 + 1, 4), 16, 10).cast("long"),
-            F.lit(_TWO32)),
-    )
-    folded = F.when(units == 0, F.lit(0).cast("long")).otherwise(folded)
-    return F.when(_col(c).isNull(), F.lit(None).cast("long")).otherwise(_to_signed(folded))
+    s = _col(c)
+    points = F.transform(F.sequence(F.lit(1), F.length(s)), lambda i: F.ascii(F.substring(s, i, 1)).cast("long"))
+    folded = F.aggregate(points, F.lit(0).cast("long"), _fold)
+    return (F.when(s.isNull(), F.lit(None).cast("long"))
+            .when(F.length(s) == 0, F.lit(0).cast("long"))
+            .otherwise(_to_signed(folded)))
 
 
 def hash_times_int(c, factor: int = 23) -> Column:
     """Hash times an integer factor, wrapping to a signed 32-bit int."""
-    product = F.pmod(string_hash32(c) * F.lit(factor), F.lit(_TWO32))
-    return _to_signed(product).cast("int")
+    return _to_signed(string_hash32(c) * F.lit(factor)).cast("int")
 
 
 def hash_times_double(c, factor: float = 1.23) -> Column:
     """Hash times a double factor, truncated toward zero and saturated."""
-    scaled = string_hash32(c).cast("double") * F.lit(float(factor))
-    truncated = F.when(scaled < 0, F.ceil(scaled)).otherwise(F.floor(scaled))
+    truncated = (string_hash32(c).cast("double") * F.lit(float(factor))).cast("long")
     clamped = F.least(F.greatest(truncated, F.lit(INT_MIN)), F.lit(INT_MAX))
-    return F.when(scaled.isNull(), F.lit(None)).otherwise(clamped).cast("int")
+    return F.when(_col(c).isNull(), F.lit(None)).otherwise(clamped).cast("int")

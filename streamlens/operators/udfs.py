@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark import TaskContext
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf, udtf
 
@@ -98,44 +98,41 @@ def register_avg_udaf(spark: SparkSession, name: str = "avg_temp") -> None:
 
 
 def mergeable_aggregate(df: DataFrame, keys: list[str], value: str,
-                        partial: Callable[[pd.DataFrame], pd.DataFrame], partial_schema: str,
-                        merge: Callable[[pd.DataFrame], pd.DataFrame], out_schema: str) -> DataFrame:
-    """A user aggregate in two steps: ``partial`` per key inside each task, then
-    ``merge`` over the partial rows of a key (at most one per task).
-
-    ``partial`` gets a pandas frame of ``keys + [value]`` rows of one task and
-    returns one accumulator row per key; ``merge`` gets all accumulator rows of
-    one key and returns its result row.
+                        accumulate: Callable[[pd.DataFrame], pd.DataFrame], accumulator_schema: str,
+                        merge: dict[str, str], result: Column, out: str) -> DataFrame:
+    """A user aggregate as accumulate, merge and result steps.
+
+    ``accumulate`` is the caller's Python: it gets the ``keys + [value]`` rows
+    of one Arrow batch and returns one accumulator row per key.  Accumulators
+    of a task are folded together in the task, then merged across tasks by
+    Spark with ``merge`` (accumulator column -> ``sum``, ``min`` or ``max``),
+    and ``result`` turns a merged accumulator into the output value.  No key's
+    rows are ever gathered in one place.
     """
+    how = {c: f for c, f in merge.items()}
 
     def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [partial(pdf) for pdf in batches]
+        parts = [accumulate(pdf) for pdf in batches]
         if parts:
-            yield partial_merge(pd.concat(parts, ignore_index=True))
+            acc = pd.concat(parts, ignore_index=True)
+            yield acc.groupby(keys, dropna=False, as_index=False).agg(how)
 
-    def partial_merge(acc: pd.DataFrame) -> pd.DataFrame:
-        return acc.groupby(keys, dropna=False, as_index=False).sum(min_count=1)
-
-    accs = df.select(*keys, value).mapInPandas(per_task, partial_schema)
-    return accs.groupBy(*keys).applyInPandas(merge, out_schema)
+    accs = df.select(*keys, value).mapInPandas(per_task, accumulator_schema)
+    merged = accs.groupBy(*keys).agg(*[getattr(F, f)(c).alias(c) for c, f in merge.items()])
+    return merged.select(*keys, result.alias(out))
 
 
 def mergeable_mean(df: DataFrame, keys: list[str], value: str, out: str = "avg_temp") -> DataFrame:
-    """Mean per key through a (sum, count) accumulator with a merge step."""
-
-    def partial(pdf: pd.DataFrame) -> pd.DataFrame:
-        g = pdf.assign(_n=pdf[value].notna().astype("int64")).groupby(keys, dropna=False, as_index=False)
-        return g.agg(s=(value, "sum"), n=("_n", "sum"))
+    """Mean per key through a (sum, count) accumulator; null values are not accumulated."""
 
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        s, n = pdf["s"].sum(), int(pdf["n"].sum())
-        row = {k: [pdf[k].iloc[0]] for k in keys}
-        row[out] = [float(s) / n if n else None]
-        return pd.DataFrame(row)
+    def accumulate(pdf: pd.DataFrame) -> pd.DataFrame:
+        g = pdf.assign(_n=pdf[value].notna().astype("int64"), _v=pdf[value].fillna(0.0))
+        return g.groupby(keys, dropna=False, as_index=False).agg(s=("_v", "sum"), n=("_n", "sum"))
 
     key_types = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys)
-    return mergeable_aggregate(df, keys, value, partial, f"{key_types}, s double, n long",
-                               merge, f"{key_types}, {out} double")
+    mean = F.when(F.col("n") > 0, F.col("s") / F.col("n"))
+    return mergeable_aggregate(df, keys, value, accumulate, f"{key_types}, s double, n long",
+                               {"s": "sum", "n": "sum"}, mean, out)
 
 
 def map_with_task_index(df: DataFrame, cols: list[str],

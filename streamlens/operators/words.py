@@ -26,10 +26,9 @@ def word_count(words: DataFrame) -> DataFrame:
 
 
 def document_words(documents: DataFrame) -> DataFrame:
-    """Words of document texts: texts split into lines, lines into words."""
-    lines = (documents.filter(F.col("text").isNotNull())
-             .select("doc_id", F.posexplode(split_lines("text")).alias("line", "value")))
-    return tokenize(lines, keep=("doc_id", "line"))
+    """Words of document texts (one row per occurrence): texts split into lines, lines into words."""
+    lines = documents.filter(F.col("text").isNotNull()).select(F.explode(split_lines("text")).alias("value"))
+    return lines.select(F.explode(split_keep_inner("value", " ")).alias("word"))
 
 
 def top_words(counts: DataFrame, k: int = 20) -> DataFrame:

@@ -394,7 +394,7 @@ LATE_ROW_CLASSES_SQL = _LATE_CLASSES + "\nSELECT seq, id, ts, window_end, wm, cl
 
 
 def event_time_min_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = lateness.late_row_classes(sensor_readings(spark, data_dir), 15, 2, 60)
+    c = lateness.late_row_classes(sensor_readings(spark, data_dir), 15, 2, 60, keep_bucket=True)
     return lateness.event_time_min_with_lateness(c)
 
 

@@ -31,6 +31,8 @@ OPERATORS = {
     "idle_sensor_notice": lambda r, b: timers.idle_sensor_notice(r, 10, b),
     "late_row_classes": lambda r, b: lateness.late_row_classes(r, 15, 2, 60, b),
     "out_of_order": lambda r, b: lateness.out_of_order_readings(r, b),
+    "late_firings": lambda r, b: lateness.event_time_min_with_lateness(
+        lateness.late_row_classes(r, 15, 2, 60, b, keep_bucket=True)),
 }
 
 
