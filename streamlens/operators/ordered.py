@@ -97,6 +97,16 @@ def _combine(kind: str, before: Column, inside: Column) -> Column:
     return F.least(before, inside)
 
 
+def _needs_exact_totals(df: DataFrame, specs: Sequence[Running]) -> bool:
+    """Floating sums depend on addition order; exclusive values must then reuse row values."""
+    for s in specs:
+        if s.kind == "sum" and not s.inclusive:
+            dtype = df.select(s.value.alias("_v")).schema["_v"].dataType
+            if isinstance(dtype, (T.DoubleType, T.FloatType)):
+                return True
+    return False
+
+
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
             specs: Sequence[Running], bucket: str = BUCKET) -> DataFrame:
     """Add one column per spec: the running aggregate over the key's rows in order.
@@ -118,8 +128,13 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
             inside = inside.withColumn(f"_lag_{s.name}", F.lag(f"_in_{s.name}", 1).over(w))
     inside = inside.withColumn("_ord", order_struct)
 
-    totals = inside.groupBy(*part).agg(
-        *[F.max_by(f"_in_{s.name}", "_ord").alias(f"_tot_{s.name}") for s in specs])
+    if _needs_exact_totals(df, specs):
+        # piece totals taken from the rows' own running values, so that a
+        # piece's first row sees exactly the value the previous row carried
+        totals = inside.groupBy(*part).agg(
+            *[F.max_by(f"_in_{s.name}", "_ord").alias(f"_tot_{s.name}") for s in specs])
+    else:
+        totals = df.groupBy(*part).agg(*[_AGG[s.kind](s.value).alias(f"_tot_{s.name}") for s in specs])
     w_prev = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(bucket) \
         .rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(

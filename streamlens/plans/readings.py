@@ -357,6 +357,16 @@ TUMBLE_SUM_FIRST_ROW_SQL = """SELECT id, CAST((floor(ts / 15.0) + 1) * 15 AS BIG
 FROM sensor_readings WHERE id IS NOT NULL AND ts IS NOT NULL AND temperature IS NOT NULL GROUP BY 1, 2"""
 
 
+def tumble_min_by(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coldest whole reading per sensor and 15-second event-time window."""
+    return windows.tumble_min_by(sensor_readings(spark, data_dir), size_s=15)
+
+
+TUMBLE_MIN_BY_SQL = """SELECT id, CAST((floor(ts / 15.0) + 1) * 15 AS BIGINT) AS window_end,
+  arg_min(seq, (temperature, seq)) AS seq, arg_min(ts, (temperature, seq)) AS ts, min(temperature) AS temperature
+FROM sensor_readings WHERE id IS NOT NULL AND ts IS NOT NULL AND temperature IS NOT NULL GROUP BY 1, 2"""
+
+
 def processing_time_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.processing_time_window_count(sensor_readings(spark, data_dir), size_s=15)
 
