@@ -71,10 +71,10 @@ def rising_alerts(readings: DataFrame, interval_s: float = 10.0, time_col: str =
     advances the watermark so that pending deadlines fire.
     """
     use_rocksdb_state(readings.sparkSession)
-    timed = readings.withWatermark(time_col, "0 seconds")
-    clean = timed.filter(F.col("id").isNotNull() & F.col("temperature").isNotNull()) \
-        .select("seq", "id", "temperature", time_col)
-    return clean.groupBy("id").transformWithStateInPandas(
+    # rows without an id or temperature are skipped by the processor, not by a
+    # filter: a filter would be pushed below the watermark and hide heartbeats
+    timed = readings.withWatermark(time_col, "0 seconds").select("seq", "id", "temperature", time_col)
+    return timed.groupBy("id").transformWithStateInPandas(
         RisingAlertProcessor(interval_s, time_col=time_col), RISE_OUTPUT, "append", "EventTime")
 
 
@@ -286,3 +286,39 @@ def start_word_count_totals(lines: DataFrame, table_folder: str, checkpoint: str
     counts = tokenize(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return _start(counts, checkpoint, trigger, outputMode="update",
                   foreachBatch=lambda b, i: merge_totals(b, i, table_folder))
+
+
+# ---------------------------------------------------------------- more keyed state
+
+
+def count_avg_changelog(readings: DataFrame) -> DataFrame:
+    """Streaming retract stream of per-sensor (count, mean), one pair per update."""
+    from streamlens.streaming.processors import CHANGELOG_OUTPUT, ChangelogProcessor
+    use_rocksdb_state(readings.sparkSession)
+    clean = readings.filter(F.col("id").isNotNull()).select("seq", "id", "temperature")
+    return clean.groupBy("id").transformWithStateInPandas(ChangelogProcessor(), CHANGELOG_OUTPUT, "append", "None")
+
+
+def idle_notices(readings: DataFrame, delay_s: int = 10, lateness: str = "1 hour") -> DataFrame:
+    """Streaming follow-up notices with per-sensor event-time timers.
+
+    The watermark on event time trails by ``lateness``; readings arriving
+    later than that are dropped by Spark, and a reading must arrive before
+    the watermark passes the timer it cancels.
+    """
+    from streamlens.streaming.processors import IDLE_OUTPUT, IdleNoticeProcessor
+    use_rocksdb_state(readings.sparkSession)
+    timed = (readings.filter(F.col("ts").isNotNull()).withColumn("rt", F.timestamp_seconds("ts"))
+             .withWatermark("rt", lateness).select("id", "ts", "rt"))
+    return timed.groupBy("id").transformWithStateInPandas(
+        IdleNoticeProcessor(delay_s), IDLE_OUTPUT, "append", "EventTime")
+
+
+def shard_running_counts(messages: DataFrame, dedupe_delay: str = "1 day") -> DataFrame:
+    """Streaming running count of distinct messages per topic partition."""
+    from streamlens.streaming.processors import SHARD_OUTPUT, ShardCountProcessor
+    use_rocksdb_state(messages.sparkSession)
+    distinct = (messages.withWatermark("msg_time", dedupe_delay)
+                .dropDuplicates(MESSAGE_KEY + ["msg_time"]).select("kafka_partition", "msg_offset"))
+    return distinct.groupBy("kafka_partition").transformWithStateInPandas(
+        ShardCountProcessor(), SHARD_OUTPUT, "append", "None")

@@ -7,6 +7,7 @@ applying its rule; only the small per-sensor state crosses batches.
 
 from __future__ import annotations
 
+import bisect
 import sys
 from collections.abc import Iterator
 
@@ -14,7 +15,7 @@ import numpy as np
 from pyspark import cloudpickle
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
 
 # Workers may not have this package installed: ship this module's code with
 # the functions and classes that Spark sends to them.
@@ -92,7 +93,7 @@ class RisingAlertProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _gather(rows)
-        if pdf.empty:
+        if pdf.empty or key[0] is None:
             return
         pdf = pdf[pdf["temperature"].notna()]
         if self.state.exists():
@@ -153,3 +154,123 @@ class RunningCountProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+CHANGELOG_OUTPUT = "seq long, is_add boolean, id string, cnt long, avg_temp double"
+
+
+class ChangelogProcessor(StatefulProcessor):
+    """Retract stream of a sensor's (count, mean): per reading, a retraction of the
+    previous result (except for the sensor's first reading) and an add of the new one.
+
+    State holds the count, the sum and the number of non-null temperatures.
+    """
+
+    STATE = StructType([StructField("cnt", LongType(), True), StructField("s", DoubleType(), True),
+                        StructField("nn", LongType(), True)])
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.acc = handle.getValueState("acc", self.STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows)
+        if pdf.empty:
+            return
+        cnt, s, nn = self.acc.get() if self.acc.exists() else (0, None, 0)
+        out = []
+        for seq, t in zip(pdf["seq"].to_numpy(), pdf["temperature"].to_numpy()):
+            if cnt > 0:
+                out.append((int(seq), False, key[0], cnt, s / nn if nn else None))
+            cnt += 1
+            if not np.isnan(t):
+                s = float(t) if s is None else s + float(t)
+                nn += 1
+            out.append((int(seq), True, key[0], cnt, s / nn if nn else None))
+        self.acc.update((cnt, s, nn))
+        yield pd.DataFrame(out, columns=["seq", "is_add", "id", "cnt", "avg_temp"])
+
+    def close(self) -> None:
+        pass
+
+
+IDLE_OUTPUT = "id string, ts long, notice_at long"
+
+
+class IdleNoticeProcessor(StatefulProcessor):
+    """Event-time follow-up notices per sensor.
+
+    Each reading registers a timer at ``ts + delay`` (one per instant) and
+    deletes the timers it cancels: those of earlier readings at most
+    ``delay`` before it.  A reading whose own timer is already cancelled by a
+    later reading seen before does not register one.  Seen times stay in
+    state (one sorted array per sensor) until the watermark has passed them
+    by twice the delay, so arrival order does not matter within the
+    watermark delay.
+    """
+
+    STATE = StructType([StructField("times", ArrayType(LongType()), True),
+                        StructField("armed", ArrayType(BooleanType()), True)])
+
+    def __init__(self, delay_s: int = 10):
+        self.delay = int(delay_s)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.seen = handle.getValueState("seen", self.STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frames = [f for f in rows if len(f)]
+        if not frames or key[0] is None:
+            return iter(())
+        new = sorted(set(int(t) for t in pd.concat(frames)["ts"].dropna()))
+        times, armed = (list(x or []) for x in self.seen.get()) if self.seen.exists() else ([], [])
+        horizon = timerValues.getCurrentWatermarkInMs() // 1000 - 2 * self.delay
+        keep = bisect.bisect_left(times, horizon)
+        times, armed = times[keep:], armed[keep:]
+        for ts in new:
+            i = bisect.bisect_left(times, ts)
+            if i < len(times) and times[i] == ts:
+                continue
+            later = i < len(times) and times[i] <= ts + self.delay
+            j = bisect.bisect_left(times, ts - self.delay)
+            for k in range(j, i):
+                if armed[k]:
+                    self.handle.deleteTimer((times[k] + self.delay) * 1000)
+                    armed[k] = False
+            if not later:
+                self.handle.registerTimer((ts + self.delay) * 1000)
+            times.insert(i, ts)
+            armed.insert(i, not later)
+        self.seen.update((times, armed))
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        due = expiredTimerInfo.getExpiryTimeInMs() // 1000
+        yield pd.DataFrame({"id": [key[0]], "ts": [due - self.delay], "notice_at": [due]})
+
+    def close(self) -> None:
+        pass
+
+
+SHARD_OUTPUT = "kafka_partition int, msg_offset long, running_count long"
+
+
+class ShardCountProcessor(StatefulProcessor):
+    """Running count of messages per topic partition, restored from the state store."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", StructType([StructField("n", LongType(), True)]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frames = [f for f in rows if len(f)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True).sort_values("msg_offset", kind="stable")
+        start = self.count.get()[0] if self.count.exists() else 0
+        counts = np.arange(start + 1, start + len(pdf) + 1, dtype="int64")
+        self.count.update((int(counts[-1]),))
+        yield pd.DataFrame({"kafka_partition": key[0], "msg_offset": pdf["msg_offset"].to_numpy(),
+                            "running_count": counts})
+
+    def close(self) -> None:
+        pass

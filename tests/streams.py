@@ -9,7 +9,7 @@ import shutil
 from pyspark.sql import DataFrame
 
 
-def land_in_order(df: DataFrame, stage: str, order: list[str], parts: int) -> list[str]:
+def land_in_order(df: DataFrame, stage: str, order: list[str], parts: int, after: int = 0) -> list[str]:
     """Write ``df`` as ``parts`` files whose order follows ``order``; returns the files in order.
 
     File modification times are set one second apart so a file source takes
@@ -18,7 +18,7 @@ def land_in_order(df: DataFrame, stage: str, order: list[str], parts: int) -> li
     df.repartitionByRange(parts, *order).sortWithinPartitions(*order).write.parquet(stage)
     files = sorted(glob.glob(f"{stage}/part-*.parquet"))
     for i, f in enumerate(files):
-        os.utime(f, (1_700_000_000 + i, 1_700_000_000 + i))
+        os.utime(f, (1_700_000_000 + after + i, 1_700_000_000 + after + i))
     return files
 
 

@@ -57,7 +57,7 @@ def test_rising_alerts_stream_equals_batch(spark, odd_readings, tmp_path):
     # a heartbeat row after the input (no id) advances the watermark so pending deadlines fire
     beat = spark.createDataFrame([(None, None, None, None, last + dt.timedelta(days=1))], odd_readings.schema)
     files = land_in_order(odd_readings, str(tmp_path / "stage"), ["seq"], 6)
-    files += land_in_order(beat, str(tmp_path / "stage_beat"), ["arrived"], 1)
+    files += land_in_order(beat, str(tmp_path / "stage_beat"), ["arrived"], 1, after=len(files))
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
 
     def start(watched):
@@ -138,3 +138,49 @@ def test_upsert_stream_equals_batch(spark, data_root, odd_readings, tmp_path):
     _two_runs(tmp_path, files, start)
     final = spark.read.jdbc(url, "SENSOR_TEMP").toDF("id", "temp")
     assert bag_difference(spark_rows(final), spark_rows(delivery.sensor_temp_upsert(spark, d))) is None
+
+
+def test_changelog_stream_equals_batch(spark, data_root, odd_readings, tmp_path):
+    files = land_in_order(odd_readings, str(tmp_path / "stage"), ["seq"], 4)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def start(watched):
+        stream = sources.readings_stream(spark, watched, max_files_per_trigger=1)
+        return jobs.start_to_batches(jobs.count_avg_changelog(stream), out, ck, ONCE)
+
+    _two_runs(tmp_path, files, start)
+    got = jobs.read_batches(spark, out, "seq long, is_add boolean, id string, cnt long, avg_temp double")
+    expected = readings.count_avg_changelog(spark, f"{data_root}/odd")
+    assert bag_difference(spark_rows(got), spark_rows(expected)) is None
+
+
+def test_idle_notice_stream_equals_batch(spark, data_root, odd_readings, tmp_path):
+    last = odd_readings.agg(F.max("ts")).first()[0]
+    # a heartbeat row far after the input (no id) advances the watermark so the last timers fire
+    beat = spark.createDataFrame([(None, None, last + 10 * 86400, None, None)], odd_readings.schema)
+    files = land_in_order(odd_readings, str(tmp_path / "stage"), ["seq"], 4)
+    files += land_in_order(beat, str(tmp_path / "stage_beat"), ["ts"], 1, after=len(files))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def start(watched):
+        stream = sources.readings_stream(spark, watched, max_files_per_trigger=1)
+        return jobs.start_to_batches(jobs.idle_notices(stream, 10, "5 days"), out, ck, ONCE)
+
+    _two_runs(tmp_path, files, start)
+    got = jobs.read_batches(spark, out, "id string, ts long, notice_at long")
+    expected = readings.idle_sensor_notice(spark, f"{data_root}/odd")
+    assert bag_difference(spark_rows(got), spark_rows(expected)) is None
+
+
+def test_shard_counts_stream_equals_batch(spark, data_root, tmp_path):
+    d = f"{data_root}/odd"
+    files = land_in_order(sensor_lines(spark, d), str(tmp_path / "stage"), ["msg_time"], 4)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def start(watched):
+        stream = sources.messages_stream(spark, watched, 1)
+        return jobs.start_to_batches(jobs.shard_running_counts(stream), out, ck, ONCE)
+
+    _two_runs(tmp_path, files, start)
+    got = jobs.read_batches(spark, out, "kafka_partition int, msg_offset long, running_count long")
+    assert bag_difference(spark_rows(got), spark_rows(messages.shard_running_count(spark, d))) is None
