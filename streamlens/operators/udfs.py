@@ -158,9 +158,65 @@ def map_with_task_index(df: DataFrame, cols: list[str],
 
 
 def repartition_by_key(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Bring all rows of a key to the same task (hash partitioning on the key)."""
+    """Bring all rows of a key to the same task (hash partitioning on the key).
+
+    A hot key lands in one task; keyed work that must scale past that uses
+    the order-bucket operators instead of a plain key partitioning.
+    """
     return df.repartition(partitions, key) if partitions else df.repartition(key)
 
 
+def spread_evenly(df: DataFrame, partitions: int) -> DataFrame:
+    """Spread rows over ``partitions`` tasks round robin, ignoring keys."""
+    return df.repartition(partitions)
+
+
+def to_single_task(df: DataFrame) -> DataFrame:
+    """All rows in one task; only for a small final result (such as a top-k list)."""
+    return df.coalesce(1)
+
+
 def with_task_index(df: DataFrame, out: str = "task") -> DataFrame:
+    """Tag each row with the index of the partition that holds it."""
     return df.withColumn(out, F.spark_partition_id())
+
+
+def top_values(df: DataFrame, keys: list[str], value: str, k: int = 2) -> DataFrame:
+    """Table aggregate: the ``k`` largest values per key, several rows out per group.
+
+    Each Arrow batch keeps its ``k`` largest values per key, a task keeps
+    ``k`` per key over its batches, and a final step keeps ``k`` per key over
+    the tasks' candidates (at most ``k`` per task), so no group is gathered
+    whole.
+    """
+    key_types = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in keys)
+    schema = f"{key_types}, {value} double"
+
+    def largest(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.dropna(subset=[value])
+        return pdf.sort_values(value, ascending=False, kind="stable").groupby(keys, dropna=False).head(k)
+
+    def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [largest(pdf) for pdf in batches]
+        if parts:
+            yield largest(pd.concat(parts, ignore_index=True))
+
+    def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
+        top = largest(pdf).reset_index(drop=True)
+        return top.assign(rank=range(1, len(top) + 1))
+
+    candidates = df.select(*keys, F.col(value).cast("double").alias(value)).mapInPandas(per_task, schema)
+    return candidates.groupBy(*keys).applyInPandas(per_key, f"{schema}, rank long")
+
+
+def window_apply(df: DataFrame, key: str, time_col: str, size: str,
+                 fn: Callable[[tuple, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Give a function the key, the window bounds and all rows of each tumbling window.
+
+    ``fn(key, rows)`` receives ``(key, window_start, window_end)`` and the
+    window's rows as pandas; one window's rows are loaded together, so this
+    suits bounded windows.  Native aggregates are preferred where they serve.
+    """
+    windowed = df.withColumn("_w", F.window(time_col, size)) \
+        .withColumn("window_start", F.col("_w.start")).withColumn("window_end", F.col("_w.end")).drop("_w")
+    return windowed.groupBy(key, "window_start", "window_end").applyInPandas(fn, schema)

@@ -53,3 +53,13 @@ def topic_stream(spark: SparkSession, servers: str, topic: str = "sensor",
            .load())
     return raw.select(F.col("offset").alias("msg_offset"), F.col("partition").alias("kafka_partition"),
                       F.col("timestamp").alias("msg_time"), F.col("value").cast("string").alias("value"))
+
+
+def with_ascending_watermark(df: DataFrame, time_col: str = "rt") -> DataFrame:
+    """Event time for input in time order: the watermark trails the largest time by 1 ms."""
+    return df.withWatermark(time_col, "1 millisecond")
+
+
+def with_bounded_watermark(df: DataFrame, time_col: str = "rt", delay: str = "2 seconds") -> DataFrame:
+    """Event time for out-of-order input: the watermark trails the largest time by ``delay``."""
+    return df.withWatermark(time_col, delay)
