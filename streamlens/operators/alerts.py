@@ -26,11 +26,13 @@ def _with_previous(readings: DataFrame, cols: list[str], buckets: int | None) ->
     return framed.withColumn("prev_temp", prev).filter(~F.col(HALO)).drop(HALO)
 
 
-def jump_alert(readings: DataFrame, threshold: float = 10.0, buckets: int | None = None) -> DataFrame:
-    """``(seq, id, prev_temp, temp)`` when a reading moves by at least ``threshold``."""
-    df = _with_previous(readings, ["seq", "id", "temperature"], buckets)
+def jump_alert(readings: DataFrame, threshold: float = 10.0, buckets: int | None = None,
+               carry: tuple[str, ...] = ()) -> DataFrame:
+    """``(seq, id, prev_temp, temp)`` when a reading moves by at least ``threshold``;
+    ``carry`` names more columns of the alerting row to keep."""
+    df = _with_previous(readings, ["seq", "id", "temperature", *carry], buckets)
     return (df.filter(F.abs(F.col("temperature") - F.col("prev_temp")) >= F.lit(threshold))
-            .select("seq", "id", "prev_temp", F.col("temperature").alias("temp")))
+            .select("seq", "id", "prev_temp", F.col("temperature").alias("temp"), *carry))
 
 
 def rising_alert(readings: DataFrame, interval_s: float = 10.0,
@@ -60,10 +62,9 @@ def rising_alert(readings: DataFrame, interval_s: float = 10.0,
     return alerts.select("id", F.col("_first.seq").alias("seq"), "fire_time")
 
 
-def alert_feed(jumps: DataFrame, rises: DataFrame, readings: DataFrame) -> DataFrame:
-    """One labelled feed: ``jump`` alerts timed by their row's arrival, ``rise`` by fire time."""
-    arrived = readings.select("seq", F.col("arrived").alias("alert_time"))
-    j = (jumps.join(arrived, "seq", "left")
-         .select(F.lit("jump").alias("kind"), "id", "seq", "alert_time"))
+def alert_feed(jumps: DataFrame, rises: DataFrame) -> DataFrame:
+    """One labelled feed: ``jump`` alerts timed by their row's arrival (``jumps`` must
+    carry ``arrived``), ``rise`` alerts by their fire time."""
+    j = jumps.select(F.lit("jump").alias("kind"), "id", "seq", F.col("arrived").alias("alert_time"))
     r = rises.select(F.lit("rise").alias("kind"), "id", "seq", F.col("fire_time").alias("alert_time"))
     return j.unionByName(r)

@@ -274,7 +274,7 @@ WHERE f.ft IS NULL OR f.ft >= r.at + INTERVAL 10 SECOND"""
 
 def sensor_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     r = sensor_readings(spark, data_dir)
-    return alerts.alert_feed(alerts.jump_alert(r), alerts.rising_alert(r), r)
+    return alerts.alert_feed(alerts.jump_alert(r, carry=("arrived",)), alerts.rising_alert(r))
 
 
 SENSOR_ALERT_FEED_SQL = f"""SELECT 'jump' AS kind, j.id, j.seq, s.arrived AS alert_time
