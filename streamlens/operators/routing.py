@@ -104,10 +104,13 @@ def select_where_sql(readings: DataFrame, sensor_id: str = "sensor_1", view: str
 
 
 def filter_prefix(lines: DataFrame, prefix: str = "sensor_1") -> DataFrame:
-    """Distinct messages whose value starts with ``prefix`` (literal, case-sensitive)."""
-    return (distinct_messages(lines)
-            .filter(F.col("value").startswith(F.lit(prefix)))
-            .select("kafka_partition", "msg_offset", "value"))
+    """Distinct messages whose value starts with ``prefix`` (literal, case-sensitive).
+
+    Copies of a message are identical rows, so the filter runs first (and is
+    pushed into the Parquet scan) and only matching rows are deduplicated.
+    """
+    matching = lines.filter(F.col("value").startswith(F.lit(prefix)))
+    return distinct_messages(matching).select("kafka_partition", "msg_offset", "value")
 
 
 def line_length(lines: DataFrame) -> DataFrame:

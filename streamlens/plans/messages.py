@@ -87,6 +87,8 @@ def topic_render_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_filter_to_topic(spark: SparkSession, data_dir: str, sensor_id: str = "sensor_1") -> DataFrame:
     """Messages to publish: ``id,temperature`` for one sensor's valid readings."""
-    r = valid_readings(sensor_lines(spark, data_dir)).filter(F.col("id") == F.lit(sensor_id))
+    # field 1 equals the id exactly when the value starts with "<id>,": filter before parsing
+    lines = sensor_lines(spark, data_dir).filter(F.col("value").startswith(F.lit(sensor_id + ",")))
+    r = valid_readings(lines).filter(F.col("id") == F.lit(sensor_id))
     return r.select("kafka_partition", "msg_offset",
                     F.concat(F.col("id"), F.lit(","), double_text("temperature")).alias("value"))
