@@ -31,6 +31,7 @@ FROM ({parsed_messages_sql()}) WHERE reason IS NOT NULL"""
 
 
 def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: distinct messages, extra copies, valid readings and rejects by reason."""
     return quality.ingest_quality_report(sensor_lines(spark, data_dir))
 
 
@@ -46,6 +47,7 @@ FROM p JOIN c ON p.kafka_partition = c.kafka_partition GROUP BY p.kafka_partitio
 
 
 def filter_prefix(spark: SparkSession, data_dir: str, prefix: str = "sensor_1") -> DataFrame:
+    """Distinct raw messages whose text starts with a prefix (sensor_1 by default, matching sensor_10 too)."""
     return routing.filter_prefix(sensor_lines(spark, data_dir), prefix)
 
 
@@ -54,6 +56,7 @@ WHERE starts_with(value, 'sensor_1')"""
 
 
 def line_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length of each distinct raw message in UTF-16 code units."""
     return routing.line_length(sensor_lines(spark, data_dir))
 
 
@@ -62,6 +65,7 @@ FROM (SELECT DISTINCT kafka_partition, msg_offset, value FROM sensor_lines)"""
 
 
 def flatmap_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per comma-separated field of each distinct raw message."""
     return routing.flatmap_fields(sensor_lines(spark, data_dir))
 
 
@@ -71,6 +75,7 @@ FLATMAP_FIELDS_SQL = f"""SELECT kafka_partition, msg_offset, CAST(generate_subsc
 
 
 def shard_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count of distinct messages per topic partition in offset order."""
     return keyed_state.shard_running_count(sensor_lines(spark, data_dir))
 
 

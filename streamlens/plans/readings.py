@@ -58,6 +58,7 @@ UDAF_AVG_SQL = "SELECT id, avg(temperature) AS avg_temp FROM sensor_readings WHE
 
 
 def high_low_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings tagged high (above 30 degrees) or low, selectable by tag."""
     return routing.high_low_split(sensor_readings(spark, data_dir))
 
 
@@ -67,6 +68,7 @@ FROM sensor_readings WHERE temperature IS NOT NULL"""
 
 
 def high_low_connect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High readings as warnings and other readings as normal notices, in one stream of rows."""
     return routing.high_low_connect(sensor_readings(spark, data_dir))
 
 
@@ -77,6 +79,7 @@ FROM sensor_readings WHERE temperature IS NOT NULL"""
 
 
 def union_all_three(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bag union of the high branch, the low branch and all readings (every reading twice)."""
     return routing.union_all_branches(sensor_readings(spark, data_dir))
 
 
@@ -86,6 +89,7 @@ UNION ALL SELECT seq, id, ts, temperature FROM sensor_readings WHERE temperature
 
 
 def side_output_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main output above 30 degrees; other readings to two side outputs (record, bare temperature)."""
     return routing.side_output_routing(sensor_readings(spark, data_dir))
 
 
@@ -95,6 +99,7 @@ UNION ALL SELECT seq, 'low_temp', NULL, NULL, temperature FROM sensor_readings W
 
 
 def labelled_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The high, low and all branches of the readings in one output, each row under its label."""
     return routing.labelled_branches(sensor_readings(spark, data_dir))
 
 
@@ -152,6 +157,7 @@ WHERE id IS NULL OR len({_ID_PIECES}) = 0"""
 
 
 def rolling_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running maximum temperature per sensor, with the ts of the sensor's first reading."""
     return rolling.rolling_max(sensor_readings(spark, data_dir))
 
 
@@ -163,6 +169,7 @@ ROLLING_MAX_SQL = f"""SELECT seq, id, first(ts ORDER BY seq) {_RUN} AS ts,
 
 
 def rolling_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reading, the whole reading that holds the sensor's running maximum (earliest on a tie)."""
     return rolling.rolling_max_by(sensor_readings(spark, data_dir))
 
 
@@ -172,6 +179,7 @@ ROLLING_MAX_BY_SQL = f"""SELECT seq, id, b.s AS max_seq, b.t AS ts, b.v AS tempe
 
 
 def rolling_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running maximum temperature per sensor, with each reading's own ts."""
     return rolling.rolling_reduce(sensor_readings(spark, data_dir))
 
 
@@ -179,6 +187,7 @@ ROLLING_REDUCE_SQL = f"SELECT seq, id, ts, max(temperature) {_RUN} AS max_temp {
 
 
 def keyed_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's readings numbered 1, 2, 3, ... in arrival order."""
     return rolling.keyed_running_count(sensor_readings(spark, data_dir))
 
 
@@ -187,6 +196,7 @@ FROM sensor_readings WHERE id IS NOT NULL"""
 
 
 def keyed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reading, the sensor's last five temperatures up to and including it."""
     return rolling.keyed_history(sensor_readings(spark, data_dir), n=5)
 
 
@@ -196,6 +206,7 @@ KEYED_HISTORY_SQL = f"""SELECT seq, id,
 
 
 def count_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At every second reading of a sensor, the mean temperature of its last ten readings."""
     return rolling.count_window_avg(sensor_readings(spark, data_dir), size=10, slide=2)
 
 
@@ -206,6 +217,7 @@ COUNT_WINDOW_AVG_SQL = f"""SELECT id, seq, CAST(least(k, 10) AS INTEGER) AS n, a
 
 
 def over_rows_last3(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and mean of each reading with its sensor's two previous readings in event-time order."""
     return rolling.over_rows_last3(sensor_readings(spark, data_dir), preceding=2)
 
 
@@ -216,6 +228,7 @@ WINDOW w AS (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AND CURRE
 
 
 def count_avg_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retract stream of per-sensor (count, mean): a retraction of the previous result and an add per reading."""
     return rolling.count_avg_changelog(sensor_readings(spark, data_dir))
 
 
@@ -248,6 +261,7 @@ FROM s WINDOW w AS (PARTITION BY id, segment ORDER BY seq ROWS BETWEEN UNBOUNDED
 
 
 def jump_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts where a sensor's temperature moves by 10 degrees or more from its previous reading."""
     return alerts.jump_alert(sensor_readings(spark, data_dir), threshold=10.0)
 
 
@@ -257,6 +271,7 @@ WHERE abs(temperature - prev_temp) >= 10.0"""
 
 
 def rising_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts when a sensor's temperature rises and does not fall for 10 s of arrival time."""
     return alerts.rising_alert(sensor_readings(spark, data_dir), interval_s=10.0)
 
 
@@ -273,6 +288,7 @@ WHERE f.ft IS NULL OR f.ft >= r.at + INTERVAL 10 SECOND"""
 
 
 def sensor_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jump and sustained-rise alerts in one labelled feed."""
     r = sensor_readings(spark, data_dir)
     return alerts.alert_feed(alerts.jump_alert(r, carry=("arrived",)), alerts.rising_alert(r))
 
@@ -283,6 +299,7 @@ UNION ALL SELECT 'rise', id, seq, fire_time FROM ({RISING_ALERT_SQL})"""
 
 
 def idle_sensor_notice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow-up notice 10 s after a reading unless the sensor reports again within those 10 s."""
     return timers.idle_sensor_notice(sensor_readings(spark, data_dir), delay_s=10)
 
 
@@ -293,6 +310,7 @@ WHERE nx IS NULL OR nx > ts + 10"""
 
 
 def keyed_timer_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reading the length of its sensor id, and per sensor a notice 10 s of processing time later."""
     return timers.keyed_timer_notices(sensor_readings(spark, data_dir), delay_s=10)
 
 
@@ -305,6 +323,7 @@ UNION ALL SELECT DISTINCT 'notice', NULL::BIGINT, id, NULL::INTEGER,
 
 
 def rowtime_column(spark: SparkSession, data_dir: str, unit: str = "seconds") -> DataFrame:
+    """Readings with an event-time column made from the epoch field in the given unit."""
     r = sensor_readings(spark, data_dir).select("seq", "id", "ts", "temperature")
     return windows.with_event_time(r, "ts", unit)
 
@@ -313,11 +332,13 @@ ROWTIME_COLUMN_SQL = "SELECT seq, id, ts, temperature, to_timestamp(ts) AS rt FR
 
 
 def proctime_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with the wall-clock time at which each row is processed."""
     r = sensor_readings(spark, data_dir).select("seq", "id", "ts", "temperature")
     return windows.with_processing_time(r)
 
 
 def tumble_count_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and mean temperature per sensor and 10-s event-time window."""
     return windows.tumble_count_avg(sensor_readings(spark, data_dir), size_s=10)
 
 
@@ -327,6 +348,7 @@ FROM sensor_readings WHERE id IS NOT NULL AND ts IS NOT NULL GROUP BY ALL"""
 
 
 def hop_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per sensor in 10-s event-time windows sliding by 4 s."""
     return windows.hop_count(sensor_readings(spark, data_dir), size_s=10, slide_s=4)
 
 
@@ -337,6 +359,7 @@ WHERE s + 10 > ts GROUP BY id, s"""
 
 
 def session_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per burst of a sensor's activity, bursts split by more than 15 minutes of silence."""
     return windows.session_count(sensor_readings(spark, data_dir), gap_s=900)
 
 
@@ -349,6 +372,7 @@ SELECT id, min(ts) AS session_start, max(ts) + 900 AS session_end, count(*) AS c
 
 
 def tumble_sum_first_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of temperature per sensor and 15-s window, with seq and ts of its first-arriving row."""
     return windows.tumble_sum_first_row(sensor_readings(spark, data_dir), size_s=15)
 
 
@@ -368,6 +392,7 @@ FROM sensor_readings WHERE id IS NOT NULL AND ts IS NOT NULL AND temperature IS
 
 
 def processing_time_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per sensor in 15-s windows of arrival time, ends in epoch milliseconds."""
     return windows.processing_time_window_count(sensor_readings(spark, data_dir), size_s=15)
 
 
@@ -377,6 +402,7 @@ FROM sensor_readings WHERE id IS NOT NULL GROUP BY 1, 2"""
 
 
 def daily_sensor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and UTC day: number of readings and minimum, maximum and mean temperature."""
     return windows.daily_summary(sensor_readings(spark, data_dir))
 
 
@@ -388,6 +414,7 @@ FROM sensor_readings WHERE id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2"""
 
 
 def late_row_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading classed on time, late update or too late for 15-s windows (2 s delay, 60 s lateness)."""
     c = lateness.late_row_classes(sensor_readings(spark, data_dir), 15, 2, 60)
     return c.select("seq", "id", "ts", "window_end", "wm", "class")
 
@@ -404,6 +431,7 @@ LATE_ROW_CLASSES_SQL = _LATE_CLASSES + "\nSELECT seq, id, ts, window_end, wm, cl
 
 
 def event_time_min_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coldest reading per sensor and 15-s window, fired on time and again for each late update."""
     c = lateness.late_row_classes(sensor_readings(spark, data_dir), 15, 2, 60, keep_bucket=True)
     return lateness.event_time_min_with_lateness(c)
 
@@ -420,6 +448,7 @@ SELECT id, window_end, CAST(row_number() OVER (PARTITION BY id, window_end ORDER
 
 
 def out_of_order_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings behind the largest event time seen before them, with how far behind."""
     return lateness.out_of_order_readings(sensor_readings(spark, data_dir))
 
 
@@ -444,6 +473,7 @@ WHERE wm IS NULL OR ts >= wm GROUP BY 1, 2"""
 
 
 def top2_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two highest temperatures of each sensor with their ranks."""
     return keyed_state.top_k_per_key(sensor_readings(spark, data_dir), k=2)
 
 
@@ -453,11 +483,13 @@ WHERE rk <= 2"""
 
 
 def keyed_latest_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor (from events), a map from event type to the value of its latest event."""
     ev = events(spark, data_dir).filter(F.col("user_id").isNotNull())
     return keyed_state.keyed_latest_map(readings_from_events(ev))
 
 
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings without re-sent copies: the first arrival of each (id, ts, temperature)."""
     return quality.dedupe_readings(sensor_readings(spark, data_dir))
 
 
@@ -472,6 +504,7 @@ def partition_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rich_map_task_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading with the index of the task that handled it, with per-task setup and teardown."""
     r = sensor_readings(spark, data_dir).filter(F.col("id").isNotNull())
     return udfs.map_with_task_index(r, ["seq", "id"])
 
@@ -479,8 +512,10 @@ def rich_map_task_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_sensors_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct active sensors per UTC hour of event time (HyperLogLog++)."""
     return approx.approx_distinct_per_hour(sensor_readings(spark, data_dir))
 
 
 def approx_temperature_quantiles_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile temperature per sensor and UTC day."""
     return approx.approx_quantiles_daily(sensor_readings(spark, data_dir))

@@ -12,6 +12,7 @@ _WORDS = java_split_sql("value", " ")
 
 
 def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text line split into words on single spaces, one row per word with its position."""
     return words.tokenize(text_lines(spark, data_dir))
 
 
@@ -20,6 +21,7 @@ FROM (SELECT line_id, {_WORDS} AS ws FROM text_lines)"""
 
 
 def word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each word over all text lines."""
     return words.word_count(words.tokenize(text_lines(spark, data_dir)))
 
 
@@ -28,6 +30,7 @@ WORD_COUNT_BATCH_SQL = f"""SELECT word, count(*) AS count FROM (
 
 
 def top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The 20 most frequent words with rank and count (ties by word in binary order)."""
     counts = words.word_count(words.tokenize(text_lines(spark, data_dir)))
     return words.top_words(counts, k)
 
@@ -37,10 +40,12 @@ FROM ({WORD_COUNT_BATCH_SQL}) ORDER BY count DESC, word LIMIT 20"""
 
 
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The 20 most frequent words with estimated counts, from bounded heavy-hitter summaries."""
     return approx.heavy_hitters(words.tokenize(text_lines(spark, data_dir)), k=k)
 
 
 def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word count over documents: texts split into lines, lines into words on single spaces."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return words.word_count(words.document_words(docs))
 
@@ -52,6 +57,7 @@ GROUP BY word"""
 
 
 def word_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every word occurrence, the count of that word so far in file, line and position order."""
     return words.running_word_count(text_lines(spark, data_dir))
 
 
