@@ -322,3 +322,17 @@ def shard_running_counts(messages: DataFrame, dedupe_delay: str = "1 day") -> Da
                 .dropDuplicates(MESSAGE_KEY + ["msg_time"]).select("kafka_partition", "msg_offset"))
     return distinct.groupBy("kafka_partition").transformWithStateInPandas(
         ShardCountProcessor(), SHARD_OUTPUT, "append", "None")
+
+
+def timer_notices(readings: DataFrame, delay_s: float = 10.0, time_col: str = "arrived") -> DataFrame:
+    """Streaming length rows and per-sensor follow-up notices from timers.
+
+    The arrival column stands for processing time, so the result does not
+    depend on how fast batches run; a timer fires once the watermark on
+    arrival passes it (a heartbeat row flushes the last ones).
+    """
+    from streamlens.streaming.processors import TIMER_NOTICE_OUTPUT, TimerNoticeProcessor
+    use_rocksdb_state(readings.sparkSession)
+    timed = readings.withWatermark(time_col, "0 seconds").select("seq", "id", time_col)
+    return timed.groupBy("id").transformWithStateInPandas(
+        TimerNoticeProcessor(delay_s, time_col), TIMER_NOTICE_OUTPUT, "append", "EventTime")

@@ -274,3 +274,39 @@ class ShardCountProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+TIMER_NOTICE_OUTPUT = "kind string, seq long, id string, len int, notice_time timestamp"
+
+
+class TimerNoticeProcessor(StatefulProcessor):
+    """Per reading, the length of its sensor id; per sensor, a notice ``delay`` after each
+    reading's arrival (millisecond precision), one per instant, fired by a timer."""
+
+    def __init__(self, delay_s: float = 10.0, time_col: str = "arrived"):
+        self.delay_ms = int(round(delay_s * 1000))
+        self.time_col = time_col
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows)
+        if pdf.empty or key[0] is None:
+            return
+        ms = pd.to_datetime(pdf[self.time_col]).astype("datetime64[us]").astype("int64").to_numpy() // 1000
+        for due in sorted(set(int(m) + self.delay_ms for m in ms)):
+            self.handle.registerTimer(due)
+        units = len(key[0].encode("utf-16-le")) // 2
+        yield pd.DataFrame({"kind": "length", "seq": pdf["seq"].to_numpy(), "id": key[0],
+                            "len": np.full(len(pdf), units, dtype="int32"),
+                            "notice_time": pd.Series([pd.NaT] * len(pdf), dtype="datetime64[us]")})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        due = expiredTimerInfo.getExpiryTimeInMs()
+        yield pd.DataFrame({"kind": ["notice"], "seq": pd.Series([None], dtype="Int64"), "id": [key[0]],
+                            "len": pd.Series([None], dtype="Int32"),
+                            "notice_time": [pd.Timestamp(due, unit="ms")]})
+
+    def close(self) -> None:
+        pass

@@ -184,3 +184,21 @@ def test_shard_counts_stream_equals_batch(spark, data_root, tmp_path):
     _two_runs(tmp_path, files, start)
     got = jobs.read_batches(spark, out, "kafka_partition int, msg_offset long, running_count long")
     assert bag_difference(spark_rows(got), spark_rows(messages.shard_running_count(spark, d))) is None
+
+
+def test_timer_notices_stream_equals_batch(spark, data_root, odd_readings, tmp_path):
+    last = odd_readings.agg(F.max("arrived")).first()[0]
+    # a heartbeat row after the input (no id) advances the watermark so the last timers fire
+    beat = spark.createDataFrame([(None, None, None, None, last + dt.timedelta(days=1))], odd_readings.schema)
+    files = land_in_order(odd_readings, str(tmp_path / "stage"), ["seq"], 4)
+    files += land_in_order(beat, str(tmp_path / "stage_beat"), ["arrived"], 1, after=len(files))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def start(watched):
+        stream = sources.readings_stream(spark, watched, max_files_per_trigger=1)
+        return jobs.start_to_batches(jobs.timer_notices(stream), out, ck, ONCE)
+
+    _two_runs(tmp_path, files, start)
+    got = jobs.read_batches(spark, out, "kind string, seq long, id string, len int, notice_time timestamp")
+    expected = readings.keyed_timer_notices(spark, f"{data_root}/odd")
+    assert bag_difference(spark_rows(got), spark_rows(expected)) is None
