@@ -32,9 +32,26 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict | None, **kw) -> Stream
     return writer.start()
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless a finished write is already there.
+
+    Micro-batches are deterministic, so a replayed batch whose output is
+    complete is skipped; only a path without a finished write is (re)written.
+    """
+    if not is_complete(df.sparkSession, path):
+        df.write.mode("overwrite").parquet(path)
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``folder/batch_id=<n>``, replacing a replay's output."""
-    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch_id={int(batch_id)}")
+    """Write one micro-batch's rows to ``folder/batch_id=<n>`` once."""
+    write_once(df, f"{folder.rstrip('/')}/batch_id={int(batch_id)}")
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -207,7 +224,7 @@ def window_count_batch(batch: DataFrame, batch_id: int, out_folder: str, state_f
         state = (still_open.unionByName(marker)
                  .withColumn("hwm", F.lit(hwm).cast("bigint"))
                  .withColumn("version", F.lit(int(batch_id)).cast("bigint")))
-        state.drop("version").write.mode("overwrite").parquet(f"{state_folder.rstrip('/')}/version={int(batch_id)}")
+        write_once(state.drop("version"), f"{state_folder.rstrip('/')}/version={int(batch_id)}")
     finally:
         merged.unpersist()
 
@@ -269,7 +286,7 @@ def merge_totals(updated: DataFrame, batch_id: int, table_folder: str) -> None:
     if last is not None:
         old = table.filter(F.col("version") == last).select("word", "count")
         fresh = old.join(fresh.select("word"), "word", "left_anti").unionByName(fresh)
-    fresh.write.mode("overwrite").parquet(f"{table_folder.rstrip('/')}/version={int(batch_id)}")
+    write_once(fresh, f"{table_folder.rstrip('/')}/version={int(batch_id)}")
 
 
 def read_totals(spark: SparkSession, table_folder: str) -> DataFrame:

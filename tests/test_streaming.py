@@ -202,3 +202,20 @@ def test_timer_notices_stream_equals_batch(spark, data_root, odd_readings, tmp_p
     got = jobs.read_batches(spark, out, "kind string, seq long, id string, len int, notice_time timestamp")
     expected = readings.keyed_timer_notices(spark, f"{data_root}/odd")
     assert bag_difference(spark_rows(got), spark_rows(expected)) is None
+
+
+def test_replayed_batches_change_nothing(spark, odd_readings, tmp_path):
+    out, state, totals = str(tmp_path / "out"), str(tmp_path / "state"), str(tmp_path / "totals")
+    first, second = odd_readings.filter("seq % 2 = 0"), odd_readings.filter("seq % 2 = 1")
+    for batch_id, batch in [(0, first), (0, first), (1, second), (1, second)]:
+        jobs.window_count_batch(batch, batch_id, out, state)
+    once = spark_rows(jobs.read_batches(spark, out, jobs.WINDOW_OUTPUT_SCHEMA))
+    for batch_id, batch in [(0, first), (1, second)]:
+        jobs.window_count_batch(batch, batch_id, str(tmp_path / "out2"), str(tmp_path / "state2"))
+    assert bag_difference(once, spark_rows(jobs.read_batches(spark, str(tmp_path / "out2"),
+                                                             jobs.WINDOW_OUTPUT_SCHEMA))) is None
+    words_a = spark.createDataFrame([("a", 2), ("b", 1)], "word string, count long")
+    words_b = spark.createDataFrame([("a", 5)], "word string, count long")
+    for batch_id, batch in [(0, words_a), (1, words_b), (1, words_b)]:
+        jobs.merge_totals(batch, batch_id, totals)
+    assert sorted(tuple(r) for r in jobs.read_totals(spark, totals).collect()) == [("a", 5), ("b", 1)]
