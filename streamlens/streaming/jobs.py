@@ -300,7 +300,7 @@ def start_word_count_totals(lines: DataFrame, table_folder: str, checkpoint: str
                             trigger: dict | None = None) -> StreamingQuery:
     """Resumable word totals: counts live in the state store, and each batch's
     updated totals replace those words' rows in a versioned table."""
-    counts = tokenize(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    counts = tokenize(lines, keep=()).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return _start(counts, checkpoint, trigger, outputMode="update",
                   foreachBatch=lambda b, i: merge_totals(b, i, table_folder))
 

@@ -219,3 +219,16 @@ def test_replayed_batches_change_nothing(spark, odd_readings, tmp_path):
     for batch_id, batch in [(0, words_a), (1, words_b), (1, words_b)]:
         jobs.merge_totals(batch, batch_id, totals)
     assert sorted(tuple(r) for r in jobs.read_totals(spark, totals).collect()) == [("a", 5), ("b", 1)]
+
+
+def test_raw_text_folder_stream_totals(spark, tmp_path):
+    watched = tmp_path / "txt"
+    watched.mkdir()
+    (watched / "a.txt").write_text("hello world\nhello  you\n")
+    totals, ck = str(tmp_path / "totals"), str(tmp_path / "ck")
+    lines = sources.raw_text_stream(spark, str(watched))
+    _run(jobs.start_word_count_totals(lines, totals, ck, ONCE))
+    (watched / "b.txt").write_text("you \n\nhello\n")
+    _run(jobs.start_word_count_totals(sources.raw_text_stream(spark, str(watched)), totals, ck, ONCE))
+    got = sorted(tuple(r) for r in jobs.read_totals(spark, totals).collect())
+    assert got == [("", 2), ("hello", 3), ("world", 1), ("you", 2)]
