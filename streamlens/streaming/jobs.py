@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamlens.functions.render import double_text, reading_text
 from streamlens.operators.lateness import with_watermark_before
+from streamlens.operators.ordered import BUCKET, Running, running
 from streamlens.operators.words import tokenize
 from streamlens.sinks import jdbc
 from streamlens.sources.messages import MESSAGE_KEY, parse_messages
@@ -353,3 +354,122 @@ def timer_notices(readings: DataFrame, delay_s: float = 10.0, time_col: str = "a
     timed = readings.withWatermark(time_col, "0 seconds").select("seq", "id", time_col)
     return timed.groupBy("id").transformWithStateInPandas(
         TimerNoticeProcessor(delay_s, time_col), TIMER_NOTICE_OUTPUT, "append", "EventTime")
+
+
+# ---------------------------------------------------------------- late firings with a side output
+
+
+LATE_KEPT_SCHEMA = ("id string, window_end bigint, on_min struct<temperature:double,seq:bigint,ts:bigint>, "
+                    "on_fired boolean, late_min struct<temperature:double,seq:bigint,ts:bigint>, fired bigint")
+LATE_STATE_SCHEMA = LATE_KEPT_SCHEMA + ", hwm bigint, version bigint"
+FIRING_SCHEMA = "id string, window_end bigint, firing int, seq bigint, ts bigint, temperature double"
+SIDE_SCHEMA = "seq bigint, id string, ts bigint, temperature double, window_end bigint, wm bigint"
+
+
+def _late_state(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
+    try:
+        states = spark.read.schema(LATE_STATE_SCHEMA).parquet(folder)
+    except Exception:
+        return None
+    last = states.filter(F.col("version") < before).agg(F.max("version")).first()[0]
+    return None if last is None else states.filter(F.col("version") == last)
+
+
+def _firings(df: DataFrame, number: str, best: str) -> DataFrame:
+    return df.select("id", "window_end", F.col(number).cast("int").alias("firing"),
+                     F.col(f"{best}.seq").alias("seq"), F.col(f"{best}.ts").alias("ts"),
+                     F.col(f"{best}.temperature").alias("temperature"))
+
+
+def late_firings_batch(batch: DataFrame, batch_id: int, out_folder: str, side_folder: str, state_folder: str,
+                       window_s: int = 15, delay_s: int = 2, lateness_s: int = 60) -> None:
+    """One micro-batch of the coldest-reading windows with allowed lateness.
+
+    Rows are classed with the per-row watermark (seeded by the stored
+    high-water mark).  Too-late rows go to the side output.  A window's
+    on-time firing is emitted once the watermark reaches its end, each
+    late update fires it again with the coldest row so far, and a window's
+    state is dropped once no row can update it any more.
+    """
+    spark = batch.sparkSession
+    size, lateness = window_s * 1000, lateness_s * 1000
+    prev = _late_state(spark, state_folder, batch_id)
+    hwm_prev = prev.agg(F.max("hwm")).first()[0] if prev is not None else None
+    rows = (batch.filter(F.col("id").isNotNull() & F.col("ts").isNotNull() & F.col("temperature").isNotNull())
+            .select("seq", "id", "ts", "temperature").withColumn("_time", F.col("ts") * 1000))
+    marked = with_watermark_before(rows, "_time", 0, out="_before", keep_bucket=True)
+    prior = F.greatest(F.col("_before"), F.lit(hwm_prev).cast("bigint"))
+    end = ((F.floor(F.col("_time") / size) + 1) * size).cast("bigint")
+    classed = (marked.withColumn("wm", prior - F.lit(delay_s * 1000)).withColumn("window_end", end)
+               .withColumn("_cls", F.when(F.col("wm").isNull() | (F.col("wm") < F.col("window_end") - 1), 0)
+                           .when(F.col("wm") < F.col("window_end") - 1 + lateness, 1).otherwise(2))).persist()
+    try:
+        batch_max = rows.agg(F.max("_time")).first()[0]
+        known = [v for v in (hwm_prev, batch_max) if v is not None]
+        hwm = max(known) if known else None
+        wm_after = None if hwm is None else hwm - delay_s * 1000
+        write_batch(classed.filter(F.col("_cls") == 2).select("seq", "id", "ts", "temperature", "window_end", "wm"),
+                    side_folder, batch_id)
+        coldest = F.min(F.struct("temperature", "seq", "ts"))
+        on_new = classed.filter(F.col("_cls") == 0).groupBy("id", "window_end").agg(coldest.alias("on_new"))
+        empty = spark.createDataFrame([], LATE_KEPT_SCHEMA)
+        state = (prev.drop("hwm", "version") if prev is not None else empty)
+        state = (state.join(on_new, ["id", "window_end"], "full")
+                 .select("id", "window_end", F.least("on_min", "on_new").alias("on_min"),
+                         F.coalesce("on_fired", F.lit(False)).alias("on_fired"), "late_min",
+                         F.coalesce("fired", F.lit(0).cast("bigint")).alias("fired")))
+        late = running(classed.filter(F.col("_cls") == 1).select("seq", "id", "window_end", "temperature", "ts",
+                                                                 BUCKET),
+                       ["id", "window_end"], ["seq"], [
+                           Running("_run_min", "min", F.struct("temperature", "seq", "ts")),
+                           Running("_run_no", "sum", F.lit(1).cast("bigint"))])
+        # a late row closes the on-time part of its window, so the on-time firing comes first
+        late = (late.join(state, ["id", "window_end"], "left")
+                .withColumn("fired", F.coalesce("fired", F.lit(0).cast("bigint")))
+                .withColumn("on_fired", F.coalesce("on_fired", F.lit(False)))
+                .withColumn("_best", F.least("on_min", "late_min", "_run_min"))
+                .withColumn("_no", F.col("fired") + F.when(F.col("on_min").isNotNull() & ~F.col("on_fired"), 1)
+                            .otherwise(0) + F.col("_run_no")).persist())
+        closing = F.lit(wm_after).isNotNull() & (F.col("window_end") - 1 <= F.lit(wm_after))
+        had_late = late.groupBy("id", "window_end").agg(
+            F.max("_no").alias("_last_no"), F.max_by("_best", "seq").alias("_last_best"))
+        state = (state.join(had_late, ["id", "window_end"], "full")
+                 .withColumn("fired", F.coalesce("fired", F.lit(0).cast("bigint")))
+                 .withColumn("on_fired", F.coalesce("on_fired", F.lit(False)))
+                 .withColumn("_close_now", F.col("on_min").isNotNull() & ~F.col("on_fired")
+                             & (closing | F.col("_last_no").isNotNull())))
+        on_time = state.filter("_close_now").withColumn("_one", F.col("fired") + 1)
+        write_batch(_firings(on_time, "_one", "on_min").unionByName(_firings(late, "_no", "_best")),
+                    out_folder, batch_id)
+        kept = (state.withColumn("on_fired", F.col("on_fired") | F.col("_close_now"))
+                .withColumn("fired", F.coalesce("_last_no", F.col("fired") + F.col("_close_now").cast("bigint")))
+                .withColumn("late_min", F.coalesce("_last_best", "late_min"))
+                .filter(F.lit(wm_after).isNull()
+                        | (F.col("window_end") - 1 + F.lit(lateness) > F.lit(wm_after)))
+                .select("id", "window_end", "on_min", "on_fired", "late_min", "fired"))
+        marker = spark.createDataFrame([(None, None, None, None, None, None)], LATE_KEPT_SCHEMA)
+        write_once(kept.unionByName(marker).withColumn("hwm", F.lit(hwm).cast("bigint")),
+                   f"{state_folder.rstrip('/')}/version={int(batch_id)}")
+        late.unpersist()
+    finally:
+        classed.unpersist()
+
+
+def flush_on_time_firings(spark: SparkSession, out_folder: str, state_folder: str, final_id: int) -> None:
+    """At the end of a finite input, emit on-time firings of windows the watermark never closed."""
+    prev = _late_state(spark, state_folder, final_id)
+    if prev is None:
+        return
+    rest = prev.filter(F.col("window_end").isNotNull() & F.col("on_min").isNotNull() & ~F.col("on_fired"))
+    write_batch(_firings(rest.withColumn("_one", F.col("fired") + 1), "_one", "on_min"), out_folder, final_id)
+
+
+def start_late_firings(readings: DataFrame, out_folder: str, side_folder: str, state_folder: str,
+                       checkpoint: str, window_s: int = 15, delay_s: int = 2, lateness_s: int = 60,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Coldest reading per sensor and window with allowed lateness and a too-late side output."""
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        late_firings_batch(batch, batch_id, out_folder, side_folder, state_folder, window_s, delay_s, lateness_s)
+
+    return _start(readings, checkpoint, trigger, foreachBatch=per_batch)

@@ -232,3 +232,23 @@ def test_raw_text_folder_stream_totals(spark, tmp_path):
     _run(jobs.start_word_count_totals(sources.raw_text_stream(spark, str(watched)), totals, ck, ONCE))
     got = sorted(tuple(r) for r in jobs.read_totals(spark, totals).collect())
     assert got == [("", 2), ("hello", 3), ("world", 1), ("you", 2)]
+
+
+def test_late_firings_stream_equals_batch(spark, data_root, odd_readings, tmp_path):
+    from streamlens.operators import lateness
+    files = land_in_order(odd_readings, str(tmp_path / "stage"), ["seq"], 5)
+    out, side, state, ck = (str(tmp_path / n) for n in ("out", "side", "state", "ck"))
+
+    def start(watched):
+        stream = sources.readings_stream(spark, watched, max_files_per_trigger=1)
+        return jobs.start_late_firings(stream, out, side, state, ck, trigger=ONCE)
+
+    _two_runs(tmp_path, files, start)
+    jobs.flush_on_time_firings(spark, out, state, 1 << 40)
+    classes = lateness.late_row_classes(odd_readings, 15, 2, 60)
+    got = jobs.read_batches(spark, out, jobs.FIRING_SCHEMA)
+    expected = lateness.event_time_min_with_lateness(classes)
+    assert bag_difference(spark_rows(got), spark_rows(expected)) is None
+    got_side = jobs.read_batches(spark, side, jobs.SIDE_SCHEMA)
+    expected_side = lateness.too_late_rows(classes).select("seq", "id", "ts", "temperature", "window_end", "wm")
+    assert bag_difference(spark_rows(got_side), spark_rows(expected_side)) is None
