@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.hashing import hash_times_double, hash_times_int
 from streamlens.functions.text import split_keep_inner, utf16_length
 from streamlens.operators import (
-    alerts, approx, keyed_state, lateness, quality, rolling, routing, timers, udfs, windows,
+    alerts, approx, keyed_state, lateness, partitioning, quality, rolling, routing, timers, udfs, windows,
 )
 from streamlens.plans.sql_snippets import java_split_sql, utf16_length_sql
 from streamlens.sources.tables import events, readings_from_events, sensor_readings
@@ -500,7 +500,8 @@ FROM sensor_readings GROUP BY id, ts, temperature"""
 def partition_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings hash-partitioned by sensor id, tagged with the task that holds them."""
     r = sensor_readings(spark, data_dir)
-    return udfs.with_task_index(udfs.repartition_by_key(r, "id")).select("seq", "id", "ts", "temperature", "task")
+    placed = partitioning.with_task_index(partitioning.repartition_by_key(r, "id"))
+    return placed.select("seq", "id", "ts", "temperature", "task")
 
 
 def rich_map_task_index(spark: SparkSession, data_dir: str) -> DataFrame:

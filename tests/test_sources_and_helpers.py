@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from streamlens.operators import keyed_state, udfs, words
+from streamlens.operators import keyed_state, partitioning, udfs, words
 from streamlens.sources import files
 from streamlens.sources.tables import sensor_readings
 
@@ -49,9 +49,9 @@ def test_csv_messages_and_as_table(spark):
 
 def test_partition_helpers(spark, data_root):
     r = sensor_readings(spark, f"{data_root}/odd")
-    assert udfs.spread_evenly(r, 5).rdd.getNumPartitions() == 5
-    assert udfs.to_single_task(r).rdd.getNumPartitions() == 1
-    assert udfs.to_single_task(r).count() == r.count()
+    assert partitioning.spread_evenly(r, 5).rdd.getNumPartitions() == 5
+    assert partitioning.to_single_task(r).rdd.getNumPartitions() == 1
+    assert partitioning.to_single_task(r).count() == r.count()
 
 
 def test_table_aggregate_top_values_equals_native(spark, data_root):
