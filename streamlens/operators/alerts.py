@@ -18,7 +18,9 @@ from streamlens.operators.ordered import (
 SMALLEST_POSITIVE_DOUBLE = sys.float_info.min * sys.float_info.epsilon  # 4.9e-324
 
 
-def _with_previous(readings: DataFrame, cols: list[str], buckets: int | None) -> DataFrame:
+def with_previous(readings: DataFrame, cols: list[str], buckets: int | None = None) -> DataFrame:
+    """Readings with an id and temperature, each with its sensor's previous temperature
+    in arrival order (``prev_temp``); several alerts can share this one pass."""
     base = readings.filter(F.col("id").isNotNull() & F.col("temperature").isNotNull()).select(*cols)
     df = add_order_buckets(base, "seq", buckets)
     framed = with_lookback(df, ["id"], ["seq"], 1)
@@ -27,17 +29,20 @@ def _with_previous(readings: DataFrame, cols: list[str], buckets: int | None) ->
 
 
 def jump_alert(readings: DataFrame, threshold: float = 10.0, buckets: int | None = None,
-               carry: tuple[str, ...] = ()) -> DataFrame:
+               carry: tuple[str, ...] = (), previous: DataFrame | None = None) -> DataFrame:
     """``(seq, id, prev_temp, temp)`` when a reading moves by at least ``threshold``;
-    ``carry`` names more columns of the alerting row to keep."""
-    df = _with_previous(readings, ["seq", "id", "temperature", *carry], buckets)
+    ``carry`` names more columns of the alerting row to keep, ``previous`` is a
+    shared :func:`with_previous` frame."""
+    if previous is None:
+        previous = with_previous(readings, ["seq", "id", "temperature", *carry], buckets)
+    df = previous
     return (df.filter(F.abs(F.col("temperature") - F.col("prev_temp")) >= F.lit(threshold))
             .select("seq", "id", "prev_temp", F.col("temperature").alias("temp"), *carry))
 
 
 def rising_alert(readings: DataFrame, interval_s: float = 10.0,
                  initial: float = SMALLEST_POSITIVE_DOUBLE, time_col: str = "arrived",
-                 buckets: int | None = None) -> DataFrame:
+                 buckets: int | None = None, previous: DataFrame | None = None) -> DataFrame:
     """Alerts when a rise is followed by ``interval_s`` with no fall.
 
     Each sensor's rows are cut into runs at every fall.  The first rise of a
@@ -46,7 +51,9 @@ def rising_alert(readings: DataFrame, interval_s: float = 10.0,
     strictly before it.  One alert per run at most, and a pending deadline
     fires even when nothing follows it.
     """
-    df = _with_previous(readings, ["seq", "id", "temperature", time_col], buckets)
+    if previous is None:
+        previous = with_previous(readings, ["seq", "id", "temperature", time_col], buckets)
+    df = previous
     prev = F.coalesce(F.col("prev_temp"), F.lit(initial))
     df = (df.withColumn("_fall", (F.col("temperature") < prev).cast("bigint"))
           .withColumn("_rise", F.col("temperature") > prev))

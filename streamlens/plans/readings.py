@@ -290,7 +290,9 @@ WHERE f.ft IS NULL OR f.ft >= r.at + INTERVAL 10 SECOND"""
 def sensor_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jump and sustained-rise alerts in one labelled feed."""
     r = sensor_readings(spark, data_dir)
-    return alerts.alert_feed(alerts.jump_alert(r, carry=("arrived",)), alerts.rising_alert(r))
+    previous = alerts.with_previous(r, ["seq", "id", "temperature", "arrived"])
+    return alerts.alert_feed(alerts.jump_alert(r, carry=("arrived",), previous=previous),
+                             alerts.rising_alert(r, previous=previous))
 
 
 SENSOR_ALERT_FEED_SQL = f"""SELECT 'jump' AS kind, j.id, j.seq, s.arrived AS alert_time
