@@ -112,13 +112,13 @@ UNION ALL SELECT 'all', seq, id, ts, temperature FROM sensor_readings WHERE temp
 
 def key_hash_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint: 32-bit string hash of the id times 23, wrapping."""
-    r = sensor_readings(spark, data_dir).filter(F.col("id").isNotNull())
+    r = partitioning.spread_if_narrow(sensor_readings(spark, data_dir).filter(F.col("id").isNotNull()))
     return r.select("seq", "id", "ts", hash_times_int("id", 23).alias("hash"))
 
 
 def key_hash_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint: 32-bit string hash of the id times 1.23, truncated and saturated."""
-    r = sensor_readings(spark, data_dir).filter(F.col("id").isNotNull())
+    r = partitioning.spread_if_narrow(sensor_readings(spark, data_dir).filter(F.col("id").isNotNull()))
     return r.select("seq", "id", "ts", hash_times_double("id", 1.23).alias("hash"))
 
 

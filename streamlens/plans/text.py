@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamlens.operators import approx, words
+from streamlens.operators import approx, partitioning, words
 from streamlens.plans.sql_snippets import java_split_sql, text_lines_sql
 from streamlens.sources.tables import read_table, text_lines
 
@@ -46,7 +46,7 @@ def approx_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFra
 
 def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count over documents: texts split into lines, lines into words on single spaces."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = partitioning.spread_if_narrow(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return words.word_count(words.document_words(docs))
 
 
