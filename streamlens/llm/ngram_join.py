@@ -10,22 +10,24 @@ documents have a small one; with more parts than that, some part must be equal
 1.  All sketches of the corpus are compared part by part, as packed sorted numbers.  A
     document that shares fewer parts than a similar one would is done with: most are.
 2.  Of the others, one document for each distinct set is joined on equal parts.
-    The first of each part's documents is compared with all others; then
-    documents that share a part and aren't connected yet are compared.
+    One of each part's documents is compared with all others; then documents that
+    share a part and aren't connected yet are compared, unless shingles that no other
+    document has, or a second sketch of single bits, rule them out.
 3.  Every pair is verified on the whole sets, and links become components.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, reduce
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm.components import components
@@ -37,6 +39,8 @@ from streamlens.llm.stored import stored
 #: Words of a shingle, and the least similarity of a link in hundredths.
 SHINGLE = 5
 PERCENT = 75
+#: Bits of the sketch that rules out pairs before their sets are read.
+PARITY_BITS = 1024
 #: Owner of a part that several documents of one block share.
 SEVERAL = 0xFFFFFFFF
 #: Bits of a part's key besides its slot.
@@ -118,6 +122,11 @@ def least_shared(size: int, level: int, n_empty: int) -> int:
     return max(1, band.parts - most_different(size, partner) - n_empty)
 
 
+def parities(own: np.ndarray) -> np.ndarray:
+    """A set as bits, each the parity of the shingles that hash to it: sets differ in as many shingles as bits, or more."""
+    return np.packbits(np.bincount((own & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS).astype(np.uint8) & 1).view(np.int64)
+
+
 def set_id(own: np.ndarray) -> bytes:
     """128 bits that tell sets apart."""
     return np.array([own.sum(dtype=np.uint64), mixed(own ^ np.uint64(BASE)).sum(dtype=np.uint64)]).tobytes()
@@ -206,7 +215,7 @@ def suspects(docs: DataFrame) -> DataFrame:
         again &= owners != SEVERAL
         found = [(0, own["block"].iloc[b], None, 0, None, None, None, None, None, len(who), packed(who), packed(counts))
                  for b, (who, counts) in ((b, np.unique(owners[again & (blocks == b)], return_counts=True)) for b in np.unique(blocks[again]))]
-        return pd.concat([out, pd.DataFrame(found, columns=rows.columns)], ignore_index=True) if found else out
+        return pd.concat([out.astype(object), pd.DataFrame(found, columns=rows.columns, dtype=object)], ignore_index=True) if found else out
 
     def decided(rows: pd.DataFrame) -> pd.DataFrame:
         docs_here = rows[rows["keys"].isna()]
@@ -226,29 +235,54 @@ def suspects(docs: DataFrame) -> DataFrame:
 
 
 def distinct_sets(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """One row for each distinct set among the suspects: node, set_id and its packed shingle hashes."""
+    """One row for each distinct set among the suspects that may have a similar one.
+
+    node, set_id, hashes (the shingles), bits (their parities), size, and common: how many of them another
+    suspect has too.  Similar sets share 3 of 4 shingles at least.
+    """
     chosen = rows.where("suspect").groupBy("set_id").agg(F.min("own").alias("own")).select("own")
 
     def hashes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             sets = [shingles(words[a:b]) for _, words, starts in hashed(frame["text"], BLANKS) for a, b in zip(starts[:-1], starts[1:], strict=True)]
-            yield pd.DataFrame({"set_id": [set_id(s) for s in sets], "hashes": [s.tobytes() for s in sets]})
+            yield pd.DataFrame({"set_id": [set_id(s) for s in sets], "size": [len(s) for s in sets], "hashes": [s.tobytes() for s in sets], "bits": [parities(s) for s in sets]})
 
     texts = docs.join(chosen, "own").dropDuplicates(["own"]).select("text")
-    return stored(texts.mapInPandas(hashes, "set_id binary, hashes binary").withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
+    sets = stored(texts.mapInPandas(hashes, "set_id binary, size long, hashes binary, bits array<long>").withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
+    single = exploded(sets, lambda own, _: own).groupBy("key").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
+    sets = sets.join(single.groupBy("node").agg(F.count("*").alias("single")), "node", "left").withColumn("common", F.col("size") - F.coalesce("single", F.lit(0)))
+    return stored(sets.where(100 * F.col("common") >= PERCENT * F.col("size")).drop("single"), "shingle-sets")
 
 
-def part_keys(sets: DataFrame) -> DataFrame:
-    """The sketch keys of every set: key, node."""
+def exploded(sets: DataFrame, keys_of: Callable[[np.ndarray, int], np.ndarray]) -> DataFrame:
+    """A row (key, node) for each key that ``keys_of`` makes of a set's shingles and size."""
 
     def keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for a in range(0, len(frame), 500):
                 part = frame.iloc[a : a + 500]
-                found = [np.concatenate([sketch(own, level)[0] for level in levels(len(own))]) for own in (np.frombuffer(h, np.uint64) for h in part["hashes"])]
+                found = [keys_of(np.frombuffer(h, np.uint64), n) for h, n in zip(part["hashes"], part["size"], strict=True)]
                 yield pd.DataFrame({"key": np.concatenate(found).view(np.int64), "node": np.repeat(part["node"].to_numpy(), [len(f) for f in found])})
 
-    return sets.select("node", "hashes").mapInPandas(keys, "key long, node long")
+    return sets.select("node", "size", "hashes").mapInPandas(keys, "key long, node long")
+
+
+def part_keys(sets: DataFrame) -> DataFrame:
+    """The sketch keys of every set that another set has too: key, node, size, common."""
+    keys = stored(exploded(sets, lambda own, size: np.concatenate([sketch(own, level)[0] for level in levels(size)])), "sketch-keys")
+    several = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    return stored(keys.join(several, "key").join(sets.select("node", "size", "common"), "node"), "shared-keys")
+
+
+def may_be_similar() -> Column:
+    """Whether sets x and y have enough shingles that aren't theirs alone: no fewer than similar sets share."""
+    return F.least("x.common", "y.common") * (100 + PERCENT) >= PERCENT * (F.col("x.size") + F.col("y.size"))
+
+
+def few_bits_differ() -> Column:
+    """Whether the parities of sets x and y differ in no more bits than similar sets differ in shingles."""
+    differ = reduce(add, (F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(PARITY_BITS // 64)))
+    return differ * (100 + PERCENT) <= (100 - PERCENT) * (F.col("x.size") + F.col("y.size"))
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -269,18 +303,19 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def linked_sets(sets: DataFrame) -> DataFrame:
     """The connected sets (node, component) under all links of similar sets."""
-    keys = stored(part_keys(sets), "sketch-keys")
-    heads = keys.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    to_head = keys.join(heads, "key").where("a < node").select("a", F.col("node").alias("b")).distinct()
+    keys = part_keys(sets)
+    head = keys.groupBy("key").agg(F.min_by(F.struct("node", "size", "common"), F.struct(F.col("size") - F.col("common"), "node")).alias("x"))
+    to_head = keys.alias("y").join(head, "key").where((F.col("x.node") != F.col("y.node")) & may_be_similar()).select(
+        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     links = stored(verified(to_head, sets), "links")
     known = components(links)
-    placed = keys.join(heads.select("key"), "key").join(known, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    placed = keys.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    left = stored(placed.join(apart, "key"), "open-keys")
-    other = left.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
-    across = left.join(other, "key").where("component < other").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
-    more = stored(verified(across.join(to_head, ["a", "b"], "left_anti"), sets), "links")
-    return components(links.union(more)) if len(more.take(1)) else known
+    left = stored(placed.join(apart, "key").join(sets.select("node", "bits"), "node"), "open-keys")
+    across = left.alias("x").join(left.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & may_be_similar() & few_bits_differ())
+    across = across.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    more = stored(verified(across, sets), "links")
+    return components(links.union(more)) if more.take(1) else known
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
