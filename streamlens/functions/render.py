@@ -15,9 +15,15 @@ def double_text(c) -> Column:
 
     Spark's cast to string follows the JVM's ``Double.toString``: always a
     ``.`` with at least one fraction digit, scientific form at magnitude 1e7
-    or more and below 1e-3.
+    or more and below 1e-3.  Where that has more digits than it takes to read the same
+    double back (older JVMs write 1.0E23 as 9.999999999999999E22), the fewest are taken.
     """
-    return _col(c).cast("double").cast("string")
+    value = _col(c).cast("double")
+    written = value.cast("string")
+    fewest = F.coalesce(*(F.when(short.cast("double") == value, short) for short in (
+        F.regexp_replace(F.format_string(f"%.{digits}E", value), r"E\+?(-?)0*(\d+)$", "E$1$2") for digits in range(1, 16))))
+    scientific = written.contains("E") & (F.length(F.regexp_replace(written, r"E.*|[-.]", "")) > 15)
+    return F.when(scientific, F.coalesce(fewest, written)).otherwise(written)
 
 
 def reading_text(id_col, ts_col, temp_col) -> Column:

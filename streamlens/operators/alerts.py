@@ -22,7 +22,7 @@ def with_previous(readings: DataFrame, cols: list[str], buckets: int | None = No
     """Readings with an id and temperature, each with its sensor's previous temperature
     in arrival order (``prev_temp``); several alerts can share this one pass."""
     base = readings.filter(F.col("id").isNotNull() & F.col("temperature").isNotNull()).select(*cols)
-    df = add_order_buckets(base, "seq", buckets)
+    df = add_order_buckets(base, ["id"], "seq", buckets)
     framed = with_lookback(df, ["id"], ["seq"], 1)
     prev = F.lag("temperature", 1).over(keyed_window(["id"], ["seq"]))
     return framed.withColumn("prev_temp", prev).filter(~F.col(HALO)).drop(HALO)

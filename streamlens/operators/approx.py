@@ -41,12 +41,17 @@ def approx_quantiles_daily(readings: DataFrame, accuracy: int = 10_000) -> DataF
             .select("id", "day", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95")))
 
 
-def _misra_gries(counts: dict, capacity: int) -> dict:
-    """Reduce a counter map to at most ``capacity`` entries, Misra-Gries style."""
+def _misra_gries(counts: dict, capacity: int, k: int) -> dict:
+    """Reduce a counter map to at most ``capacity`` entries, Misra-Gries style.
+
+    The ``k`` largest stay even if they fall to zero, so that equally frequent words
+    don't all vanish.
+    """
     if len(counts) <= capacity:
         return counts
-    cut = sorted(counts.values(), reverse=True)[capacity]
-    return {w: c - cut for w, c in counts.items() if c - cut > 0}
+    order = sorted(counts.items(), key=lambda x: (-x[1], str(x[0])))
+    cut = order[capacity][1]
+    return {w: c - cut for i, (w, c) in enumerate(order[:capacity]) if c > cut or i < k}
 
 
 def heavy_hitters(words: DataFrame, k: int = 20, capacity: int = 2000) -> DataFrame:
@@ -67,7 +72,7 @@ def heavy_hitters(words: DataFrame, k: int = 20, capacity: int = 2000) -> DataFr
             total += int(vc.sum())
             for w, c in vc.items():
                 counts[w] = counts.get(w, 0) + int(c)
-            counts = _misra_gries(counts, capacity)
+            counts = _misra_gries(counts, capacity, k)
         kept = sum(counts.values())
         yield pd.DataFrame({"word": list(counts.keys()) + [None],
                             "cnt": list(counts.values()) + [0],

@@ -45,7 +45,7 @@ def top_k_per_key(readings: DataFrame, k: int = 2, pad: float | None = None) ->
 def shard_running_count(lines: DataFrame, buckets: int | None = None) -> DataFrame:
     """Running count of distinct messages per topic partition in offset order."""
     msgs = distinct_messages(lines).select("kafka_partition", "msg_offset")
-    df = add_order_buckets(msgs, "msg_offset", buckets)
+    df = add_order_buckets(msgs, ["kafka_partition"], "msg_offset", buckets)
     out = running(df, ["kafka_partition"], ["msg_offset"],
                   [Running("running_count", "sum", F.lit(1).cast("bigint"))])
     return out.select("kafka_partition", "msg_offset", "running_count")

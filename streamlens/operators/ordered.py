@@ -2,24 +2,21 @@
 
 Running aggregates, look-back frames and "previous row" logic need each key's
 rows in order.  ``Window.partitionBy(key)`` would put a whole key in one task,
-and one sensor or one word may hold a large share of all rows.  Here every key
-is instead cut into contiguous pieces by *order buckets*: quantiles of the
-leading order column, the same cuts for all keys.  Work then runs per
-``(key, bucket)``:
+and one sensor or one word may hold a large share of all rows.  Here the rows of
+each key are counted first, and a key with more rows than one piece should hold
+is cut at even steps of the leading order column.  All other keys stay whole.
+Work then runs per ``(key, bucket)``:
 
 * **Running aggregates** (sum, max, min of any orderable value) are computed
-  inside each piece, each piece's final value is taken from its last row, a
-  prefix over the pieces of a key (a table of at most ``buckets`` rows per
-  key) gives what came before, and a join on ``(key, bucket)`` adds it back.
-  The previous row's value is available exactly, because the piece totals
-  are the very values the rows carry.
+  inside each piece; a prefix over the pieces of the cut keys gives what came
+  before, and a join on ``(key, bucket)`` adds it back.  The previous row's value
+  is available exactly, because the piece totals are the very values the rows
+  carry.
 * **Look-back frames** of the last ``n`` rows take the last ``n`` rows of the
   earlier pieces of the same key as extra *halo* rows, so ``lag`` and
   ``rowsBetween(-n, 0)`` see across piece boundaries.
 
-Bucket cuts come from ``approxQuantile`` and are fixed literals after that,
-so a recomputed task sees the same cuts.  Only ``buckets - 1`` numbers travel
-to the driver.
+Keys must not be null.  There is one path at every size, and no limit on pieces.
 """
 
 from __future__ import annotations
@@ -34,8 +31,8 @@ from pyspark.sql import types as T
 
 BUCKET = "_bucket"
 HALO = "_halo"
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 65_536
+PIECES = "_pieces"
+ROWS_PER_PIECE = 1_000_000
 
 
 def _order_key_double(df: DataFrame, col: str) -> Column:
@@ -45,29 +42,31 @@ def _order_key_double(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("double")
 
 
-def add_order_buckets(df: DataFrame, order_col: str, buckets: int | None = None,
-                      rows_per_bucket: int = ROWS_PER_BUCKET,
-                      max_buckets: int = MAX_BUCKETS) -> DataFrame:
-    """Add ``_bucket``: a bucket number that never decreases along ``order_col``.
+def add_order_buckets(df: DataFrame, keys: Sequence[str], order_col: str, pieces: int | None = None,
+                      rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
+    """Add ``_pieces``, into how many pieces the row's key is cut, and ``_bucket``, which
+    of them holds the row; it never decreases along ``order_col``.
 
-    Buckets hold about ``rows_per_bucket`` rows each (``buckets`` overrides
-    the count).  Rows with a null order value share one extra bucket.
+    A key is cut only if it has more than ``rows_per_piece`` rows; ``pieces`` cuts
+    every key into so many.  Without ``keys`` all rows are one key.
     """
-    if buckets is None:
-        total = df.count()
-        buckets = max(1, min(max_buckets, -(-total // max(1, rows_per_bucket))))
-    if buckets <= 1:
-        return df.withColumn(BUCKET, F.lit(0))
-    keyed = df.withColumn("_okey", _order_key_double(df, order_col))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = keyed.approxQuantile("_okey", probs, 1.0 / (4 * buckets))
-    splits = [float("-inf")] + sorted(set(c for c in cuts)) + [float("inf")]
-    if len(splits) < 3:
-        return df.withColumn(BUCKET, F.lit(0))
-    bucketizer = Bucketizer(splits=splits, inputCol="_okey", outputCol="_bucket_d",
-                            handleInvalid="keep")
-    out = bucketizer.transform(keyed)
-    return out.withColumn(BUCKET, F.col("_bucket_d").cast("int")).drop("_okey", "_bucket_d")
+    keys, key = list(keys), _order_key_double(df, order_col)
+    n = F.lit(pieces) if pieces else F.ceil(F.count(F.lit(1)) / F.lit(rows_per_piece)).cast("int")
+    sizes = [n.alias(PIECES), F.min(key).alias("_low"), F.max(key).alias("_high")]
+    if keys:
+        # One row at most for every rows_per_piece rows of the input.
+        cut = df.groupBy(*keys).agg(*sizes).filter(F.col(PIECES) > 1)
+        sized = df.join(F.broadcast(cut), keys, "left")
+    else:
+        sized = df.withColumns(dict(zip([PIECES, "_low", "_high"], map(F.lit, df.agg(*sizes).first()), strict=True)))
+    step = (F.col("_high") - F.col("_low")) / F.col(PIECES)
+    bucket = F.when(step > 0, F.least(F.floor((key - F.col("_low")) / step), F.col(PIECES) - 1))
+    return sized.withColumns({BUCKET: F.coalesce(bucket, F.lit(0)).cast("int"), PIECES: F.coalesce(PIECES, F.lit(1))}).drop("_low", "_high")
+
+
+def _cut_keys_only(df: DataFrame) -> DataFrame:
+    """The rows of keys that are in several pieces."""
+    return df.filter(F.col(PIECES) > 1) if PIECES in df.columns else df
 
 
 @dataclass(frozen=True)
@@ -131,10 +130,10 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     if _needs_exact_totals(df, specs):
         # piece totals taken from the rows' own running values, so that a
         # piece's first row sees exactly the value the previous row carried
-        totals = inside.groupBy(*part).agg(
+        totals = _cut_keys_only(inside).groupBy(*part).agg(
             *[F.max_by(f"_in_{s.name}", "_ord").alias(f"_tot_{s.name}") for s in specs])
     else:
-        totals = df.groupBy(*part).agg(*[_AGG[s.kind](s.value).alias(f"_tot_{s.name}") for s in specs])
+        totals = _cut_keys_only(df).groupBy(*part).agg(*[_AGG[s.kind](s.value).alias(f"_tot_{s.name}") for s in specs])
     w_prev = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(bucket) \
         .rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(
@@ -143,7 +142,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
 
     cond = F.lit(True)
     for i, c in enumerate(part):
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_pk{i}"))
+        cond = cond & (F.col(c) == F.col(f"_pk{i}"))
     joined = inside.join(prefix, cond, "left")
     out_cols = [F.col(c) for c in df.columns]
     for s in specs:
@@ -168,7 +167,7 @@ def with_lookback(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         return base
     cols = df.columns
     desc = [F.col(o).desc() for o in order]
-    tail = (df.withColumn("_rd", F.row_number().over(Window.partitionBy(*part).orderBy(*desc)))
+    tail = (_cut_keys_only(df).withColumn("_rd", F.row_number().over(Window.partitionBy(*part).orderBy(*desc)))
             .filter(F.col("_rd") <= n))
     w_key = (Window.partitionBy(*keys) if keys else Window.partitionBy()) \
         .orderBy(bucket, *order).rowsBetween(-(n - 1), 0)

@@ -28,17 +28,3 @@ def to_single_task(df: DataFrame) -> DataFrame:
 def with_task_index(df: DataFrame, out: str = "task") -> DataFrame:
     """Tag each row with the index of the partition that holds it."""
     return df.withColumn(out, F.spark_partition_id())
-
-
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spread rows round robin over the default parallelism when the input has fewer partitions.
-
-    A small file with one row group is read by one task, so CPU-heavy work
-    before the first shuffle (text splitting, fingerprints) would run on one
-    core; a large input already has at least as many splits as cores, and is
-    returned unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -11,13 +11,12 @@ from streamlens.sources.messages import MESSAGE_KEY, parse_messages
 def dedupe_readings(readings: DataFrame) -> DataFrame:
     """Keep the first arrival (smallest seq) of each distinct (id, ts, temperature).
 
-    Null equals null in the grouping.  The aggregate is partial-then-final,
+    Null equals null and -0.0 equals 0.0 in the grouping; the row that stays is unchanged.  The aggregate is partial-then-final,
     so a large group of copies is reduced inside each task first.
     """
-    first = F.min(F.struct("seq", "arrived")).alias("_first")
+    first = F.min(F.struct("seq", "arrived", F.col("id").alias("id"), "ts", "temperature")).alias("_first")
     return (readings.groupBy("id", "ts", "temperature").agg(first)
-            .select(F.col("_first.seq").alias("seq"), "id", "ts", "temperature",
-                    F.col("_first.arrived").alias("arrived")))
+            .select("_first.seq", "_first.id", "_first.ts", "_first.temperature", "_first.arrived"))
 
 
 def ingest_quality_report(lines: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def _readings_with_temp(readings: DataFrame) -> DataFrame:
 
 def rolling_max(readings: DataFrame, buckets: int | None = None) -> DataFrame:
     """Running maximum temperature; ts stays that of the sensor's first row."""
-    df = add_order_buckets(_readings_with_temp(readings), "seq", buckets)
+    df = add_order_buckets(_readings_with_temp(readings), ["id"], "seq", buckets)
     out = running(df, ["id"], ["seq"], [
         Running("max_temp", "max", F.col("temperature")),
         Running("_first", "min", F.struct("seq", "ts")),
@@ -30,7 +30,7 @@ def rolling_max(readings: DataFrame, buckets: int | None = None) -> DataFrame:
 
 def rolling_max_by(readings: DataFrame, buckets: int | None = None) -> DataFrame:
     """The whole row holding the running maximum; the earliest row wins a tie."""
-    df = add_order_buckets(_readings_with_temp(readings), "seq", buckets)
+    df = add_order_buckets(_readings_with_temp(readings), ["id"], "seq", buckets)
     best = F.struct(F.col("temperature"), (-F.col("seq")).alias("neg_seq"),
                     F.col("seq").alias("max_seq"), F.col("ts"))
     out = running(df, ["id"], ["seq"], [Running("_best", "max", best)])
@@ -40,21 +40,21 @@ def rolling_max_by(readings: DataFrame, buckets: int | None = None) -> DataFrame
 
 def rolling_reduce(readings: DataFrame, buckets: int | None = None) -> DataFrame:
     """Running maximum temperature with the current row's own ts."""
-    df = add_order_buckets(_readings_with_temp(readings), "seq", buckets)
+    df = add_order_buckets(_readings_with_temp(readings), ["id"], "seq", buckets)
     out = running(df, ["id"], ["seq"], [Running("max_temp", "max", F.col("temperature"))])
     return out.select("seq", "id", "ts", "max_temp")
 
 
 def keyed_running_count(readings: DataFrame, buckets: int | None = None) -> DataFrame:
     """Number each sensor's rows 1, 2, 3, ... in arrival order."""
-    df = add_order_buckets(readings.filter(F.col("id").isNotNull()), "seq", buckets)
+    df = add_order_buckets(readings.filter(F.col("id").isNotNull()), ["id"], "seq", buckets)
     out = running(df, ["id"], ["seq"], [Running("cnt", "sum", F.lit(1).cast("bigint"))])
     return out.select("seq", "id", "cnt")
 
 
 def keyed_history(readings: DataFrame, n: int = 5, buckets: int | None = None) -> DataFrame:
     """Per row, the sensor's last ``n`` temperatures up to this one, oldest first."""
-    df = add_order_buckets(_readings_with_temp(readings).select("seq", "id", "temperature"), "seq", buckets)
+    df = add_order_buckets(_readings_with_temp(readings).select("seq", "id", "temperature"), ["id"], "seq", buckets)
     framed = with_lookback(df, ["id"], ["seq"], n - 1)
     w = keyed_window(["id"], ["seq"]).rowsBetween(-(n - 1), 0)
     return (framed.withColumn("history", F.collect_list("temperature").over(w))
@@ -64,7 +64,7 @@ def keyed_history(readings: DataFrame, n: int = 5, buckets: int | None = None) -
 def count_window_avg(readings: DataFrame, size: int = 10, slide: int = 2,
                      buckets: int | None = None) -> DataFrame:
     """At every ``slide``-th row of a sensor, the mean of its last ``size`` rows."""
-    df = add_order_buckets(_readings_with_temp(readings).select("seq", "id", "temperature"), "seq", buckets)
+    df = add_order_buckets(_readings_with_temp(readings).select("seq", "id", "temperature"), ["id"], "seq", buckets)
     numbered = running(df, ["id"], ["seq"], [Running("k", "sum", F.lit(1).cast("bigint"))])
     framed = with_lookback(numbered, ["id"], ["seq"], size - 1)
     w = keyed_window(["id"], ["seq"]).rowsBetween(-(size - 1), 0)
@@ -77,7 +77,7 @@ def over_rows_last3(readings: DataFrame, preceding: int = 2, buckets: int | None
     """Count and mean of each row with its sensor's ``preceding`` earlier rows in event time."""
     base = readings.filter(F.col("id").isNotNull() & F.col("ts").isNotNull()) \
         .select("seq", "id", "ts", "temperature")
-    df = add_order_buckets(base, "ts", buckets)
+    df = add_order_buckets(base, ["id"], "ts", buckets)
     framed = with_lookback(df, ["id"], ["ts", "seq"], preceding)
     w = keyed_window(["id"], ["ts", "seq"]).rowsBetween(-preceding, 0)
     return (framed.withColumn("cnt", F.count(F.lit(1)).over(w))
@@ -93,7 +93,7 @@ def count_avg_changelog(readings: DataFrame, buckets: int | None = None) -> Data
     both come from the same running sums.
     """
     df = add_order_buckets(readings.filter(F.col("id").isNotNull())
-                           .select("seq", "id", "temperature"), "seq", buckets)
+                           .select("seq", "id", "temperature"), ["id"], "seq", buckets)
     one = F.lit(1).cast("bigint")
     has_t = F.col("temperature").isNotNull().cast("bigint")
     out = running(df, ["id"], ["seq"], [
@@ -129,7 +129,7 @@ def resettable_fold(readings: DataFrame, reset: Column | None = None,
         reset = F.col("temperature") <= F.lit(0.0)
     base = _readings_with_temp(readings).select("seq", "id", "temperature") \
         .withColumn("_reset", reset.cast("bigint"))
-    df = add_order_buckets(base, "seq", buckets)
+    df = add_order_buckets(base, ["id"], "seq", buckets)
     seg = running(df, ["id"], ["seq"], [Running("segment", "sum", F.col("_reset"))])
     folded = running(seg, ["id", "segment"], ["seq"], [
         Running("fold_count", "sum", F.lit(1).cast("bigint")),

@@ -20,7 +20,7 @@ def idle_sensor_notice(readings: DataFrame, delay_s: int = 10, buckets: int | No
     timers = (readings.filter(F.col("id").isNotNull() & F.col("ts").isNotNull())
               .select("id", "ts").distinct()
               .withColumn("_nts", -F.col("ts")))
-    df = add_order_buckets(timers, "_nts", buckets)
+    df = add_order_buckets(timers, ["id"], "_nts", buckets)
     framed = with_lookback(df, ["id"], ["_nts"], 1)
     nxt = F.lag("ts", 1).over(keyed_window(["id"], ["_nts"]))
     return (framed.withColumn("_next", nxt).filter(~F.col(HALO))

@@ -48,7 +48,7 @@ def running_word_count(lines: DataFrame, buckets: int | None = None) -> DataFram
     position.  Order buckets on the file time split frequent words across tasks.
     """
     words = tokenize(lines, keep=("line_id", "file_time", "file_name", "line_no"))
-    df = add_order_buckets(words, "file_time", buckets)
+    df = add_order_buckets(words, ["word"], "file_time", buckets)
     order = ["file_time", "file_name", "line_no", "position"]
     out = running(df, ["word"], order, [Running("count", "sum", F.lit(1).cast("bigint"))])
     return out.select("line_id", "position", "word", "count")

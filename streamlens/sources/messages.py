@@ -20,8 +20,8 @@ from streamlens.functions.text import split_keep_inner
 
 MESSAGE_KEY = ["kafka_partition", "msg_offset"]
 
-TS_PATTERN = r"^[+-]?[0-9]+$"
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+TS_PATTERN = r"^[+-]?[0-9]+\z"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 

@@ -3,17 +3,17 @@
 Every job takes its checkpoint folder as an argument (use
 :func:`streamlens.session.checkpoint_path` for one under the cluster's shared
 checkpoint folder).  Outputs written from ``foreachBatch`` go to a
-``batch_id=<n>`` sub-folder that a replay of batch ``n`` overwrites, so a
-restart never doubles output.
+sub-folder named by the query and the batch, which a replay of the batch overwrites,
+so a restart never doubles output and another query never touches it.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streamlens.functions.render import double_text, reading_text
 from streamlens.operators.lateness import with_watermark_before
 from streamlens.operators.ordered import BUCKET, Running, running
 from streamlens.operators.words import tokenize
@@ -33,31 +33,47 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict | None, **kw) -> Stream
     return writer.start()
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+def query_id(df: DataFrame) -> str:
+    """The id of the streaming query that handles this micro-batch; it outlives restarts."""
+    return df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
 
 
-def write_once(df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` unless a finished write is already there.
+def write_version(df: DataFrame, folder: str, kind: str, number: int, query: str) -> None:
+    """Write ``df`` to ``folder/query=<id>/<kind>=<number>``, over what an earlier try of the same batch left.
 
-    Micro-batches are deterministic, so a replayed batch whose output is
-    complete is skipped; only a path without a finished write is (re)written.
+    A replayed batch must be computed again, or Spark misses its state; since batches
+    are deterministic the output stays the same.  Another query has folders of its own.
     """
-    if not is_complete(df.sparkSession, path):
-        df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/query={query}/{kind}={int(number)}")
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``folder/batch_id=<n>`` once."""
-    write_once(df, f"{folder.rstrip('/')}/batch_id={int(batch_id)}")
+def write_batch(df: DataFrame, folder: str, batch_id: int, query: str) -> None:
+    """Write one micro-batch's rows to ``folder``, once however often the batch runs."""
+    write_version(df, folder, "batch_id", batch_id, query)
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All rows written by :func:`write_batch` (without the batch column)."""
-    return spark.read.schema(schema).parquet(folder).drop("batch_id")
+    """All rows written by :func:`write_batch`, of all queries (without the folder columns)."""
+    return spark.read.schema(schema).parquet(folder).drop("batch_id", "query")
+
+
+def read_version(spark: SparkSession, folder: str, schema: str, query: str, before: int) -> DataFrame | None:
+    """The last state that ``query`` wrote before batch ``before``; None if it wrote none."""
+    try:
+        states = spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/query={query}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    last = states.filter(F.col("version") < before).agg(F.max("version")).first()[0]
+    return None if last is None else states.filter(F.col("version") == last)
+
+
+def last_versions(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The last state of every query that wrote to ``folder``."""
+    states = spark.read.schema(f"{schema}, query string").parquet(folder)
+    last = states.groupBy("query").agg(F.max("version").alias("version"))
+    return states.join(last, ["query", "version"])
 
 
 # ---------------------------------------------------------------- keyed alerts with state
@@ -98,47 +114,49 @@ def rising_alerts(readings: DataFrame, interval_s: float = 10.0, time_col: str =
 
 def start_to_batches(df: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Run a stream, writing each micro-batch to its own replaceable folder."""
-    return _start(df, checkpoint, trigger, foreachBatch=lambda b, i: write_batch(b, folder, i))
+    return _start(df, checkpoint, trigger, foreachBatch=lambda b, i: write_batch(b, folder, i, query_id(b)))
 
 
 # ---------------------------------------------------------------- topic ingest
 
 
+OFFSETS_SCHEMA = "kafka_partition int, handled bigint, version bigint"
+
+
 def start_topic_ingest(messages: DataFrame, readings_folder: str, rejects_folder: str, checkpoint: str,
-                       dedupe_delay: str = "1 day", trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None) -> StreamingQuery:
     """Parse a message stream into readings and a quarantine of rejects.
 
-    Redelivered copies are dropped against state kept for ``dedupe_delay`` of
-    message time; each batch's readings and rejects go to replaceable folders.
+    Offsets rise within a topic partition, so a message at or below the highest
+    offset handled in an earlier batch is a redelivered copy, however late it comes.
+    A partition may lag behind the others by any time.  The highest offsets are kept
+    beside the checkpoint, one row for each partition and batch.
     """
-    distinct = (messages.withWatermark("msg_time", dedupe_delay)
-                .dropDuplicates(MESSAGE_KEY + ["msg_time"]))
+    offsets_folder = f"{checkpoint.rstrip('/')}-offsets"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_messages(batch).persist()
+        query = query_id(batch)
+        distinct = batch.dropDuplicates(MESSAGE_KEY)
+        handled = read_version(batch.sparkSession, offsets_folder, OFFSETS_SCHEMA, query, batch_id)
+        if handled is not None:
+            handled = handled.select("kafka_partition", "handled")
+            distinct = distinct.join(handled, "kafka_partition", "left").filter(
+                F.col("handled").isNull() | (F.col("msg_offset") > F.col("handled"))).drop("handled")
+        parsed = parse_messages(distinct).persist()
         try:
             write_batch(parsed.filter(F.col("reason").isNull())
                         .select("kafka_partition", "msg_offset", "msg_time", "id", "ts", "temperature"),
-                        readings_folder, batch_id)
+                        readings_folder, batch_id, query)
             write_batch(parsed.filter(F.col("reason").isNotNull())
-                        .select("kafka_partition", "msg_offset", "value", "reason"), rejects_folder, batch_id)
+                        .select("kafka_partition", "msg_offset", "value", "reason"), rejects_folder, batch_id, query)
+            highest = parsed.select("kafka_partition", F.col("msg_offset").alias("handled"))
+            highest = highest if handled is None else highest.unionByName(handled)
+            write_version(highest.groupBy("kafka_partition").agg(F.max("handled").alias("handled")),
+                          offsets_folder, "version", batch_id, query)
         finally:
             parsed.unpersist()
 
-    return _start(distinct, checkpoint, trigger, foreachBatch=per_batch)
-
-
-def rendered_messages(readings: DataFrame) -> DataFrame:
-    """Topic payload: each reading rendered as a text record, keyed by its source message."""
-    return readings.select("kafka_partition", "msg_offset",
-                           reading_text("id", "ts", "temperature").alias("value"))
-
-
-def filtered_csv_messages(readings: DataFrame, sensor_id: str = "sensor_1") -> DataFrame:
-    """Topic payload: ``id,temperature`` of one sensor's readings."""
-    return (readings.filter(F.col("id") == F.lit(sensor_id))
-            .select("kafka_partition", "msg_offset",
-                    F.concat(F.col("id"), F.lit(","), double_text("temperature")).alias("value")))
+    return _start(messages, checkpoint, trigger, foreachBatch=per_batch)
 
 
 def start_topic_publish(payload: DataFrame, servers: str, topic: str, checkpoint: str,
@@ -170,17 +188,6 @@ WINDOW_STATE_SCHEMA = "id string, window_end bigint, cnt bigint, s double, nn bi
 WINDOW_OUTPUT_SCHEMA = "id string, window_end bigint, cnt bigint, avg_temp double"
 
 
-def _latest_state(spark: SparkSession, state_folder: str, before: int) -> DataFrame | None:
-    try:
-        states = spark.read.schema(WINDOW_STATE_SCHEMA).parquet(state_folder)
-    except Exception:
-        return None
-    last = states.filter(F.col("version") < before).agg(F.max("version")).first()[0]
-    if last is None:
-        return None
-    return states.filter(F.col("version") == last)
-
-
 def window_count_batch(batch: DataFrame, batch_id: int, out_folder: str, state_folder: str,
                        window_s: int = 3600, delay_s: int = 600) -> None:
     """One micro-batch of the append-mode window count with a per-row watermark.
@@ -192,7 +199,8 @@ def window_count_batch(batch: DataFrame, batch_id: int, out_folder: str, state_f
     they are emitted once and leave the state.
     """
     spark = batch.sparkSession
-    prev = _latest_state(spark, state_folder, batch_id)
+    query = query_id(batch)
+    prev = read_version(spark, state_folder, WINDOW_STATE_SCHEMA, query, batch_id)
     hwm_prev = None
     if prev is not None:
         hwm_prev = prev.agg(F.max("hwm")).first()[0]
@@ -218,26 +226,23 @@ def window_count_batch(batch: DataFrame, batch_id: int, out_folder: str, state_f
         closed = merged.filter(F.lit(wm).isNotNull() & (F.col("window_end") <= F.lit(wm)))
         write_batch(closed.select("id", "window_end", "cnt",
                                   F.when(F.col("nn") > 0, F.col("s") / F.col("nn")).alias("avg_temp")),
-                    out_folder, batch_id)
+                    out_folder, batch_id, query)
         still_open = merged.filter(F.lit(wm).isNull() | (F.col("window_end") > F.lit(wm)))
         marker = spark.createDataFrame([(None, None, None, None, None)],
                                        "id string, window_end bigint, cnt bigint, s double, nn bigint")
         state = (still_open.unionByName(marker)
                  .withColumn("hwm", F.lit(hwm).cast("bigint"))
                  .withColumn("version", F.lit(int(batch_id)).cast("bigint")))
-        write_once(state.drop("version"), f"{state_folder.rstrip('/')}/version={int(batch_id)}")
+        write_version(state.drop("version"), state_folder, "version", batch_id, query)
     finally:
         merged.unpersist()
 
 
 def flush_open_windows(spark: SparkSession, out_folder: str, state_folder: str, final_id: int) -> None:
     """At the end of a finite input, emit the windows still open in the last state."""
-    prev = _latest_state(spark, state_folder, final_id)
-    if prev is None:
-        return
-    rest = prev.filter(F.col("window_end").isNotNull())
+    rest = last_versions(spark, state_folder, WINDOW_STATE_SCHEMA).filter(F.col("window_end").isNotNull())
     write_batch(rest.select("id", "window_end", "cnt", F.when(F.col("nn") > 0, F.col("s") / F.col("nn")).alias("avg_temp")),
-                out_folder, final_id)
+                out_folder, final_id, "flush")
 
 
 def start_window_count_append(readings: DataFrame, out_folder: str, state_folder: str, checkpoint: str,
@@ -277,24 +282,17 @@ TOTALS_SCHEMA = "word string, count bigint, version bigint"
 
 def merge_totals(updated: DataFrame, batch_id: int, table_folder: str) -> None:
     """Replace the totals of updated words in a versioned totals table."""
-    spark = updated.sparkSession
-    try:
-        table = spark.read.schema(TOTALS_SCHEMA).parquet(table_folder)
-        last = table.filter(F.col("version") < batch_id).agg(F.max("version")).first()[0]
-    except Exception:
-        table, last = None, None
+    query = query_id(updated)
+    old = read_version(updated.sparkSession, table_folder, TOTALS_SCHEMA, query, batch_id)
     fresh = updated.select("word", F.col("count").cast("bigint"))
-    if last is not None:
-        old = table.filter(F.col("version") == last).select("word", "count")
-        fresh = old.join(fresh.select("word"), "word", "left_anti").unionByName(fresh)
-    write_once(fresh, f"{table_folder.rstrip('/')}/version={int(batch_id)}")
+    if old is not None:
+        fresh = old.select("word", "count").join(fresh.select("word"), "word", "left_anti").unionByName(fresh)
+    write_version(fresh, table_folder, "version", batch_id, query)
 
 
 def read_totals(spark: SparkSession, table_folder: str) -> DataFrame:
-    """The latest version of a totals table."""
-    table = spark.read.schema(TOTALS_SCHEMA).parquet(table_folder)
-    last = table.agg(F.max("version")).first()[0]
-    return table.filter(F.col("version") == last).select("word", "count")
+    """The latest totals; words counted by several queries are added up."""
+    return last_versions(spark, table_folder, TOTALS_SCHEMA).groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def start_word_count_totals(lines: DataFrame, table_folder: str, checkpoint: str,
@@ -332,13 +330,15 @@ def idle_notices(readings: DataFrame, delay_s: int = 10, lateness: str = "1 hour
         IdleNoticeProcessor(delay_s), IDLE_OUTPUT, "append", "EventTime")
 
 
-def shard_running_counts(messages: DataFrame, dedupe_delay: str = "1 day") -> DataFrame:
-    """Streaming running count of distinct messages per topic partition."""
+def shard_running_counts(messages: DataFrame) -> DataFrame:
+    """Streaming running count of distinct messages per topic partition.
+
+    The state holds each partition's count and highest offset; copies come at or
+    below that offset, however late.
+    """
     from streamlens.streaming.processors import SHARD_OUTPUT, ShardCountProcessor
     use_rocksdb_state(messages.sparkSession)
-    distinct = (messages.withWatermark("msg_time", dedupe_delay)
-                .dropDuplicates(MESSAGE_KEY + ["msg_time"]).select("kafka_partition", "msg_offset"))
-    return distinct.groupBy("kafka_partition").transformWithStateInPandas(
+    return messages.select("kafka_partition", "msg_offset").groupBy("kafka_partition").transformWithStateInPandas(
         ShardCountProcessor(), SHARD_OUTPUT, "append", "None")
 
 
@@ -366,15 +366,6 @@ FIRING_SCHEMA = "id string, window_end bigint, firing int, seq bigint, ts bigint
 SIDE_SCHEMA = "seq bigint, id string, ts bigint, temperature double, window_end bigint, wm bigint"
 
 
-def _late_state(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
-    try:
-        states = spark.read.schema(LATE_STATE_SCHEMA).parquet(folder)
-    except Exception:
-        return None
-    last = states.filter(F.col("version") < before).agg(F.max("version")).first()[0]
-    return None if last is None else states.filter(F.col("version") == last)
-
-
 def _firings(df: DataFrame, number: str, best: str) -> DataFrame:
     return df.select("id", "window_end", F.col(number).cast("int").alias("firing"),
                      F.col(f"{best}.seq").alias("seq"), F.col(f"{best}.ts").alias("ts"),
@@ -393,7 +384,8 @@ def late_firings_batch(batch: DataFrame, batch_id: int, out_folder: str, side_fo
     """
     spark = batch.sparkSession
     size, lateness = window_s * 1000, lateness_s * 1000
-    prev = _late_state(spark, state_folder, batch_id)
+    query = query_id(batch)
+    prev = read_version(spark, state_folder, LATE_STATE_SCHEMA, query, batch_id)
     hwm_prev = prev.agg(F.max("hwm")).first()[0] if prev is not None else None
     rows = (batch.filter(F.col("id").isNotNull() & F.col("ts").isNotNull() & F.col("temperature").isNotNull())
             .select("seq", "id", "ts", "temperature").withColumn("_time", F.col("ts") * 1000))
@@ -409,7 +401,7 @@ def late_firings_batch(batch: DataFrame, batch_id: int, out_folder: str, side_fo
         hwm = max(known) if known else None
         wm_after = None if hwm is None else hwm - delay_s * 1000
         write_batch(classed.filter(F.col("_cls") == 2).select("seq", "id", "ts", "temperature", "window_end", "wm"),
-                    side_folder, batch_id)
+                    side_folder, batch_id, query)
         coldest = F.min(F.struct("temperature", "seq", "ts"))
         on_new = classed.filter(F.col("_cls") == 0).groupBy("id", "window_end").agg(coldest.alias("on_new"))
         empty = spark.createDataFrame([], LATE_KEPT_SCHEMA)
@@ -440,7 +432,7 @@ def late_firings_batch(batch: DataFrame, batch_id: int, out_folder: str, side_fo
                              & (closing | F.col("_last_no").isNotNull())))
         on_time = state.filter("_close_now").withColumn("_one", F.col("fired") + 1)
         write_batch(_firings(on_time, "_one", "on_min").unionByName(_firings(late, "_no", "_best")),
-                    out_folder, batch_id)
+                    out_folder, batch_id, query)
         kept = (state.withColumn("on_fired", F.col("on_fired") | F.col("_close_now"))
                 .withColumn("fired", F.coalesce("_last_no", F.col("fired") + F.col("_close_now").cast("bigint")))
                 .withColumn("late_min", F.coalesce("_last_best", "late_min"))
@@ -448,8 +440,8 @@ def late_firings_batch(batch: DataFrame, batch_id: int, out_folder: str, side_fo
                         | (F.col("window_end") - 1 + F.lit(lateness) > F.lit(wm_after)))
                 .select("id", "window_end", "on_min", "on_fired", "late_min", "fired"))
         marker = spark.createDataFrame([(None, None, None, None, None, None)], LATE_KEPT_SCHEMA)
-        write_once(kept.unionByName(marker).withColumn("hwm", F.lit(hwm).cast("bigint")),
-                   f"{state_folder.rstrip('/')}/version={int(batch_id)}")
+        write_version(kept.unionByName(marker).withColumn("hwm", F.lit(hwm).cast("bigint")),
+                      state_folder, "version", batch_id, query)
         late.unpersist()
     finally:
         classed.unpersist()
@@ -457,11 +449,8 @@ def late_firings_batch(batch: DataFrame, batch_id: int, out_folder: str, side_fo
 
 def flush_on_time_firings(spark: SparkSession, out_folder: str, state_folder: str, final_id: int) -> None:
     """At the end of a finite input, emit on-time firings of windows the watermark never closed."""
-    prev = _late_state(spark, state_folder, final_id)
-    if prev is None:
-        return
-    rest = prev.filter(F.col("window_end").isNotNull() & F.col("on_min").isNotNull() & ~F.col("on_fired"))
-    write_batch(_firings(rest.withColumn("_one", F.col("fired") + 1), "_one", "on_min"), out_folder, final_id)
+    rest = last_versions(spark, state_folder, LATE_STATE_SCHEMA).filter(F.col("window_end").isNotNull() & F.col("on_min").isNotNull() & ~F.col("on_fired"))
+    write_batch(_firings(rest.withColumn("_one", F.col("fired") + 1), "_one", "on_min"), out_folder, final_id, "flush")
 
 
 def start_late_firings(readings: DataFrame, out_folder: str, side_folder: str, state_folder: str,

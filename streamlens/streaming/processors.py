@@ -259,16 +259,17 @@ class ShardCountProcessor(StatefulProcessor):
     """Running count of messages per topic partition, restored from the state store."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", StructType([StructField("n", LongType(), True)]))
+        self.count = handle.getValueState("count", StructType([StructField("n", LongType(), True), StructField("handled", LongType(), True)]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        frames = [f for f in rows if len(f)]
+        start, handled = self.count.get() if self.count.exists() else (0, None)
+        frames = [f if handled is None else f[f["msg_offset"] > handled] for f in rows]
+        frames = [f for f in frames if len(f)]
         if not frames:
             return
-        pdf = pd.concat(frames, ignore_index=True).sort_values("msg_offset", kind="stable")
-        start = self.count.get()[0] if self.count.exists() else 0
+        pdf = pd.concat(frames, ignore_index=True).drop_duplicates("msg_offset").sort_values("msg_offset", kind="stable")
         counts = np.arange(start + 1, start + len(pdf) + 1, dtype="int64")
-        self.count.update((int(counts[-1]),))
+        self.count.update((int(counts[-1]), int(pdf["msg_offset"].iloc[-1])))
         yield pd.DataFrame({"kafka_partition": key[0], "msg_offset": pdf["msg_offset"].to_numpy(),
                             "running_count": counts})
 

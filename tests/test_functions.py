@@ -86,3 +86,8 @@ def test_reading_text(spark):
     got = [r[0] for r in df.select(reading_text("id", "ts", "t")).collect()]
     assert got == ["SensoReading{id='sensor_1', timestamp=1547718199, temperature=35.8}",
                    "SensoReading{id='s', timestamp=-5, temperature=1.0E7}"]
+
+
+def test_shortest_double_text(spark):
+    df = spark.createDataFrame([(1e23,), (1.7976931348623157e308,)], "v double")
+    assert [r[0] for r in df.select(double_text("v")).collect()] == ["1.0E23", "1.7976931348623157E308"]

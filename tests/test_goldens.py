@@ -6,7 +6,8 @@ import datetime as dt
 
 import pytest
 
-from streamlens.operators import alerts, keyed_state, lateness, rolling, windows
+from streamlens.operators import alerts, approx, keyed_state, lateness, quality, rolling, windows
+from streamlens.sources.messages import parse_messages
 
 BASE = 1547718000
 EIGHT = [
@@ -111,3 +112,22 @@ def test_sustained_rise(spark, buckets):
                  for r in alerts.rising_alert(df, 10.0, buckets=buckets).collect())
     # without a horizon every pending deadline fires: a's run from 27 fires at 37
     assert got == [("a", 10), ("a", 37)]
+
+
+def test_line_terminators_make_no_reading(spark):
+    # Odd messages made up for the test.
+    values = ["a,17\r,6.7", "a,17,6.7\u0085", "a,17,6.7\u2028", "a,17,6.7\r", "a,17,6.7"]
+    rows = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "kafka_partition int, msg_offset long, value string")
+    got = [tuple(r) for r in parse_messages(rows).orderBy("msg_offset").select("reason", "ts", "temperature").collect()]
+    assert got == [("ts", None, None), ("temperature", None, None), ("temperature", None, None), (None, 17, 6.7), (None, 17, 6.7)]
+
+
+def test_deduplicated_readings_are_unchanged(spark):
+    rows = spark.createDataFrame([(1, "a", 5, -0.0, None), (2, "a", 5, 0.0, None)], "seq long, id string, ts long, temperature double, arrived timestamp")
+    kept = quality.dedupe_readings(rows).collect()
+    assert [(r.seq, str(r.temperature)) for r in kept] == [(1, "-0.0")]
+
+
+def test_equally_frequent_words_fill_the_list(spark):
+    words = spark.createDataFrame([(f"w{i}",) for i in range(5000)], "word string")
+    assert approx.heavy_hitters(words).count() == 20

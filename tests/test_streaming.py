@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
 
 import pytest
@@ -252,3 +253,69 @@ def test_late_firings_stream_equals_batch(spark, data_root, odd_readings, tmp_pa
     got_side = jobs.read_batches(spark, side, jobs.SIDE_SCHEMA)
     expected_side = lateness.too_late_rows(classes).select("seq", "id", "ts", "temperature", "window_end", "wm")
     assert bag_difference(spark_rows(got_side), spark_rows(expected_side)) is None
+
+
+def _forget_last_commit(checkpoint):
+    """Leave the checkpoint as a crash between a batch's output and its commit would."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_crash_before_commit_changes_nothing(spark, odd_readings, tmp_path):
+    files = land_in_order(odd_readings, str(tmp_path / "stage"), ["seq"], 4)
+    watched, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def start():
+        stream = sources.readings_stream(spark, watched, max_files_per_trigger=1)
+        return jobs.start_to_batches(jobs.jump_alerts(stream), out, ck, ONCE)
+
+    deliver(files[:2], watched)
+    _run(start())
+    _forget_last_commit(ck)
+    deliver(files[2:], watched)
+    _run(start())
+    got = jobs.read_batches(spark, out, "seq long, id string, prev_temp double, temp double")
+    assert bag_difference(spark_rows(got), spark_rows(alerts.jump_alert(odd_readings))) is None
+
+
+def test_crash_before_commit_keeps_word_totals(spark, data_root, tmp_path):
+    lines = text_lines(spark, f"{data_root}/odd")
+    files = land_in_order(lines, str(tmp_path / "stage"), ["file_time", "file_name", "line_no"], 4)
+    watched, totals, ck = str(tmp_path / "in"), str(tmp_path / "totals"), str(tmp_path / "ck")
+    for part in (files[:2], files[2:]):
+        deliver(part, watched)
+        _run(jobs.start_word_count_totals(sources.text_stream(spark, watched), totals, ck, ONCE))
+        _forget_last_commit(ck)
+    _run(jobs.start_word_count_totals(sources.text_stream(spark, watched), totals, ck, ONCE))
+    assert bag_difference(spark_rows(jobs.read_totals(spark, totals)),
+                          spark_rows(text.word_count_batch(spark, f"{data_root}/odd"))) is None
+
+
+def test_second_query_keeps_the_first_ones_rows(spark, odd_readings, tmp_path):
+    files = land_in_order(odd_readings.select("*"), str(tmp_path / "stage"), ["seq"], 2)
+    for i, file in enumerate(files):
+        deliver([file], str(tmp_path / f"in{i}"))
+        stream = sources.readings_stream(spark, str(tmp_path / f"in{i}")).select("seq")
+        _run(jobs.start_to_batches(stream, str(tmp_path / "out"), str(tmp_path / f"ck{i}"), ONCE))
+    assert jobs.read_batches(spark, str(tmp_path / "out"), "seq long").count() == odd_readings.count()
+
+
+def test_lagging_partition_loses_nothing(spark, tmp_path):
+    # Messages made up for the test: partition 1 is three days behind partition 0, and copies arrive late.
+    day = dt.datetime(2024, 3, 10)
+    first = [(o, 0, day, f"a,{o},1.5") for o in range(5)] + [(0, 1, day - dt.timedelta(days=3), "b,1,2.5")]
+    second = [(o, 0, day + dt.timedelta(days=2), f"a,{o},1.5") for o in range(3, 8)] + [
+        (o, 1, day - dt.timedelta(days=3), "b,1,2.5" if o % 2 else "no reading") for o in range(4)]
+    schema = "msg_offset bigint, kafka_partition int, msg_time timestamp, value string"
+    ck = str(tmp_path / "ck")
+    for rows in (first, second):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        _run(jobs.start_topic_ingest(sources.messages_stream(spark, str(tmp_path / "in")), str(tmp_path / "good"), str(tmp_path / "bad"), ck, ONCE))
+        _forget_last_commit(ck)
+    good = jobs.read_batches(spark, str(tmp_path / "good"), "kafka_partition int, msg_offset bigint")
+    bad = jobs.read_batches(spark, str(tmp_path / "bad"), "kafka_partition int, msg_offset bigint")
+    assert sorted(map(tuple, good.collect())) == [*((0, o) for o in range(8)), (1, 0), (1, 1), (1, 3)]
+    assert sorted(map(tuple, bad.collect())) == [(1, 2)]
