@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.llm.rows import column, opened, sealed
+from streamlens.llm.rows import column, opened, renamed
 from streamlens.session import checkpoint_root
 
 #: Pieces into which the followers of one rank are cut while ranking.
@@ -129,7 +129,7 @@ def dedup_lines(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_id", te
     document and are treated alike; a null id sorts first.  Null and empty texts
     stay as they are.  A text whose every line is deleted becomes empty.
     """
-    source = sealed(docs)
+    source = renamed(docs)
     key, body = column(docs, doc_id), column(docs, text)
     own = F.xxhash64(key, body)
     runs = repeated_runs(source.select(F.col(key).alias("doc"), own.alias("own"), F.col(body).alias("text")), min_words)

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 
-def sealed(df: DataFrame) -> DataFrame:
-    """``df`` with its columns renamed in_0, in_1, ... so that no name can clash.
+def renamed(df: DataFrame) -> DataFrame:
+    """``df`` with its columns renamed in_0, in_1, ... so that no name can clash."""
+    return df.toDF(*(f"in_{i}" for i in range(len(df.columns))))
 
-    Long integers travel as text: pandas would round those of a column with nulls.
-    """
-    renamed = df.toDF(*(f"in_{i}" for i in range(len(df.columns))))
-    return renamed.select(*(F.col(f.name).cast("string").alias(f.name) if isinstance(f.dataType, LongType) else f.name for f in renamed.schema.fields))
+
+def sealed(df: DataFrame) -> DataFrame:
+    """As :func:`renamed`, with long integers as text: pandas would round those of a column with nulls."""
+    own = renamed(df)
+    return own.select(*(F.col(f.name).cast("string").alias(f.name) if isinstance(f.dataType, LongType) else f.name for f in own.schema.fields))
 
 
 def column(df: DataFrame, name: str) -> str:
