@@ -99,9 +99,10 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     place = F.struct("doc", "own", "start")
     interval = ["length", "head", "tail"]
     first = named.groupBy(*interval).agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    later = named.join(first, interval).where(place > F.col("first")).select("doc", "own", "first_line", "last_line").distinct()
-    by_line = Window.partitionBy("doc", "own").orderBy("first_line", "last_line")
-    apart = F.coalesce(F.col("first_line") > F.max("last_line").over(by_line.rowsBetween(*BEFORE)) + 1, F.lit(False)).cast("int")
+    later = named.join(first, interval).where(place > F.col("first")).select(
+        "doc", "own", "start", (F.col("start") + F.col("length")).alias("end"), "first_line", "last_line").distinct()
+    by_line = Window.partitionBy("doc", "own").orderBy("start", "end")
+    apart = F.coalesce(F.col("start") > F.max("end").over(by_line.rowsBetween(*BEFORE)), F.lit(False)).cast("int")
     maximal = later.withColumn("apart", apart).withColumn("run", F.sum("apart").over(by_line.rowsBetween(Window.unboundedPreceding, 0)))
     maximal = maximal.groupBy("doc", "own", "run").agg(F.min("first_line").alias("from_line"), F.max("last_line").alias("to_line"))
     return maximal.groupBy("doc", "own").agg(F.sort_array(F.collect_list(F.struct("from_line", "to_line"))).alias("runs"))
@@ -124,8 +125,8 @@ def without_runs(text: Column, runs: Column) -> Column:
 def dedup_lines(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without later copies of repeated line runs of ``min_words`` words or more, and with ``lines_deleted``.
 
-    The first copy, by doc_id and place, stays.  Blank lines inside a run go with
-    it; they neither make nor break one.  Repeated rows (equal id and text) are one
+    The first copy, by doc_id and place, stays.  Blank lines between deleted
+    lines go too; they neither make nor break a run.  Repeated rows (equal id and text) are one
     document and are treated alike; a null id sorts first.  Null and empty texts
     stay as they are.  A text whose every line is deleted becomes empty.
     """

@@ -20,8 +20,11 @@ def without_repeats(docs: dict, min_words: int) -> dict:
             for b in range(a + 1, len(lines) + 1):
                 run = tuple(x for _, x in lines[a:b])
                 if run in seen and sum(len(x.split()) for x in run) >= min_words:
-                    gone.update(range(lines[a][0], lines[b - 1][0] + 1))
+                    gone.update(i for i, _ in lines[a:b])
                 seen.add(run)
+        for (i, _), (j, _) in zip(lines, lines[1:]):
+            if i in gone and j in gone:
+                gone.update(range(i, j))
         out[key] = None if text is None else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)
     return out
 
