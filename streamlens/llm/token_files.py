@@ -148,6 +148,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     "token_ids": [ids[e - n : e].tobytes() for e, n in zip(ends, lengths, strict=True)]})
 
     docs = blocks.mapInPandas(documents, "doc_id string, part int, start long, n_tokens long, token_ids binary")
+    before_part = F.broadcast(before_part)  # a row for each partition
     return docs.join(before_part, "part").select(F.col("doc_id").cast("long").alias("doc_id"), (F.col("start") + F.col("part_start")).alias("start"), "n_tokens", "token_ids")
 
 
