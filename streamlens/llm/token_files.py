@@ -16,8 +16,10 @@ writes whole even when executors are lost:
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -28,11 +30,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.llm.packing import packed, unpacked
-from streamlens.llm.pretokens import assembled, chunks, joined, pretokens
+from streamlens.llm.pretokens import assembled, chunks, pretokens
 from streamlens.session import checkpoint_path
 
 #: Characters cut into words at once.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 4_000_000
+#: Words whose ids a Python worker keeps for its next blocks, and their longest; it merges all others anew in each block.
+KEPT_WORDS, KEPT_CHARS = 300_000, 64
 #: Ids of the documents that share a block, unless one document has more.
 BLOCK_IDS = 1_000_000
 #: The four widths that a control byte stands for.
@@ -44,6 +48,22 @@ def tokenizer(definition: str) -> tokenizers.Tokenizer:
     return tokenizers.Tokenizer.from_str(definition)
 
 
+@lru_cache(maxsize=1)
+def kept_words(definition: str) -> dict[str, bytes]:
+    """The words that this worker has merged before, with their ids."""
+    return {}
+
+
+def word_ids(words: Sequence[str], definition: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words one after another, and where each word's start."""
+    kept = kept_words(definition)
+    fresh = [w for w in words if w not in kept]
+    merged = {w: array("I", e.ids).tobytes() for w, e in zip(fresh, tokenizer(definition).encode_batch_fast(fresh, add_special_tokens=False), strict=True)}
+    lists = [merged[w] if w in merged else kept[w] for w in words]
+    kept.update(islice(((w, ids) for w, ids in merged.items() if len(w) <= KEPT_CHARS), max(KEPT_WORDS - len(kept), 0)))
+    return np.frombuffer(b"".join(lists), np.uint32), np.cumsum([0, *map(len, lists)]) // 4
+
+
 def coded(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of some ranks."""
     ranks = ranks.astype("<u4")
@@ -78,8 +98,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
 
     def encode(texts: list[str]) -> Iterator[np.ndarray]:
         own, found = tokenizer(definition), pretokens(texts)
-        lists, starts = joined([e.ids for e in own.encode_batch_fast(found.words, add_special_tokens=False)])
-        ids, begins = assembled(lists, starts, found)
+        ids, begins = assembled(*word_ids(found.words, definition), found)
         for i, text in enumerate(texts):
             if any(s in text for s in special):
                 yield np.array([*own.encode(text, add_special_tokens=False).ids, end_id], np.uint32)

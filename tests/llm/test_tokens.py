@@ -55,6 +55,19 @@ def test_coded_ranks_come_back(n):
     assert np.array_equal(token_files.decoded(*token_files.coded(ranks), n), ranks)
 
 
+def test_word_ids_are_the_same_from_memory(monkeypatch):
+    monkeypatch.setattr(token_files, "KEPT_WORDS", 3)
+    token_files.kept_words.cache_clear()
+    with open(BYTES, encoding="utf-8") as file:
+        definition = file.read()
+    own = tokenizers.Tokenizer.from_str(definition)
+    for words in ([" one", "two", "x" * 100, " Größe", "日本"], [], ["日本", " one", " more", "two"]):
+        ids, starts = token_files.word_ids(words, definition)
+        assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:], strict=True)] == [own.encode(w, add_special_tokens=False).ids for w in words]
+    assert len(token_files.kept_words(definition)) == 3
+    token_files.kept_words.cache_clear()
+
+
 def test_token_files(spark):
     own, at, expected = tokenizers.Tokenizer.from_file(BYTES), 0, []
     for doc_id, text in sorted({(i, t or "") for i, t in ODD_TEXTS if i not in (1, 2, 3)}, key=lambda x: (x[0] is not None, x[0])):
