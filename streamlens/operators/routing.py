@@ -44,11 +44,9 @@ def high_low_connect(readings: DataFrame, threshold: float = HIGH_THRESHOLD) ->
 
 def union_all_branches(readings: DataFrame, threshold: float = HIGH_THRESHOLD) -> DataFrame:
     """Bag union of the high branch, the low branch and all readings."""
-    tagged = tag_high_low(readings, threshold)
-    cols = ["seq", "id", "ts", "temperature"]
-    high = select_branches(tagged, ["high"]).select(*cols)
-    low = select_branches(tagged, ["low"]).select(*cols)
-    return high.unionByName(low).unionByName(tagged.select(*cols))
+    row = F.struct("seq", "id", "ts", "temperature")
+    return _explode_branches(tag_high_low(readings, threshold), [
+        F.when(F.col("tag") == "high", row), F.when(F.col("tag") == "low", row), row])
 
 
 def _explode_branches(df: DataFrame, branches: list) -> DataFrame:
@@ -82,10 +80,12 @@ def side_output_routing(readings: DataFrame, threshold: float = HIGH_THRESHOLD)
     ])
 
 
-def split_outputs(routed: DataFrame, column: str = "branch") -> dict[str, DataFrame]:
-    """One DataFrame per branch value of a routed frame (branch names are known up front)."""
-    names = ["main", "low", "low_temp"] if column == "branch" else ["high", "low", "all"]
-    return {n: routed.filter(F.col(column) == n).drop(column) for n in names}
+def write_outputs(routed: DataFrame, folder: str, column: str = "branch") -> None:
+    """Write each branch of a routed frame to its own folder, ``<folder>/<column>=<name>``.
+
+    All folders are filled in one pass over the input.  A branch without rows has no folder.
+    """
+    routed.write.partitionBy(column).parquet(folder)
 
 
 def select_where(readings: DataFrame, sensor_id: str = "sensor_1") -> DataFrame:

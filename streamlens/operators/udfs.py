@@ -9,7 +9,9 @@ so no key's rows are ever gathered in one place.
 
 from __future__ import annotations
 
+import logging
 import sys
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -135,24 +137,40 @@ def mergeable_mean(df: DataFrame, keys: list[str], value: str, out: str = "avg_t
                                {"s": "sum", "n": "sum"}, mean, out)
 
 
+def log_task_start(index: int) -> tuple[int, float]:
+    """Per-task setup: note the start in the worker's log."""
+    logging.getLogger("streamlens").info("task %d started", index)
+    return index, time.monotonic()
+
+
+def log_task_end(started: tuple[int, float]) -> None:
+    """Per-task teardown: note in the worker's log how long the task took."""
+    index, since = started
+    logging.getLogger("streamlens").info("task %d ended after %.3f s", index, time.monotonic() - since)
+
+
 def map_with_task_index(df: DataFrame, cols: list[str],
-                        setup: Callable[[int], object] | None = None,
-                        teardown: Callable[[object], None] | None = None) -> DataFrame:
-    """Tag rows with the index of the task that handled them, with per-task
-    ``setup`` before the first row and ``teardown`` after the last, also when
-    the task fails."""
+                        setup: Callable[[int], object] = log_task_start,
+                        teardown: Callable[[object], None] = log_task_end,
+                        each: Callable[[object, pd.DataFrame], pd.DataFrame] | None = None) -> DataFrame:
+    """Tag rows with the index of the task that handled them.
+
+    ``setup`` gets the task's index before the first row and returns what the task
+    needs, such as a connection; ``teardown`` gets that back after the last row, also
+    when the task fails.  ``each`` may change the rows with it, a batch at a time.
+    """
     key_types = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in cols)
 
     def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ctx = TaskContext.get()
         index = ctx.partitionId() if ctx is not None else 0
-        resource = setup(index) if setup else None
+        resource = setup(index)
         try:
             for pdf in batches:
-                yield pdf[cols].assign(task=index).astype({"task": "int32"})
+                rows = each(resource, pdf) if each else pdf
+                yield rows[cols].assign(task=index).astype({"task": "int32"})
         finally:
-            if teardown:
-                teardown(resource)
+            teardown(resource)
 
     return df.select(*cols).mapInPandas(per_task, f"{key_types}, task int")
 

@@ -20,7 +20,7 @@ from streamlens.operators.words import tokenize
 from streamlens.sinks import jdbc
 from streamlens.sources.messages import MESSAGE_KEY, parse_messages
 from streamlens.streaming.processors import (
-    JUMP_OUTPUT, RISE_OUTPUT, JumpAlertProcessor, RisingAlertProcessor,
+    FEED_OUTPUT, JUMP_OUTPUT, RISE_OUTPUT, AlertFeedProcessor, JumpAlertProcessor, RisingAlertProcessor,
 )
 
 
@@ -112,6 +112,21 @@ def rising_alerts(readings: DataFrame, interval_s: float = 10.0, time_col: str =
         RisingAlertProcessor(interval_s, time_col=time_col), RISE_OUTPUT, "append", "EventTime")
 
 
+def alert_feed(readings: DataFrame, threshold: float = 10.0, interval_s: float = 10.0,
+               time_col: str = "arrived") -> DataFrame:
+    """Both kinds of alert from one stream, for one sink; pending rises fire as in :func:`rising_alerts`."""
+    use_rocksdb_state(readings.sparkSession)
+    timed = readings.withWatermark(time_col, "0 seconds").select("seq", "id", "temperature", time_col)
+    return timed.groupBy("id").transformWithStateInPandas(
+        AlertFeedProcessor(threshold, interval_s, time_col), FEED_OUTPUT, "append", "EventTime")
+
+
+def start_to_branches(routed: DataFrame, folder: str, checkpoint: str, column: str = "branch",
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Run a routed stream, writing each branch to its own folder in one pass over the input."""
+    return _start(routed, checkpoint, trigger, format="parquet", partitionBy=column, option=("path", folder))
+
+
 def start_to_batches(df: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Run a stream, writing each micro-batch to its own replaceable folder."""
     return _start(df, checkpoint, trigger, foreachBatch=lambda b, i: write_batch(b, folder, i, query_id(b)))
@@ -318,14 +333,13 @@ def count_avg_changelog(readings: DataFrame) -> DataFrame:
 def idle_notices(readings: DataFrame, delay_s: int = 10, lateness: str = "1 hour") -> DataFrame:
     """Streaming follow-up notices with per-sensor event-time timers.
 
-    The watermark on event time trails by ``lateness``; readings arriving
-    later than that are dropped by Spark, and a reading must arrive before
-    the watermark passes the timer it cancels.
+    The watermark on event time trails by ``lateness``.  Readings behind it come out
+    with a null ``notice_at``: the side output of those too late to be judged.
     """
     from streamlens.streaming.processors import IDLE_OUTPUT, IdleNoticeProcessor
     use_rocksdb_state(readings.sparkSession)
     timed = (readings.filter(F.col("ts").isNotNull()).withColumn("rt", F.timestamp_seconds("ts"))
-             .withWatermark("rt", lateness).select("id", "ts", "rt"))
+             .withWatermark("rt", lateness).select("id", "ts"))  # with rt here, Spark would drop late rows itself
     return timed.groupBy("id").transformWithStateInPandas(
         IdleNoticeProcessor(delay_s), IDLE_OUTPUT, "append", "EventTime")
 

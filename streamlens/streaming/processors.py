@@ -35,10 +35,14 @@ def _gather(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
 
 
 class JumpAlertProcessor(StatefulProcessor):
-    """Keeps a sensor's last temperature; alerts when a reading moves by ``threshold`` or more."""
+    """Keeps a sensor's last temperature; alerts when a reading moves by ``threshold`` or more.
 
-    def __init__(self, threshold: float = 10.0):
+    ``carry`` names more columns of the alerting reading to return.
+    """
+
+    def __init__(self, threshold: float = 10.0, carry: tuple[str, ...] = ()):
         self.threshold = threshold
+        self.carry = carry
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.last = handle.getValueState("last", StructType([StructField("temp", DoubleType(), True)]))
@@ -56,7 +60,8 @@ class JumpAlertProcessor(StatefulProcessor):
         with np.errstate(invalid="ignore"):
             hit = np.abs(temps - prevs) >= self.threshold
         self.last.update((float(temps[-1]),))
-        out = pd.DataFrame({"seq": pdf["seq"].to_numpy(), "id": key[0], "prev_temp": prevs, "temp": temps})
+        out = pd.DataFrame({"seq": pdf["seq"].to_numpy(), "id": key[0], "prev_temp": prevs, "temp": temps,
+                            **{c: pdf[c].to_numpy() for c in self.carry}})
         yield out[hit]
 
     def close(self) -> None:
@@ -130,6 +135,39 @@ class RisingAlertProcessor(StatefulProcessor):
         pass
 
 
+FEED_OUTPUT = "kind string, id string, seq long, alert_time timestamp"
+
+
+class AlertFeedProcessor(StatefulProcessor):
+    """Jump and sustained-rise alerts of a sensor in one labelled feed, each rule with its own state."""
+
+    def __init__(self, threshold: float = 10.0, interval_s: float = 10.0, time_col: str = "arrived"):
+        self.time_col = time_col
+        self.jumps = JumpAlertProcessor(threshold, carry=(time_col,))
+        self.rises = RisingAlertProcessor(interval_s, time_col=time_col)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.jumps.init(handle)
+        self.rises.init(handle)
+
+    def _labelled(self, alerts: Iterator[pd.DataFrame], kind: str, at: str) -> Iterator[pd.DataFrame]:
+        for found in alerts:
+            yield found.rename(columns={at: "alert_time"}).assign(kind=kind)[["kind", "id", "seq", "alert_time"]]
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        if key[0] is None:
+            return
+        pdf = _gather(rows)
+        yield from self._labelled(self.jumps.handleInputRows(key, iter([pdf]), timerValues), "jump", self.time_col)
+        yield from self._labelled(self.rises.handleInputRows(key, iter([pdf]), timerValues), "rise", "fire_time")
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self._labelled(self.rises.handleExpiredTimer(key, timerValues, expiredTimerInfo), "rise", "fire_time")
+
+    def close(self) -> None:
+        pass
+
+
 WORD_OUTPUT = "line_id long, position int, word string, count long"
 
 
@@ -206,6 +244,9 @@ class IdleNoticeProcessor(StatefulProcessor):
     state (one sorted array per sensor) until the watermark has passed them
     by twice the delay, so arrival order does not matter within the
     watermark delay.
+
+    A reading behind the watermark can no longer be judged, as notices it would
+    have cancelled may be out.  It is returned with a null ``notice_at``.
     """
 
     STATE = StructType([StructField("times", ArrayType(LongType()), True),
@@ -221,10 +262,18 @@ class IdleNoticeProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         frames = [f for f in rows if len(f)]
         if not frames or key[0] is None:
-            return iter(())
-        new = sorted(set(int(t) for t in pd.concat(frames)["ts"].dropna()))
+            return
+        watermark = timerValues.getCurrentWatermarkInMs()
+        seen = pd.concat(frames)["ts"].dropna().astype("int64")
+        late = seen[seen * 1000 < watermark]
+        if len(late):
+            yield pd.DataFrame({"id": key[0], "ts": late.to_numpy(),
+                                "notice_at": pd.Series([None] * len(late), dtype="Int64")})
+        new = sorted(set(seen[seen * 1000 >= watermark].tolist()))
+        if not new:
+            return
         times, armed = (list(x or []) for x in self.seen.get()) if self.seen.exists() else ([], [])
-        horizon = timerValues.getCurrentWatermarkInMs() // 1000 - 2 * self.delay
+        horizon = watermark // 1000 - 2 * self.delay
         keep = bisect.bisect_left(times, horizon)
         times, armed = times[keep:], armed[keep:]
         for ts in new:
@@ -242,7 +291,6 @@ class IdleNoticeProcessor(StatefulProcessor):
             times.insert(i, ts)
             armed.insert(i, not later)
         self.seen.update((times, armed))
-        return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         due = expiredTimerInfo.getExpiryTimeInMs() // 1000

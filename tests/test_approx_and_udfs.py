@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter
 
 import pytest
@@ -111,6 +112,30 @@ def test_task_index_map_keeps_every_row(spark, data_root):
     assert stats[0] == stats[1] == expected and 0 <= stats[2] and stats[3] < max(n_parts, 1)
 
 
+def test_task_setup_and_teardown_run_once_per_task(spark, tmp_path):
+    def setup(index):
+        (tmp_path / f"start-{index}-{uuid.uuid4().hex}").touch()
+        return index
+
+    def teardown(index):
+        (tmp_path / f"end-{index}-{uuid.uuid4().hex}").touch()
+
+    def fail_on_seven(index, rows):
+        if (rows["id"] == 7).any():
+            raise ValueError("made up for the test")
+        return rows
+
+    def noted(kind):
+        return sorted(int(f.name.split("-")[1]) for f in tmp_path.glob(f"{kind}-*"))
+
+    df = spark.range(0, 12, 1, 3)
+    assert udfs.map_with_task_index(df, ["id"], setup, teardown).count() == 12
+    assert noted("start") == noted("end") == [0, 1, 2]
+    with pytest.raises(Exception, match="made up for the test"):
+        udfs.map_with_task_index(df.where("id BETWEEN 4 AND 7"), ["id"], setup, teardown, fail_on_seven).collect()
+    assert noted("start").count(1) == noted("end").count(1) == 2
+
+
 def test_partition_by_key_colocates(spark, data_root):
     out = readings.partition_by_key(spark, f"{data_root}/odd")
     per_key = out.groupBy("id").agg(F.countDistinct("task").alias("tasks"))

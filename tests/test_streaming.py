@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from streamlens.operators import alerts
+from streamlens.operators import alerts, routing
 from streamlens.plans import delivery, messages, readings, text
 from streamlens.sinks import jdbc
 from streamlens.streaming import jobs, sources
@@ -173,6 +174,65 @@ def test_idle_notice_stream_equals_batch(spark, data_root, odd_readings, tmp_pat
     assert bag_difference(spark_rows(got), spark_rows(expected)) is None
 
 
+def _land(spark, rows, folder, name):
+    """Made-up readings, one file for each call."""
+    schema = "seq long, id string, ts long, temperature double, arrived timestamp"
+    full = [(seq, key, ts, temp, dt.datetime(2024, 3, 4) + dt.timedelta(seconds=seq)) for seq, key, ts, temp in rows]
+    staged = f"{folder}/stage-{name}"
+    spark.createDataFrame(full, schema).coalesce(1).write.parquet(staged)
+    deliver([str(f) for f in Path(staged).glob("part-*.parquet")], f"{folder}/in")
+
+
+def test_readings_too_late_for_a_notice_come_out(spark, tmp_path):
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    for name, rows in [("first", [(1, "a", 10_000, 1.0), (2, "b", 100_000, 1.0)]),
+                       ("late", [(3, "a", 500, 1.0), (4, "a", 500, 2.0), (5, None, 500, 1.0)])]:
+        _land(spark, rows, str(tmp_path), name)
+        _run(jobs.start_to_batches(jobs.idle_notices(sources.readings_stream(spark, str(tmp_path / "in"))), out, ck, ONCE))
+    got = [tuple(r) for r in jobs.read_batches(spark, out, "id string, ts long, notice_at long").collect()]
+    assert sorted(got, key=str) == [("a", 10_000, 10_010), ("a", 500, None), ("a", 500, None)]
+
+
+def test_alert_feed_stream_equals_batch(spark, data_root, odd_readings, tmp_path):
+    last = odd_readings.agg(F.max("arrived")).first()[0]
+    # a heartbeat row after the input (no id) advances the watermark so pending deadlines fire
+    beat = spark.createDataFrame([(None, None, None, None, last + dt.timedelta(days=1))], odd_readings.schema)
+    files = land_in_order(odd_readings, str(tmp_path / "stage"), ["seq"], 3)
+    files += land_in_order(beat, str(tmp_path / "stage_beat"), ["arrived"], 1, after=len(files))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def start(watched):
+        return jobs.start_to_batches(jobs.alert_feed(sources.readings_stream(spark, watched, 1)), out, ck, ONCE)
+
+    _two_runs(tmp_path, files, start)
+    got = jobs.read_batches(spark, out, "kind string, id string, seq long, alert_time timestamp")
+    assert bag_difference(spark_rows(got), spark_rows(readings.sensor_alert_feed(spark, f"{data_root}/odd"))) is None
+
+
+def test_branches_are_delivered_in_one_pass(spark, tmp_path):
+    _land(spark, [(1, "a", 10, 31.0), (2, "a", 11, 30.0), (3, "b", 12, None), (4, None, 13, 5.0)], str(tmp_path), "all")
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    def counted(df):
+        return routing.side_output_routing(df.mapInPandas(count, df.schema))
+
+    def branch(folder, name):
+        return sorted(r[0] for r in spark.read.parquet(f"{folder}/branch={name}").select("seq").collect())
+
+    stream = sources.readings_stream(spark, str(tmp_path / "in"))
+    _run(jobs.start_to_branches(counted(stream), str(tmp_path / "out"), str(tmp_path / "ck"), trigger=ONCE))
+    assert read.value == 4
+    routing.write_outputs(counted(spark.read.parquet(str(tmp_path / "in"))), str(tmp_path / "batch"))
+    assert read.value == 8
+    for folder in (tmp_path / "out", tmp_path / "batch"):
+        assert [branch(folder, b) for b in ("main", "low", "low_temp")] == [[1], [2, 4], [2, 4]]
+
+
 def test_shard_counts_stream_equals_batch(spark, data_root, tmp_path):
     d = f"{data_root}/odd"
     files = land_in_order(sensor_lines(spark, d), str(tmp_path / "stage"), ["msg_time"], 4)
