@@ -32,8 +32,8 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near-duplicates the document with the smallest doc_id stays; of its repeated rows, one."""
     groups = stored(ngram_join.near_duplicates(docs), "groups").where("n_shingles > 0")
-    others = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "own")).alias("first")).select("component_id", F.col("first.own").alias("kept"))
-    gone = groups.join(others, groups["component_id"].eqNullSafe(others["component_id"])).where("own <> kept").select("own")
+    first = groups.groupBy("group_id").agg(F.min(F.struct("doc_id", "own")).alias("first")).select("group_id", F.col("first.own").alias("kept"))
+    gone = groups.join(first, "group_id").where("own <> kept").select("own")
     return docs.withColumn("_own", OWN).join(gone.withColumnRenamed("own", "_own"), "_own", "left_anti").dropDuplicates(["_own"]).select(*docs.columns)
 
 

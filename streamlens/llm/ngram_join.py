@@ -319,13 +319,15 @@ def linked_sets(sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Every document with its group of near-duplicates: doc_id, n_shingles, component_id, and own (a hash of id and text).
+    """Every document with its group of near-duplicates: doc_id, n_shingles, component_id, own (a hash of id and text) and group_id.
 
     Texts are lower-cased (A-Z) and split at white space; documents link when their
     sets of SHINGLE-word shingles have a Jaccard similarity of PERCENT hundredths or
-    more.  component_id is the smallest doc_id reachable over links.  Texts without
-    words, null ones included, have no shingles and link with nothing.  Rows come
-    out one for one; equal texts always link.
+    more.  component_id is the smallest doc_id reachable over links.  Documents that
+    aren't linked can share it, if ids repeat or are null; group_id, made from the
+    shingles, is the same for linked documents only.  Texts without words, null ones
+    included, have no shingles, a null group_id and link with nothing.  Rows come out
+    one for one; equal texts always link.
     """
     keyed = docs.select(F.col("doc_id").cast("string").alias("id"), F.xxhash64("doc_id", "text").alias("own"), "text")
     rows = stored(suspects(keyed), "document-sets")
@@ -333,7 +335,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = linked_sets(sets).join(sets.select("node", "set_id"), "node")
     doc_id = F.col("id").cast(docs.schema["doc_id"].dataType)
     by_set = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min(doc_id).alias("least")).join(groups, "set_id", "left")
-    by_group = by_set.where("component is not null").groupBy("component").agg(F.min("least").alias("least_of_all"))
-    of_set = by_set.join(by_group, "component", "left").select("set_id", F.coalesce("least_of_all", "least").alias("component_id"))
+    by_group = by_set.where("component is not null").groupBy("component").agg(F.min("least").alias("least_of_all"), F.min("set_id").alias("first_set"))
+    of_set = by_set.join(by_group, "component", "left").select(
+        "set_id", F.coalesce("least_of_all", "least").alias("component_id"), F.coalesce("first_set", "set_id").alias("group_id"))
     return rows.join(of_set, "set_id", "left").select(
-        doc_id.alias("doc_id"), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(doc_id).alias("component_id"), "own")
+        doc_id.alias("doc_id"), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(doc_id).alias("component_id"), "own", "group_id")

@@ -45,7 +45,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near-duplicates by word shingles."""
-    return ngram_join.near_duplicates(read_table(spark, data_dir, "documents")).drop("own")
+    return ngram_join.near_duplicates(read_table(spark, data_dir, "documents")).drop("own", "group_id")
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

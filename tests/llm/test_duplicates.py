@@ -79,6 +79,15 @@ def test_similar_documents(spark):
     assert ngram_join.near_duplicates(no_documents(spark)).count() == 0
 
 
+def test_different_texts_under_one_id_stay(spark):
+    import corpus_pipeline  # needs a session
+
+    several = [(key, f"{word} {key} words") for key in (1, None) for word in ("some", "other", "more")]
+    rows = [*several, several[0], (2, several[1][1]), (3, several[4][1]), (4, None), (None, None)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert plain(kept, "doc_id", "text") == sorted(map(str, [*several, (4, None), (None, None)]))
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 16))
