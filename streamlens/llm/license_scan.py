@@ -1,8 +1,8 @@
-"""Licences named in documents, found by ordered signature rules.
+"""Licences named or quoted in documents, found by ordered signature rules.
 
 Texts are reduced to lower-case words with one space between them.  Hundreds of
-regular expressions look for ways to name a licence; a rule runs only where its
-keyword occurs.  Each rule has a priority, and a find that lies within one of
+regular expressions look for ways to name a licence, others for sentences of the
+licence texts and notices themselves; a rule runs only where its keyword occurs.  Each rule has a priority, and a find that lies within one of
 higher priority (or a longer one of the same) is suppressed, so that "apache
 license version 2" isn't also reported as some Apache licence.
 """
@@ -79,6 +79,52 @@ MENTIONS = [
     ("under (?:the )?{}(?: licen[cs]e)", "under", 3, 0.85),
     ("{} licen[cs]ed?", "licen", 2, 0.7),
 ]
+GRANTED = "permission is hereby granted free of charge"
+COPY = f"{GRANTED} to any person obtaining a copy of"
+USE = "permission to use copy modify and (?:or )?distribute this software"
+FORMS = "redistribution and use in source and binary forms"
+#: The words of a BSD-like text after its first sentence, up to the next such text or a clause on advertising.
+CLAUSES = rf"(?:(?! {FORMS}| all advertising materials) \S+){{0,250}}?"
+#: Sentences that tell a licence text or notice: licence, keyword, words, priority and confidence.
+#: A longer text that begins like another has the higher priority.
+TEXTS = [
+    ("mit", "hereby granted", GRANTED, 5, 0.8),
+    ("mit", "hereby granted", rf"{COPY} this software and associated documentation files", 6, 1.0),
+    ("mit-0", "hereby granted", rf"{COPY} this software and associated documentation files(?: \S+){{30,50}}? is furnished to do so the software is provided", 7, 1.0),
+    ("boost", "hereby granted", f"{GRANTED} to any person or organization obtaining a copy of the software", 6, 1.0),
+    ("ofl", "hereby granted", f"{COPY} the font software", 6, 1.0),
+    ("unicode", "hereby granted", f"{COPY} (?:the unicode )?data files", 6, 1.0),
+    ("isc", "hereby granted", f"{USE} for any purpose with or without fee is hereby granted", 6, 1.0),
+    ("0bsd", "hereby granted", f"{USE} for any purpose with or without fee is hereby granted the software is provided", 7, 1.0),
+    ("postgresql", "hereby granted", f"{USE} and its documentation for any purpose without fee and without a written agreement is hereby granted", 6, 1.0),
+    ("hpnd", "hereby granted", f"{USE} and its documentation for any purpose (?:and )?(?:with or )?(?:without fee )?is hereby granted", 6, 0.9),
+    ("bsd", FORMS, FORMS, 5, 0.9),
+    ("bsd-2-clause", FORMS, f"{FORMS}{CLAUSES} provided with the distribution this software is provided", 6, 1.0),
+    ("bsd-3-clause", FORMS, rf"{FORMS}{CLAUSES} (?:neither the names? of|names?(?: \S+){{1,12}}? may not be used to endorse)", 6, 1.0),
+    ("bsd-4-clause", FORMS, f"{FORMS}{CLAUSES} all advertising materials mentioning features", 6, 1.0),
+    ("apache-1", FORMS, f"{FORMS}{CLAUSES} the end user documentation included with the redistribution", 7, 1.0),
+    ("apache-2", "each contributor hereby grants", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable", 6, 1.0),
+    ("mpl-2", "mozilla public", "(?:subject to the terms of the )?mozilla public license v 2 0", 6, 1.0),
+    ("epl-2", "eclipse public", "(?:(?:available )?under the terms of the )?eclipse public license v 2 0", 6, 1.0),
+    ("cddl", "common development and", "common development and distribution license", 6, 1.0),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain", 6, 1.0),
+    ("cc0", "waived all copyright", "waived all copyright and related or neighboring rights", 6, 1.0),
+    ("zlib", "granted to anyone", "permission is granted to anyone to use this software for any purpose including commercial applications", 6, 1.0),
+    ("artistic", "intent of this document", "the intent of this document is to state the conditions under which a package may be copied", 6, 1.0),
+    ("psf", "psf hereby grants", "psf hereby grants licensee a nonexclusive royalty free world wide license", 6, 1.0),
+    ("wtfpl", "what the fuck", "do what the fuck you want to public license", 6, 1.0),
+]
+#: GNU licences whose notices give the version apart from the name: licence, name and version.
+GNU = [
+    ("gpl-2", "general", "2"), ("gpl-3", "general", "3"), ("lgpl-2", "(?:lesser|library) general", "2(?: [01])?"),
+    ("lgpl-3", "lesser general", "3"), ("agpl-3", "affero general", "3"),
+]
+#: Such a notice, with the later sentences that name the licence again.
+GNU_NOTICE = (
+    r"(?:(?:\S+ )?under (?:the )?(?:terms (?:and conditions )?of (?:the )?)?)?"
+    r"(?:gnu {0} public licen[cs]e (?:version |v ?)?{1}|version {1} of the gnu {0} public licen[cs]e"
+    r"|gnu {0} public licen[cs]e (?:\S+ )?as published by the free software foundation (?:inc )?(?:either )?version {1})"
+    r"(?:(?:(?! gnu) \S+){{0,80}} gnu {0} public licen[cs]e for more details(?: you should have received a copy of the gnu {0} public licen[cs]e)?)?")
 PHRASE_PRIORITY = 9
 
 LOWER_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
@@ -86,18 +132,25 @@ LOWER_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57
 
 class Rule(NamedTuple):
     label: str
-    keywords: tuple[bytes, bytes]
+    keywords: tuple[bytes, ...]
     find: re.Pattern[bytes]
     priority: int
     confidence: float
 
 
+@lru_cache(maxsize=1)
+def text_rules() -> list[Rule]:
+    """The sentences of licence texts and notices."""
+    notices = [(label, "gnu", GNU_NOTICE.format(name, version), 6, 1.0) for label, name, version in GNU]
+    return [Rule(label, (keyword.encode(),), re.compile(f" (?:{words})(?= )".encode()), priority, confidence) for label, keyword, words, priority, confidence in TEXTS + notices]
+
+
 @lru_cache(maxsize=1)
 def rules() -> list[Rule]:
-    """Every mention of every name; the most telling come first."""
+    """Every mention of every name and every sentence; the most telling come first."""
     made = [Rule(label, (keyword.encode(), word.encode()), re.compile(f" {mention.format(f'(?:{name})')}(?= )".encode()), priority, confidence)
             for label, keyword, names in LICENSES for name in names for mention, word, priority, confidence in MENTIONS]
-    return sorted(made, key=lambda r: -r.priority)
+    return sorted(made + text_rules(), key=lambda r: -r.priority)
 
 
 class Finding(NamedTuple):
@@ -133,11 +186,11 @@ def scan(text: str | None) -> tuple:
              for phrase, label in PHRASES.items() if phrase.encode() in line for m in re.finditer(f" {phrase}(?= )".encode(), line)]
     base = sorted(f.start for f in found)
     labels = {f.label for f in found}
-    if b"licen" in line or b" under " in line or b"spdx" in line or b"subject" in line:
-        there: dict[bytes, bool] = {}
-        for rule in rules():
-            if all(there[k] if k in there else there.setdefault(k, k in line) for k in rule.keywords):
-                found += [Finding(rule.priority, m.start(), m.end(), rule.label, rule.confidence) for m in rule.find.finditer(line)]
+    named = b"licen" in line or b" under " in line or b"spdx" in line or b"subject" in line
+    there: dict[bytes, bool] = {}
+    for rule in rules() if named else text_rules():
+        if all(there[k] if k in there else there.setdefault(k, k in line) for k in rule.keywords):
+            found += [Finding(rule.priority, m.start(), m.end(), rule.label, rule.confidence) for m in rule.find.finditer(line)]
     left = unsuppressed(found)
     first, last = (line.count(b" ", 0, base[0]), line.count(b" ", 0, base[-1])) if base else (None, None)
     return (len(words), len(base), first, last, ",".join(sorted(labels)), ",".join(sorted(labels | {f.label for f in left})), max((f.confidence for f in left), default=0.0))

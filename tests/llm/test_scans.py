@@ -21,6 +21,42 @@ def test_licenses(spark):
     assert license_scan.scan_licenses(no_documents(spark)).count() == 0
 
 
+#: Excerpts of licence texts and notices, and the licences that they tell.
+EXCERPTS = [
+    ("Permission is hereby granted, free of charge, to any person", "mit"),
+    ("# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation files (the “Software”), to deal", "mit"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the "
+     "Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
+     "and to permit persons to whom the Software is furnished to do so.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\"", "mit-0"),
+    ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software", "boost"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software", "ofl"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that", "isc"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.\n\nTHE SOFTWARE IS PROVIDED", "0bsd"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted", "bsd"),
+    ("Redistribution and use in source and binary forms are permitted: 2. Redistributions in binary form must reproduce the notice in the materials provided with the "
+     "distribution.\n\nTHIS SOFTWARE IS PROVIDED BY", "bsd-2-clause"),
+    (" * Redistribution and use in source and binary forms are permitted:\n * 3. Neither the name of the holder nor the names of its contributors", "bsd-3-clause"),
+    ("Redistribution and use in source and binary forms are permitted: 3. All advertising materials mentioning features or use of this software must display this. "
+     "4. Neither the name of the holder", "bsd-4-clause"),
+    ("you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the "
+     "License, or (at your option) any later version.\n\nThis program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY. See the GNU General Public "
+     "License for more details.\n\nYou should have received a copy of the GNU General Public License along with this program.", "gpl-3"),
+    ("distributed under the terms of the GNU General Public License version 2 as published by the Free Software Foundation", "gpl-2"),
+    ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License", "lgpl-2"),
+    ("GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License", "agpl-3"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2"),
+    ("made available under the terms of the Eclipse Public License v. 2.0 which is available at", "epl-2"),
+    ("This is free and unencumbered software released into the public domain.", "unlicense"),
+    ("Permission is granted to anyone to use this software for any purpose, including commercial applications", "zlib"),
+    ("Permission was granted to use the hall; the redistribution of seats is free of charge", ""),
+]
+
+
+def test_licence_texts_without_a_name():
+    assert [license_scan.scan(text)[5] for text, _ in EXCERPTS] == [label for _, label in EXCERPTS]
+    assert {license_scan.scan(text)[4] for text, _ in EXCERPTS} == {""}
+
+
 def passages(docs: list, items: list) -> list:
     windows: dict = {}
     for item, text in items:
