@@ -28,7 +28,7 @@ BEFORE = (Window.unboundedPreceding, -1)
 def line_positions(docs: DataFrame) -> DataFrame:
     """The lines with words of each document (doc, own, text): where they stand, their ids and word counts."""
     lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_no"), line.alias("line")))
-    return docs.select("doc", "own", F.posexplode(F.filter(lines, lambda x: F.trim(x["line"]) != "")).alias("seq", "x")).select(
+    return docs.select("doc", "own", F.posexplode(F.filter(lines, lambda x: F.regexp_like(x["line"], F.lit(r"\S")))).alias("seq", "x")).select(
         "doc", "own", "seq", "x.line_no", F.xxhash64("x.line").alias("id"), F.crc32(F.col("x.line").cast("binary")).alias("id2"),
         F.regexp_count("x.line", F.lit(r"\S+")).alias("words"))
 

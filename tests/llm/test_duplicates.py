@@ -31,7 +31,7 @@ def without_repeats(docs: dict, min_words: int) -> dict:
 
 def test_repeated_line_runs(spark):
     rng = random.Random(5)
-    pool = ["a b c", "d", "e f", "g h i j k", "", "  ", "x y"]
+    pool = ["a b c", "d", "e f", "g h i j k", "", "  ", "\t", "\r", "x y"]
     docs = {i: "\n".join(rng.choice(pool) if rng.random() < 0.8 else f"only {i} {j}" for j in range(rng.randrange(14))) for i in range(60)}
     docs |= {61: None, 62: docs[3], 63: docs[3]}
     frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
