@@ -90,14 +90,15 @@ def grouped(links: np.ndarray) -> np.ndarray:
         least = after
 
 
-def near_vectors(vectors: DataFrame, least_cosine: float = 0.93) -> DataFrame:
+def near_vectors(vectors: DataFrame, least_cosine: float = 0.93, in_leaf: int = IN_LEAF) -> DataFrame:
     """Every vector of ``vectors`` (vec_id, embedding, label) with its near-duplicates of the same label.
 
     vec_id; n_links, other vectors with a cosine of ``least_cosine`` or more, as far
     as found; component_id, the smallest vec_id reachable over links; kept, whether
     that is the vector itself.  Vectors link with nothing if they or their label are
     null, if all their numbers are zero, or if one is null or not finite; vectors of
-    different lengths don't link.  Repeated rows are equal vectors.
+    different lengths don't link.  Repeated rows are equal vectors.  Trees are cut
+    until a leaf holds about ``in_leaf`` distinct vectors; smaller leaves may miss more links.
     """
     rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("v"))
     finite = F.forall("v", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
@@ -106,7 +107,7 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.93) -> DataFrame:
         "node", F.monotonically_increasing_id()), "vector-classes")
     n, dimensions = classes.agg(F.count("*"), F.max(F.size("v"))).first()
     sample = unit_vectors(classes.select("v").orderBy(F.xxhash64("v")).limit(FIT_ON).toPandas()["v"], dimensions or 1)  # FIT_ON rows at most
-    depth = min(max(0, int(np.ceil(np.log2(max(n, 1) / IN_LEAF)))), int(np.log2(FIT_ON)))
+    depth = min(max(0, int(np.ceil(np.log2(max(n, 1) / in_leaf)))), int(np.log2(FIT_ON)))
     forest = [fitted(sample, depth, seed) for seed in range(TREES)]
 
     def routed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -103,3 +103,16 @@ def test_near_vectors(spark):
     got = embedding_dedup.near_vectors(frame)
     assert plain(got, "vec_id", "n_links", "component_id", "kept") == sorted(map(str, expected + [(i, 0, i, True) for i, _, _ in odd]))
     assert embedding_dedup.near_vectors(frame.limit(0)).count() == 0
+
+
+def test_near_vectors_in_cut_trees(spark):
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(150, 64))
+    vectors = np.concatenate([base, *(base[:100] + rng.normal(scale=0.15, size=(100, 64)) for _ in range(4))]).astype(np.float32)
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93) & ~np.eye(len(unit), dtype=bool)
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    got = embedding_dedup.near_vectors(frame, in_leaf=40).orderBy("vec_id").collect()  # four cuts deep
+    found = np.array([r.n_links for r in got])
+    assert (found <= links.sum(axis=1)).all() and found.sum() >= 0.99 * links.sum()
+    assert [r.component_id for r in got] == embedding_dedup.grouped(links).tolist()
