@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from streamlens.functions.render import double_text, reading_text
 from streamlens.operators import keyed_state, quality, routing
 from streamlens.plans.sql_snippets import java_split_sql, parsed_messages_sql, utf16_length_sql
+from streamlens.sinks import topics
 from streamlens.sources.messages import rejected_messages, valid_readings
 from streamlens.sources.tables import sensor_lines
 
@@ -86,14 +85,9 @@ FROM (SELECT DISTINCT kafka_partition, msg_offset FROM sensor_lines)"""
 
 def topic_render_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages to publish: each valid reading rendered as a text record."""
-    r = valid_readings(sensor_lines(spark, data_dir))
-    return r.select("kafka_partition", "msg_offset", reading_text("id", "ts", "temperature").alias("value"))
+    return topics.rendered_messages(sensor_lines(spark, data_dir))
 
 
 def topic_filter_to_topic(spark: SparkSession, data_dir: str, sensor_id: str = "sensor_1") -> DataFrame:
     """Messages to publish: ``id,temperature`` for one sensor's valid readings."""
-    # field 1 equals the id exactly when the value starts with "<id>,": filter before parsing
-    lines = sensor_lines(spark, data_dir).filter(F.col("value").startswith(F.lit(sensor_id + ",")))
-    r = valid_readings(lines).filter(F.col("id") == F.lit(sensor_id))
-    return r.select("kafka_partition", "msg_offset",
-                    F.concat(F.col("id"), F.lit(","), double_text("temperature")).alias("value"))
+    return topics.filtered_csv_messages(sensor_lines(spark, data_dir), sensor_id)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from streamlens.operators.lateness import with_watermark_before
 from streamlens.operators.ordered import BUCKET, Running, running
 from streamlens.operators.words import tokenize
-from streamlens.sinks import jdbc
+from streamlens.sinks import jdbc, topics
 from streamlens.sources.messages import MESSAGE_KEY, parse_messages
 from streamlens.streaming.processors import (
     FEED_OUTPUT, JUMP_OUTPUT, RISE_OUTPUT, AlertFeedProcessor, JumpAlertProcessor, RisingAlertProcessor,
@@ -185,6 +185,18 @@ def start_topic_publish(payload: DataFrame, servers: str, topic: str, checkpoint
     return writer.start()
 
 
+def start_rendered_publish(messages: DataFrame, servers: str, topic: str, checkpoint: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Publish each valid reading of a message stream as a text record."""
+    return start_topic_publish(topics.rendered_messages(messages), servers, topic, checkpoint, trigger)
+
+
+def start_filtered_publish(messages: DataFrame, sensor_id: str, servers: str, topic: str, checkpoint: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Publish ``id,temperature`` for one sensor's valid readings of a message stream."""
+    return start_topic_publish(topics.filtered_csv_messages(messages, sensor_id), servers, topic, checkpoint, trigger)
+
+
 # ---------------------------------------------------------------- database upsert
 
 

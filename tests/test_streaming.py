@@ -125,6 +125,24 @@ def test_topic_ingest_stream(spark, data_root, tmp_path):
     assert bag_difference(spark_rows(rej), spark_rows(messages.sensor_line_rejects(spark, d))) is None
 
 
+def test_published_messages(spark, data_root, tmp_path, monkeypatch):
+    """Both topic-to-topic jobs, with a folder in place of the topic."""
+    d = f"{data_root}/odd"
+    files = land_in_order(sensor_lines(spark, d), str(tmp_path / "stage"), ["msg_time"], 2)
+    monkeypatch.setattr(jobs, "start_topic_publish", lambda payload, servers, topic, ck, trigger: jobs.start_to_batches(payload, str(tmp_path / topic), ck, trigger))
+
+    def start_rendered(watched):
+        return jobs.start_rendered_publish(sources.messages_stream(spark, watched, 1), "", "rendered", str(tmp_path / "ck1"), ONCE)
+
+    def start_filtered(watched):
+        return jobs.start_filtered_publish(sources.messages_stream(spark, watched, 1), "sensor_1", "", "filtered", str(tmp_path / "ck2"), ONCE)
+
+    for topic, start, batch in (("rendered", start_rendered, messages.topic_render_to_topic), ("filtered", start_filtered, messages.topic_filter_to_topic)):
+        _two_runs(tmp_path / f"{topic}-in", files, start)
+        got = jobs.read_batches(spark, str(tmp_path / topic), "kafka_partition int, msg_offset long, value string")
+        assert bag_difference(spark_rows(got), spark_rows(batch(spark, d))) is None
+
+
 def test_upsert_stream_equals_batch(spark, data_root, odd_readings, tmp_path):
     d = f"{data_root}/odd"
     url = f"jdbc:derby:memory:stream_{uuid.uuid4().hex[:8]};create=true"
