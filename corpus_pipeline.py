@@ -6,7 +6,7 @@ before it kept.  All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.llm import bpe_codec, decontamination, line_dedup, ngram_join, toxicity
@@ -14,8 +14,10 @@ from streamlens.llm.queries import changed_texts, tokenizer_file
 from streamlens.llm.stored import stored
 from streamlens.sources.tables import read_table
 
-#: The hash by which the near-duplicate and benchmark stages name a document.
-OWN = F.xxhash64("doc_id", "text")
+
+def own() -> Column:
+    """The hash by which the near-duplicate and benchmark stages name a document."""
+    return F.xxhash64("doc_id", "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,13 +36,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     groups = stored(ngram_join.near_duplicates(docs), "groups").where("n_shingles > 0")
     first = groups.groupBy("group_id").agg(F.min(F.struct("doc_id", "own")).alias("first")).select("group_id", F.col("first.own").alias("kept"))
     gone = groups.join(first, "group_id").where("own <> kept").select("own")
-    return docs.withColumn("_own", OWN).join(gone.withColumnRenamed("own", "_own"), "_own", "left_anti").dropDuplicates(["_own"]).select(*docs.columns)
+    return docs.withColumn("_own", own()).join(gone.withColumnRenamed("own", "_own"), "_own", "left_anti").dropDuplicates(["_own"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold a passage of the benchmark go."""
     found = decontamination.contamination(docs, read_table(spark, data_dir, "benchmark")).where("contaminated").select(F.col("own").alias("_own"))
-    return docs.withColumn("_own", OWN).join(found, "_own", "left_anti").select(*docs.columns)
+    return docs.withColumn("_own", own()).join(found, "_own", "left_anti").select(*docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
