@@ -12,15 +12,19 @@ by the classes of neighbouring characters, so whole batches are cut at once.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 OTHER, LETTER, NUMBER, SPACE, END = range(5)
 #: Characters with the Unicode property White_Space.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+#: The highest planes, from here on, hold no letters or numbers.
+SPARSE_PLANES = 0x40000
 #: Stands between texts; one past the last Unicode character.
 BETWEEN = 0x110000
 #: Characters handled at once, unless one text is longer.
@@ -46,11 +50,24 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+@lru_cache(maxsize=1)
+def unassigned() -> np.ndarray:
+    """Characters that Python's Unicode tables don't know; the tokenizer libraries may have newer ones."""
+    return np.array([c for c in range(SPARSE_PLANES) if unicodedata.category(chr(c)) == "Cn"])
+
+
 @lru_cache(maxsize=1)
 def character_classes() -> np.ndarray:
+    """The class of each character, as the tokenizer libraries see it."""
     first = np.frombuffer("".join(unicodedata.category(chr(c))[0] for c in range(BETWEEN)).encode(), np.uint8)
     classes = np.zeros(BETWEEN + 1, np.uint8)
     classes[:-1] = np.where(first == ord("L"), LETTER, np.where(first == ord("N"), NUMBER, OTHER))
+    fresh = "".join(map(chr, unassigned().tolist()))
+    for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER)):
+        inside = np.ones(len(fresh), bool)
+        for _, (a, b) in Split(Regex(pattern), "removed").pre_tokenize_str(fresh):
+            inside[a:b] = False
+        classes[unassigned()[inside]] = kind
     classes[WHITE_SPACE] = SPACE
     classes[BETWEEN] = END
     return classes
@@ -118,13 +135,13 @@ def chunks(texts: Sequence[str], most: int = CHUNK_CHARS) -> Iterator[Sequence[s
         yield texts[begin:]
 
 
-def _pretokens(texts: Sequence[str], keep_space: bool) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
+def _pretokens(texts: Sequence[str], keep_space: bool, marks: Callable) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
     """Hash and text of each distinct pre-token, the codes, and how many each text has."""
     joined = "\n".join(texts) + "\n"
     codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32).copy()
     ends = np.cumsum([len(t) + 1 for t in texts]) - 1
     codes[ends] = BETWEEN
-    cut, kind = cut_marks(codes, keep_space)
+    cut, kind = marks(codes)
     starts = np.flatnonzero(cut)
     lengths = np.diff(np.append(starts, len(codes)))
     hashes = span_hashes(character_hashes()[codes], starts, lengths)
@@ -138,15 +155,17 @@ def _pretokens(texts: Sequence[str], keep_space: bool) -> tuple[np.ndarray, list
     return distinct, words, back.astype(np.int32), counts
 
 
-def pretokens(texts: Sequence[str], keep_space: bool = True) -> Pretokens:
+def pretokens(texts: Sequence[str], keep_space: bool = True, marks: Callable | None = None) -> Pretokens:
     """The pre-tokens of ``texts``; null counts as empty.
 
     keep_space: white space belongs to the pre-tokens, as in byte-level
     tokenizers; otherwise it is dropped and numbers stand alone.
+    marks: another way to cut, with results like those of :func:`cut_marks`.
     Equal pre-tokens are found by a 64-bit hash.
     """
     texts = [t if isinstance(t, str) else "" for t in texts]
-    parts = [_pretokens(chunk, keep_space) for chunk in chunks(texts)]
+    marks = marks or (lambda codes: cut_marks(codes, keep_space))
+    parts = [_pretokens(chunk, keep_space, marks) for chunk in chunks(texts)]
     if not parts:
         return Pretokens([], np.zeros(0, np.int32), np.zeros(1, np.int64))
     _, first, back = np.unique(np.concatenate([p[0] for p in parts]), return_index=True, return_inverse=True)

@@ -6,11 +6,12 @@ Tokenizer files are read from the folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm import bpe_codec, decontamination, embedding_dedup, license_scan, line_dedup, ngram_join, sharding, token_counts, token_files, toxicity
+from streamlens.llm import bpe_codec, decontamination, embedding_dedup, license_scan, line_dedup, ngram_join, piece_codec, sharding, token_alignment, token_counts, token_files, toxicity
 from streamlens.sources.tables import read_table
 
 
@@ -68,6 +69,17 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.label_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's piece ids, and digest of the text decoded from them."""
+    return piece_codec.round_trip(read_table(spark, data_dir, "documents"), piece_codec.read_model(tokenizer_file("piece_bpe_32k.model")))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how common those overlaps are."""
+    definition = Path(tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8")
+    return token_alignment.report(read_table(spark, data_dir, "documents"), definition, piece_codec.read_model(tokenizer_file("piece_bpe_32k.model")))
+
+
 def changed_texts(docs: DataFrame) -> DataFrame:
     """Cleaned documents: those left empty go, and n_chars follows the text."""
     return docs.where(~((F.col("lines_deleted") > 0) & (F.col("text") == ""))).withColumn(

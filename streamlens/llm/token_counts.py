@@ -7,6 +7,7 @@ that is such a string counts one; only the other distinct words are merged.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from streamlens.llm.pretokens import chunks, pretokens
+from streamlens.llm.pretokens import chunks, pretokens, unassigned
 from streamlens.llm.rows import column, opened, sealed
 
 #: Characters cut into words at once.
@@ -44,6 +45,15 @@ def whole_tokens(definition: str) -> frozenset[str]:
     return frozenset(w for w, n in zip(strings, lengths(definition, strings), strict=True) if n == 1)
 
 
+@lru_cache(maxsize=1)
+def unknown_character() -> re.Pattern:
+    """Finds a character that Python can't compose or put in lower case, as its Unicode tables don't know it."""
+    codes = unassigned()
+    first = np.flatnonzero(np.diff(codes, prepend=-2) != 1)
+    last = np.append(first[1:], len(codes)) - 1
+    return re.compile("[%s]" % "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(codes[first].tolist(), codes[last].tolist(), strict=True)))
+
+
 def normalized(text: str) -> str:
     """Composed and in lower case, each character by itself."""
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
@@ -70,7 +80,7 @@ def count_tokens(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
         total = np.concatenate([[0], np.cumsum(sizes[found.codes])])
         out = np.diff(total[found.starts])
         for i, t in enumerate(texts):
-            if any(s in t for s in special):
+            if any(s in t for s in special) or not t.isascii() and unknown_character().search(t):
                 out[i] = lengths(definition, [t])[0]
         return out
 

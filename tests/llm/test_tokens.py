@@ -9,14 +9,16 @@ import zlib
 import numpy as np
 import pytest
 import regex
+import sentencepiece
 import tokenizers
 
-from streamlens.llm import bpe_codec, token_counts, token_files
-from streamlens.llm.pretokens import pretokens
+from streamlens.llm import bpe_codec, piece_codec, token_alignment, token_counts, token_files
+from streamlens.llm.pretokens import LETTER, NUMBER, character_classes, pretokens
 from tests.llm.rows import ODD_TEXTS, no_documents, odd_documents, plain
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
@@ -77,3 +79,84 @@ def test_token_files(spark):
     rows = odd_documents(spark).where("doc_id is null or doc_id not in (1, 2, 3)")
     assert plain(token_files.stored_ids(rows, BYTES), "doc_id", "start", "n_tokens", "ids_crc32") == sorted(map(str, expected))
     assert token_files.stored_ids(no_documents(spark), BYTES).count() == 0
+
+
+def test_letters_and_numbers_are_those_of_the_libraries(spark):
+    """Python's Unicode tables may be older than the libraries'."""
+    every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    own = character_classes()[np.array([ord(c) for c in every])]
+    for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER)):
+        gaps = tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "removed").pre_tokenize_str(every)
+        inside = np.ones(len(every), bool)
+        for _, (a, b) in gaps:
+            inside[a:b] = False
+        assert np.array_equal(inside, own == kind)
+    rng = np.random.default_rng(4)
+    rare = [chr(c) for c in (0x1C89, 0xA7CB, 0xA7DC, 0x10D40, 0x10D50, 0x105C0, 0x16D40, 0x1CCF0, 0x0378, 0x2FFFF)]
+    texts = ["".join(rng.choice(["-", "s", "é", "t", " ", "Σ", "1", *rare], rng.integers(1, 12))) for _ in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ranks = bpe_codec.read_ranks(RANKS)
+    got = {r.doc_id: np.frombuffer(r.token_ids, "<u4").tolist() for r in bpe_codec.encode(docs, ranks).collect()}
+    assert [got[i] for i in range(len(texts))] == bpe_codec.encoding(ranks).encode_ordinary_batch(texts)
+    words = tokenizers.Tokenizer.from_file(WORDS)
+    counts = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, WORDS).collect()}
+    assert [counts[i] for i in range(len(texts))] == [len(e) for e in words.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_piece_ids_equal_the_library():
+    model = piece_codec.read_model(PIECES)
+    own, library = piece_codec.pieces(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+    rng, vocabulary = np.random.default_rng(2), [p.replace("▁", " ") for p in own.ids]
+    texts = ["".join(rng.choice(list("aab  ▁ehtn\n.,1é日ꙮ\0"), rng.integers(0, 40))) for _ in range(3000)]
+    texts += ["".join(rng.choice(vocabulary, rng.integers(0, 12))) for _ in range(3000)] + [" " * 77 + "the" + " " * 33, "x" * 5000]
+    ids, starts = piece_codec.text_ids(texts, model)
+    for text, a, b in zip(texts, starts[:-1], starts[1:], strict=True):
+        assert ids[a:b].tolist() == library.encode(text)
+        assert own.decode(ids[a:b].tolist()) == library.decode(library.encode(text))
+
+
+def test_piece_round_trip(spark):
+    model = piece_codec.read_model(PIECES)
+    library, expected = sentencepiece.SentencePieceProcessor(model_proto=model), []
+    for doc_id, text in ODD_TEXTS:
+        ids = library.encode(text or "")
+        expected.append((doc_id, len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(library.decode(ids).encode()).hexdigest()))
+    assert plain(piece_codec.round_trip(odd_documents(spark), model), "*") == sorted(map(str, expected))
+    assert piece_codec.encode(odd_documents(spark), model).columns == ["doc_id", "word", "block", "n_tokens", "piece_ids"]
+    assert piece_codec.round_trip(no_documents(spark), model).count() == 0
+
+
+def alignments(rows: list) -> list:
+    """What :func:`token_alignment.report` should give, by comparing all byte ranges."""
+    first, second = tokenizers.Tokenizer.from_file(BYTES), sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    first.encode_special_tokens = True
+    sides = []
+    for _, text in rows:
+        a = [(i, len(first.id_to_token(i))) for i in first.encode(" " + text, add_special_tokens=False).ids] if text else []
+        b = [(i, 1 if second.is_byte(i) else len(second.id_to_piece(i).replace("▁", " ").encode())) for i in second.encode(text)] if text else []
+        sides.append(([], []) if text and "▁" in text else (a, b))
+    links, counts = [], {}
+    for a, b in sides:
+        ranges = [[(i, e - n, e) for (i, n), e in zip(side, np.cumsum([n for _, n in side]).tolist(), strict=True)] for side in (a, b)]
+        own = [(i, j) for i, x, y in ranges[0] for j, s, t in ranges[1] if x < t and s < y]
+        shared = sorted({y for _, _, y in ranges[0]} & {t for _, _, t in ranges[1]})
+        groups = ["|".join(",".join(str(i) for i, _, y in side if low < y <= high) for side in ranges) for low, high in zip([0, *shared], shared)]
+        links.append((own, groups))
+        for pair in set(own):
+            counts[pair] = counts.get(pair, 0) + 1
+    most = {i: max(n for (k, _), n in counts.items() if k == i) for i, _ in counts}
+    return [(doc_id, len(a), len(b), len(groups), len(own), sum(counts[p] == most[p[0]] for p in own), sum(counts[p] for p in own),
+             hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else "") for (doc_id, _), (a, b), (own, groups) in zip(rows, sides, links, strict=True)]
+
+
+def test_token_alignment(spark):
+    rng = np.random.default_rng(6)
+    some = list("aabc  the ing tion.,1é日本ꙮ\n")
+    rows = [(i, t if i != 5 else "ab" * 200) for i, t in ODD_TEXTS] + [(100 + i, "".join(rng.choice(some, rng.integers(0, 60)))) for i in range(150)] + [(7, "a ▁b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    with open(BYTES, encoding="utf-8") as file:
+        definition = file.read()
+    model = piece_codec.read_model(PIECES)
+    assert plain(token_alignment.report(docs, definition, model), "*") == sorted(map(str, alignments(rows)))
+    assert token_alignment.align(odd_documents(spark), definition, model).select("word", "N_Tokens", "block", "groups").count() == len(ODD_TEXTS)
+    assert token_alignment.report(no_documents(spark), definition, model).count() == 0
