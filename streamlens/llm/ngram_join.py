@@ -34,6 +34,7 @@ from streamlens.llm.components import components
 from streamlens.llm.hashed_words import BLANKS, hashed
 from streamlens.llm.packing import packed, unpacked
 from streamlens.llm.pretokens import BASE, mixed
+from streamlens.llm.rows import small_batches
 from streamlens.llm.stored import stored
 
 #: Words of a shingle, and the least similarity of a link in hundredths.
@@ -43,6 +44,8 @@ PERCENT = 75
 PARITY_BITS = 1024
 #: Owner of a part that several documents of one block share.
 SEVERAL = 0xFFFFFFFF
+#: Bytes of text whose keys share a slot.
+SLOT_BYTES = 64_000_000
 #: Bits of a part's key besides its slot.
 KEY_BITS = 40
 
@@ -139,7 +142,9 @@ def suspects(docs: DataFrame) -> DataFrame:
     slots that own them; a key shared within the block goes once.  Slots return how
     many keys of each document others share.
     """
-    slots = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slots = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SLOT_BYTES))
+    small_batches(docs.sparkSession)
     schema = "slot int, block long, id string, own long, place int, n_shingles long, set_id binary, need_0 int, need_1 int, n int, keys binary, owners binary"
 
     names = [field.split()[0] for field in schema.split(", ")]

@@ -19,7 +19,7 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import pairwise
 from math import inf
 from pathlib import Path
 
@@ -31,19 +31,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from streamlens.llm.pretokens import BETWEEN, END, OTHER, assembled, chunks, pretokens
+from streamlens.llm.pretokens import BETWEEN, END, OTHER, chunks
 from streamlens.llm.rows import column, opened, sealed
+from streamlens.llm.word_ids import WordIds
 
 #: How pieces spell a blank.
 BLANK = "▁"
 #: Characters cut into words at once.
 BLOCK_CHARS = 2_000_000
-#: Words whose ids a Python worker keeps for its next blocks, and their longest.
-KEPT_WORDS, KEPT_CHARS = 600_000, 64
 #: Characters below this have their neighbours looked up in a table.
 COMMON = 0x250
 #: Pairs of tokens whose fit a worker remembers.
-KEPT_PAIRS = 1 << 20
+KEPT_PAIRS = 300_000
 
 
 class Pieces:
@@ -74,7 +73,7 @@ class Pieces:
             if max(x, y) < chr(COMMON):
                 self.common[ord(x), ord(y)] = True
         self.room = KEPT_PAIRS
-        self.kept: dict[str, bytes] = {}
+        self.words = WordIds(lambda words: [self.encode(w) for w in words], self.cuts)
 
     def _add(self, piece: str, merge: float) -> None:
         """Add a piece merged from two earlier ones; one that merging never reaches is left out."""
@@ -104,8 +103,8 @@ class Pieces:
         together[rare] = self.neighbours[np.minimum(np.searchsorted(self.neighbours, pair), len(self.neighbours) - 1)] == pair
         return np.append(True, ~together), np.where(codes == BETWEEN, END, OTHER)
 
-    def encode(self, word: str) -> bytes:
-        """The ids of a word, as unsigned 32-bit integers."""
+    def encode(self, word: str) -> array:
+        """The ids of a word."""
         last: list[str | None] = [None] * (len(word) + 1)  # None: the start, or a character that no piece holds
         for end, (size, piece, known) in self.automaton.iter(word):
             if last[end + 1] is None:
@@ -126,14 +125,7 @@ class Pieces:
                 end -= 1
                 ids.extend(self.bytes[b] for b in reversed(word[end].encode()))
         ids.reverse()
-        return ids.tobytes()
-
-    def encode_all(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words one after another, and where each word's start."""
-        fresh = {w: self.encode(w) for w in words if w not in self.kept}
-        lists = [fresh[w] if w in fresh else self.kept[w] for w in words]
-        self.kept.update(islice(((w, ids) for w, ids in fresh.items() if len(w) <= KEPT_CHARS), max(KEPT_WORDS - len(self.kept), 0)))
-        return np.frombuffer(b"".join(lists), np.uint32), np.cumsum([0, *map(len, lists)]) // 4
+        return ids
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of some ids; control ids stand for nothing, and the blank before the first word goes."""
@@ -149,9 +141,7 @@ def pieces(model: bytes) -> Pieces:
 
 def text_ids(texts: Sequence[str], model: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts one after another, and where each text's ids start."""
-    own = pieces(model)
-    found = pretokens([BLANK + t.replace(" ", BLANK) if t else "" for t in texts], marks=own.cuts)
-    return assembled(*own.encode_all(found.words), found)
+    return pieces(model).words.of([BLANK + t.replace(" ", BLANK) if t else "" for t in texts])
 
 
 def read_model(path: str) -> bytes:

@@ -135,8 +135,22 @@ def chunks(texts: Sequence[str], most: int = CHUNK_CHARS) -> Iterator[Sequence[s
         yield texts[begin:]
 
 
-def _pretokens(texts: Sequence[str], keep_space: bool, marks: Callable) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
-    """Hash and text of each distinct pre-token, the codes, and how many each text has."""
+class Words(NamedTuple):
+    """The distinct words of some texts by hash, where each first stands, and the texts as codes into them."""
+
+    text: str
+    hashes: np.ndarray  # ascending
+    starts: np.ndarray
+    ends: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray  # words of each text
+
+    def spelled(self, some: np.ndarray | slice = slice(None)) -> list[str]:
+        return [self.text[a:b] for a, b in zip(self.starts[some].tolist(), self.ends[some].tolist(), strict=True)]
+
+
+def distinct_words(texts: Sequence[str], marks: Callable, keep_space: bool = True) -> Words:
+    """The words of ``texts`` as ``marks`` cuts them; equal ones are found by a 64-bit hash."""
     joined = "\n".join(texts) + "\n"
     codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32).copy()
     ends = np.cumsum([len(t) + 1 for t in texts]) - 1
@@ -150,29 +164,26 @@ def _pretokens(texts: Sequence[str], keep_space: bool, marks: Callable) -> tuple
         wanted &= kind[starts] != SPACE
     starts, lengths, hashes = starts[wanted], lengths[wanted], hashes[wanted]
     distinct, first, back = np.unique(hashes, return_index=True, return_inverse=True)
-    words = [joined[a:b] for a, b in zip(starts[first].tolist(), (starts[first] + lengths[first]).tolist(), strict=True)]
     counts = np.diff(np.concatenate([[0], np.searchsorted(starts, ends)]))
-    return distinct, words, back.astype(np.int32), counts
+    return Words(joined, distinct, starts[first], starts[first] + lengths[first], back.astype(np.int32), counts)
 
 
-def pretokens(texts: Sequence[str], keep_space: bool = True, marks: Callable | None = None) -> Pretokens:
+def pretokens(texts: Sequence[str], keep_space: bool = True) -> Pretokens:
     """The pre-tokens of ``texts``; null counts as empty.
 
     keep_space: white space belongs to the pre-tokens, as in byte-level
     tokenizers; otherwise it is dropped and numbers stand alone.
-    marks: another way to cut, with results like those of :func:`cut_marks`.
     Equal pre-tokens are found by a 64-bit hash.
     """
     texts = [t if isinstance(t, str) else "" for t in texts]
-    marks = marks or (lambda codes: cut_marks(codes, keep_space))
-    parts = [_pretokens(chunk, keep_space, marks) for chunk in chunks(texts)]
+    parts = [distinct_words(chunk, lambda codes: cut_marks(codes, keep_space), keep_space) for chunk in chunks(texts)]
     if not parts:
         return Pretokens([], np.zeros(0, np.int32), np.zeros(1, np.int64))
-    _, first, back = np.unique(np.concatenate([p[0] for p in parts]), return_index=True, return_inverse=True)
-    every = [w for p in parts for w in p[1]]
-    shift = np.cumsum([0, *(len(p[1]) for p in parts)])
-    codes = np.concatenate([back[s + p[2]] for s, p in zip(shift[:-1], parts, strict=True)]).astype(np.int32)
-    return Pretokens([every[i] for i in first.tolist()], codes, np.concatenate([[0], np.cumsum(np.concatenate([p[3] for p in parts]))]))
+    _, first, back = np.unique(np.concatenate([p.hashes for p in parts]), return_index=True, return_inverse=True)
+    every = [w for p in parts for w in p.spelled()]
+    shift = np.cumsum([0, *(len(p.hashes) for p in parts)])
+    codes = np.concatenate([back[s + p.codes] for s, p in zip(shift[:-1], parts, strict=True)]).astype(np.int32)
+    return Pretokens([every[i] for i in first.tolist()], codes, np.concatenate([[0], np.cumsum(np.concatenate([p.counts for p in parts]))]))
 
 
 def gather(lists: np.ndarray, starts: np.ndarray, codes: np.ndarray) -> np.ndarray:

@@ -81,6 +81,8 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changed_texts(docs: DataFrame) -> DataFrame:
-    """Cleaned documents: those left empty go, and n_chars follows the text."""
-    return docs.where(~((F.col("lines_deleted") > 0) & (F.col("text") == ""))).withColumn(
-        "n_chars", F.when(F.col("lines_deleted") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")).drop("lines_deleted")
+    """Cleaned documents: those left empty go, and n_chars, if there, follows the text."""
+    kept = docs.where(~((F.col("lines_deleted") > 0) & (F.col("text") == "")))
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.when(F.col("lines_deleted") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
+    return kept.drop("lines_deleted")

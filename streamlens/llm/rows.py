@@ -4,11 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand Python stages frames of about 8 MB, so that long texts don't fill a worker's memory.
+
+    The setting holds for the session.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def renamed(df: DataFrame) -> DataFrame:
     """``df`` with its columns renamed in_0, in_1, ... so that no name can clash."""
     return df.toDF(*(f"in_{i}" for i in range(len(df.columns))))
@@ -16,6 +24,7 @@ def renamed(df: DataFrame) -> DataFrame:
 
 def sealed(df: DataFrame) -> DataFrame:
     """As :func:`renamed`, with long integers as text: pandas would round those of a column with nulls."""
+    small_batches(df.sparkSession)
     own = renamed(df)
     return own.select(*(F.col(f.name).cast("string").alias(f.name) if isinstance(f.dataType, LongType) else f.name for f in own.schema.fields))
 

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from streamlens.llm.rows import small_batches
 from streamlens.session import checkpoint_path
 
 
@@ -15,6 +16,7 @@ def stored(df: DataFrame, what: str) -> DataFrame:
     Later steps neither repeat its work nor depend on the executors that did it.
     The folder stays until the checkpoint folder is cleared.
     """
+    small_batches(df.sparkSession)
     path = checkpoint_path(df.sparkSession, what, uuid.uuid4().hex)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

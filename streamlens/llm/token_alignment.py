@@ -25,9 +25,10 @@ from pyspark.sql.types import StructType
 
 from streamlens.llm import piece_codec, token_files
 from streamlens.llm.packing import packed, unpacked
-from streamlens.llm.pretokens import assembled, chunks, pretokens
+from streamlens.llm.pretokens import chunks, cut_marks
 from streamlens.llm.rows import column, opened, sealed
 from streamlens.llm.stored import stored
+from streamlens.llm.word_ids import WordIds
 
 #: Characters of the documents that form a block, unless one document has more.
 BLOCK_CHARS = 2_000_000
@@ -51,6 +52,12 @@ def byte_sizes(definition: str) -> np.ndarray:
     return sizes
 
 
+@lru_cache(maxsize=2)
+def byte_level_words(definition: str) -> WordIds:
+    own = token_files.tokenizer(definition)
+    return WordIds(lambda words: [e.ids for e in own.encode_batch_fast(words, add_special_tokens=False)], lambda codes: cut_marks(codes, True))
+
+
 @lru_cache(maxsize=2)
 def piece_sizes(model: bytes) -> np.ndarray:
     """How many bytes each piece stands for."""
@@ -78,8 +85,7 @@ def both_sides(texts: list[str], definition: str, model: bytes) -> tuple[Tokens,
     pieces would not give it back.
     """
     texts = ["" if piece_codec.BLANK in t else t for t in texts]
-    found = pretokens([" " + t if t else "" for t in texts])
-    return (tokens(*assembled(*token_files.word_ids(found.words, definition), found), byte_sizes(definition)),
+    return (tokens(*byte_level_words(definition).of([" " + t if t else "" for t in texts]), byte_sizes(definition)),
             tokens(*piece_codec.text_ids(texts, model), piece_sizes(model)))
 
 

@@ -36,15 +36,15 @@ LOOKALIKES = str.maketrans("авеікмнорсстухѕјԁɡοαερνικτ
 #: Digits and signs that stand for letters inside a word.
 STAND_INS = str.maketrans("013457@$!", "oieastasi")
 MIXED_SCRIPT = re.compile(r"\b(?=\w*[a-z])(?=\w*[авеікмнорстухѕјԁɡοαερνικτυ])\w+")
-WITH_STAND_INS = re.compile(r"(?<!\w)(?=[\w@$!]*[^\W\d_])[\w@$!]*[013457@$!]\w+")
+WITH_STAND_INS = re.compile(r"(?<![\w@$!])\w*[013457@$!][\w@$!]*")
 ODD_LETTER = re.compile("[авеікмнорстухѕјԁɡοαερνικτυ]")
 STAND_IN = re.compile("[013457@$!]")
+LETTER = re.compile(r"[^\W\d_]")
 WORD = re.compile(r"[^\W_]+")
 
 #: Labelled documents that the lexicon is learned from, at most.
 LEARN_FROM = 20_000
-#: Word beginnings weighed while learning, and entries learned, at most.
-MOST_CANDIDATES, MOST_ENTRIES = 200_000, 2_000
+#: Lengths of the word beginnings weighed while learning.
 BEGINNINGS = range(4, 9)
 #: Words added to every text's length, so that short texts don't score by chance.
 LEAST_WORDS = 20
@@ -55,13 +55,21 @@ class Lexicon(NamedTuple):
     half: float  # the weight for each word at which the score is one half
 
 
+def plain_letters(found: re.Match) -> str:
+    """A word with letters for its digits and signs, if it has a letter; signs at its end and a last digit are what they are."""
+    word = found[0].rstrip("@$!")
+    if not LETTER.search(word) or not STAND_IN.search(word, 0, len(word) - 1):
+        return found[0]
+    return word.translate(STAND_INS) + found[0][len(word):]
+
+
 def fold(text: str | None) -> str:
     """Lower case, with look-alike letters and digits inside words as plain letters."""
     text = (text or "").lower()
     if ODD_LETTER.search(text):
         text = MIXED_SCRIPT.sub(lambda m: m[0].translate(LOOKALIKES), text)
     if STAND_IN.search(text):
-        text = WITH_STAND_INS.sub(lambda m: m[0].translate(STAND_INS), text)
+        text = WITH_STAND_INS.sub(plain_letters, text)
     return text
 
 
@@ -145,7 +153,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Lexicon:
         return rows.mapInPandas(count(wanted), "entry string, toxic long, clean long").groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
     weights = {w + " ": 4.0 for w in INSULTS}
-    often = summed(sample.where("toxic = 1"), None).where("toxic >= 4").orderBy(F.desc("toxic"), "entry").limit(MOST_CANDIDATES).select("entry").toPandas()["entry"]
+    often = summed(sample.where("toxic = 1"), None).where("toxic >= 4").select("entry").toPandas()["entry"]  # of LEARN_FROM texts at most
     if len(often):
         table = summed(sample, frozenset(often)).where("toxic >= 4").toPandas()
         total = table[table["entry"] == ""]
@@ -174,7 +182,7 @@ def chosen_entries(table: pd.DataFrame, n_toxic: int, n_clean: int) -> dict[str,
         surprise = table["toxic"] * np.log(rate / share) + np.where(table["clean"] > 0, table["clean"] * np.log((1 - rate) / (1 - share)), 0)
     odds = np.log((table["toxic"] + 0.1) / (table["clean"] + 0.1) * max(n_clean, 1) / max(n_toxic, 1))
     good = table.assign(odds=odds, surprise=surprise)[(rate > 0.8) & (surprise > math.log(len(table) + 1) + 1)]
-    good = good.sort_values(["surprise", "entry"], ascending=[False, True]).head(MOST_ENTRIES)
+    good = good.sort_values(["surprise", "entry"], ascending=[False, True])
     uses = dict(zip(good["entry"], good["toxic"], strict=True))
     longer: dict[str, int] = {}
     for entry, n in uses.items():

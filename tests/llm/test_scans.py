@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 import numpy as np
 
@@ -100,6 +101,15 @@ def test_toxicity_learns_inflected_words(spark):
     assert [r.toxicity >= 0.5 for r in toxicity.score_toxicity(spark.createDataFrame([(1, "You IDIOT"), (2, "put it in the trash can"), (3, None)], "doc_id long, text string"), empty).orderBy("doc_id").collect()] == [True, False, False]
 
 
+def test_signs_and_digits_for_letters():
+    texts = {"1d1ot": "idiot", "$tup1d!!!": "stupid!!!", "route 66": "route 66", "b2b abc1 x": "b2b abc1 x", "!!!": "!!!", "(a$$hole)": "(asshole)"}
+    assert {t: toxicity.fold(t) for t in texts} == texts
+    started = time.monotonic()
+    for long in ("!" * 1_000_000, "a!" * 500_000, "1" * 1_000_000, "x" * 1_000_000 + "1", "@ " * 500_000):
+        toxicity.fold(long)
+    assert time.monotonic() - started < 10  # a pattern that tries every start against every end takes hours
+
+
 def test_shards_have_near_equal_bytes(spark):
     rng = random.Random(2)
     docs = spark.createDataFrame([(i, "x" * rng.randrange(2000)) for i in range(3000)] + ODD_TEXTS[:5], "doc_id long, text string")
