@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from streamlens.llm.packing import packed, unpacked
-from streamlens.llm.pretokens import Pretokens, chunks, joined, pretokens
+from streamlens.llm.pretokens import Pretokens, joined, pretokens
 from streamlens.llm.rows import column, opened, sealed
 
 #: The split pattern of the rank files' tokenizers.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of the documents that share a word list.
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 8_000_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -49,15 +49,20 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
 
 
 def _blocks(frames: Iterator[pd.DataFrame], text: str) -> Iterator[tuple[int, pd.DataFrame, Pretokens]]:
-    """Blocks of rows, numbered alike whenever the same partition is read again."""
-    number = TaskContext.get().partitionId() << 32
+    """Blocks of rows, the same whenever a partition is read again, whatever frames its rows come in."""
+    number, held, size = TaskContext.get().partitionId() << 32, [], 0
     for frame in frames:
-        texts = frame[text].fillna("").tolist()
-        at = 0
-        for part in chunks(texts, BLOCK_CHARS):
-            yield number, frame.iloc[at : at + len(part)], pretokens(part)
-            at += len(part)
-            number += 1
+        begin = 0
+        for i, n in enumerate(frame[text].str.len().fillna(0).astype(int).tolist()):
+            if size and size + n > BLOCK_CHARS:
+                rows = pd.concat([*held, frame.iloc[begin:i]])
+                yield number, rows, pretokens(rows[text].tolist())
+                number, held, begin, size = number + 1, [], i, 0
+            size += n + 1
+        held.append(frame.iloc[begin:])
+    if size:
+        rows = pd.concat(held)
+        yield number, rows, pretokens(rows[text].tolist())
 
 
 def encode(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:

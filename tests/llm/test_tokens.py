@@ -43,6 +43,18 @@ def test_bpe_round_trip(spark):
     assert bpe_codec.round_trip(no_documents(spark), ranks).count() == 0
 
 
+@pytest.mark.parametrize("block", [40, 3000])
+def test_blocks_do_not_depend_on_batches(spark, monkeypatch, tmp_path, block):
+    """The two reads of the documents differ in their columns, and so in how many rows a batch holds."""
+    texts = [f"word{i % 37} and {'x' * (i % 90)} end" for i in range(400)]
+    spark.createDataFrame([(i, t, "wide " * 200) for i, t in enumerate(texts)], "doc_id long, text string, other string").coalesce(1).write.parquet(f"{tmp_path}/docs")
+    monkeypatch.setattr(bpe_codec, "BLOCK_CHARS", block)
+    monkeypatch.setattr("streamlens.llm.rows.small_batches", lambda spark: spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "9000"))
+    ranks = bpe_codec.read_ranks(RANKS)
+    got = {r.doc_id: np.frombuffer(r.token_ids, "<u4").tolist() for r in bpe_codec.encode(spark.read.parquet(f"{tmp_path}/docs"), ranks).collect()}
+    assert [got[i] for i in range(len(texts))] == bpe_codec.encoding(ranks).encode_ordinary_batch(texts)
+
+
 def test_token_counts(spark):
     own = tokenizers.Tokenizer.from_file(WORDS)
     expected = [(i, len((t or "").encode()), n := len(own.encode(t or "", add_special_tokens=False).ids), n > 2048) for i, t in ODD_TEXTS]
