@@ -4,7 +4,8 @@ Running aggregates, look-back frames and "previous row" logic need each key's
 rows in order.  ``Window.partitionBy(key)`` would put a whole key in one task,
 and one sensor or one word may hold a large share of all rows.  Here the rows of
 each key are counted first, and a key with more rows than one piece should hold
-is cut at even steps of the leading order column.  All other keys stay whole.
+is cut into pieces of about as many rows each: a sample of its rows, chosen by their
+hash, shows where.  All other keys stay whole.
 Work then runs per ``(key, bucket)``:
 
 * **Running aggregates** (sum, max, min of any orderable value) are computed
@@ -24,7 +25,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,35 +33,35 @@ BUCKET = "_bucket"
 HALO = "_halo"
 PIECES = "_pieces"
 ROWS_PER_PIECE = 1_000_000
+#: Rows that are looked at for each piece.
+SAMPLED = 100
 
 
-def _order_key_double(df: DataFrame, col: str) -> Column:
-    dtype = df.schema[col].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(F.col(col).cast("timestamp")).cast("double")
-    return F.col(col).cast("double")
-
-
-def add_order_buckets(df: DataFrame, keys: Sequence[str], order_col: str, pieces: int | None = None,
-                      rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
+def add_order_buckets(df: DataFrame, keys: Sequence[str], order: str | Sequence[str], pieces: int | None = None,
+                      rows_per_piece: int | None = None) -> DataFrame:
     """Add ``_pieces``, into how many pieces the row's key is cut, and ``_bucket``, which
-    of them holds the row; it never decreases along ``order_col``.
+    of them holds the row; it never decreases along ``order``.
 
-    A key is cut only if it has more than ``rows_per_piece`` rows; ``pieces`` cuts
-    every key into so many.  Without ``keys`` all rows are one key.
+    A key is cut only if it has more than ``rows_per_piece`` rows (ROWS_PER_PIECE by
+    default); ``pieces`` cuts every key into so many.  Rows with equal ``order`` stay
+    together, so give it in full.  Without ``keys`` all rows are one key.
     """
-    keys, key = list(keys), _order_key_double(df, order_col)
-    n = F.lit(pieces) if pieces else F.ceil(F.count(F.lit(1)) / F.lit(rows_per_piece)).cast("int")
-    sizes = [n.alias(PIECES), F.min(key).alias("_low"), F.max(key).alias("_high")]
-    if keys:
-        # One row at most for every rows_per_piece rows of the input.
-        cut = df.groupBy(*keys).agg(*sizes).filter(F.col(PIECES) > 1)
-        sized = df.join(F.broadcast(cut), keys, "left")
-    else:
-        sized = df.withColumns(dict(zip([PIECES, "_low", "_high"], map(F.lit, df.agg(*sizes).first()), strict=True)))
-    step = (F.col("_high") - F.col("_low")) / F.col(PIECES)
-    bucket = F.when(step > 0, F.least(F.floor((key - F.col("_low")) / step), F.col(PIECES) - 1))
-    return sized.withColumns({BUCKET: F.coalesce(bucket, F.lit(0)).cast("int"), PIECES: F.coalesce(PIECES, F.lit(1))}).drop("_low", "_high")
+    order = [order] if isinstance(order, str) else list(order)
+    most = rows_per_piece or ROWS_PER_PIECE
+    own = list(keys) or ["_all"]
+    every = df if keys else df.withColumn("_all", F.lit(0))
+    n = F.lit(pieces) if pieces else F.ceil(F.count(F.lit(1)) / F.lit(most)).cast("int")
+    hot = every.groupBy(*own).agg(n.alias(PIECES)).filter(F.col(PIECES) > 1)
+    sampled = F.pmod(F.xxhash64(*order), F.lit(1 if pieces else max(1, most // SAMPLED))) == 0
+    seen = every.filter(sampled).select(*own, F.struct(*order).alias("_at")).join(F.broadcast(hot), own)
+    seen = seen.groupBy(*own, PIECES).agg(F.sort_array(F.collect_list("_at")).alias("_seen"))
+    at = F.transform(F.sequence(F.lit(1), F.col(PIECES) - 1), lambda i: F.get("_seen", F.floor(i * F.size("_seen") / F.col(PIECES)).cast("int")))
+    # A cut for every rows_per_piece rows of the input at most: some megabytes for a trillion rows.
+    cuts = F.broadcast(seen.select(*own, PIECES, at.alias("_cuts")))
+    bucket = F.size(F.filter("_cuts", lambda cut: cut <= F.struct(*order)))
+    cut = every.join(cuts, own, "left").withColumns({
+        BUCKET: F.when(F.col("_cuts").isNull(), 0).otherwise(bucket), PIECES: F.coalesce(PIECES, F.lit(1))})
+    return cut.drop("_cuts", "_all")
 
 
 def _cut_keys_only(df: DataFrame) -> DataFrame:
@@ -111,8 +111,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     """Add one column per spec: the running aggregate over the key's rows in order.
 
     ``df`` must carry ``bucket`` (see :func:`add_order_buckets`); ``order``
-    must be unique within a key and its leading column must be the one the
-    buckets were cut on.
+    must be unique within a key and be the one the buckets were cut on.
     """
     keys = list(keys)
     part = keys + [bucket]

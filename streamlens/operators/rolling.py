@@ -77,7 +77,7 @@ def over_rows_last3(readings: DataFrame, preceding: int = 2, buckets: int | None
     """Count and mean of each row with its sensor's ``preceding`` earlier rows in event time."""
     base = readings.filter(F.col("id").isNotNull() & F.col("ts").isNotNull()) \
         .select("seq", "id", "ts", "temperature")
-    df = add_order_buckets(base, ["id"], "ts", buckets)
+    df = add_order_buckets(base, ["id"], ["ts", "seq"], buckets)
     framed = with_lookback(df, ["id"], ["ts", "seq"], preceding)
     w = keyed_window(["id"], ["ts", "seq"]).rowsBetween(-preceding, 0)
     return (framed.withColumn("cnt", F.count(F.lit(1)).over(w))

@@ -114,7 +114,7 @@ def session_count(readings: DataFrame, gap_s: int = 900, buckets: int | None = N
     after its last row.
     """
     base = readings.filter(F.col("id").isNotNull() & F.col("ts").isNotNull()).select("seq", "id", "ts")
-    df = add_order_buckets(base, ["id"], "ts", buckets)
+    df = add_order_buckets(base, ["id"], ["ts", "seq"], buckets)
     framed = with_lookback(df, ["id"], ["ts", "seq"], 1)
     prev_ts = F.lag("ts", 1).over(keyed_window(["id"], ["ts", "seq"]))
     starts = (framed.withColumn("_prev", prev_ts).filter(~F.col(HALO))

@@ -45,10 +45,10 @@ def running_word_count(lines: DataFrame, buckets: int | None = None) -> DataFram
     """For every word occurrence, the count of that exact word so far.
 
     Occurrences are ordered by file (arrival time, then name), line number and
-    position.  Order buckets on the file time split frequent words across tasks.
+    position.  Frequent words are split across tasks.
     """
     words = tokenize(lines, keep=("line_id", "file_time", "file_name", "line_no"))
-    df = add_order_buckets(words, ["word"], "file_time", buckets)
-    order = ["file_time", "file_name", "line_no", "position"]
+    order = ["file_time", "file_name", "line_no", "line_id", "position"]
+    df = add_order_buckets(words, ["word"], order, buckets)
     out = running(df, ["word"], order, [Running("count", "sum", F.lit(1).cast("bigint"))])
     return out.select("line_id", "position", "word", "count")

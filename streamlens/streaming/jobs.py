@@ -9,6 +9,8 @@ so a restart never doubles output and another query never touches it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,6 +134,11 @@ def start_to_batches(df: DataFrame, folder: str, checkpoint: str, trigger: dict
     return _start(df, checkpoint, trigger, foreachBatch=lambda b, i: write_batch(b, folder, i, query_id(b)))
 
 
+def start_batches(df: DataFrame, per_batch: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Run ``per_batch`` on every micro-batch of a stream and its number."""
+    return _start(df, checkpoint, trigger, foreachBatch=per_batch)
+
+
 # ---------------------------------------------------------------- topic ingest
 
 

@@ -12,7 +12,7 @@ import random
 
 import pytest
 
-from streamlens.operators import alerts, keyed_state, lateness, rolling, timers, windows, words
+from streamlens.operators import alerts, keyed_state, lateness, ordered, rolling, timers, windows, words
 from streamlens.sources.tables import sensor_lines, sensor_readings, text_lines
 from tests.frames import bag_difference, spark_rows
 
@@ -84,3 +84,17 @@ def test_rising_alert_matches_row_model(spark, seed):
     got = sorted((r.id, r.seq, (r.fire_time - epoch).total_seconds())
                  for r in alerts.rising_alert(df, 10.0, buckets=5).collect())
     assert got == rise_model(rows, 10.0)
+
+
+@pytest.mark.parametrize("rows", [
+    [(i if i < 9990 else i + 10**9, i) for i in range(10_000)],  # ten rows far behind the others
+    [(7, i) for i in range(10_000)],  # one leading value
+])
+def test_hot_keys_are_cut_by_rows(spark, rows):
+    df = spark.createDataFrame([("hot", a, b) for a, b in rows] + [("cold", 1, 1)], "id string, a long, b long")
+    cut = ordered.add_order_buckets(df, ["id"], ["a", "b"], rows_per_piece=1000)
+    sizes = {(r["id"], r["_bucket"]): r["count"] for r in cut.groupBy("id", "_bucket").count().collect()}
+    assert sizes.pop(("cold", 0)) == 1
+    assert len(sizes) == 10 and max(sizes.values()) < 2000
+    places = cut.where("id = 'hot'").orderBy("a", "b").select("_bucket").toPandas()["_bucket"]
+    assert places.is_monotonic_increasing
