@@ -363,6 +363,26 @@ def idle_notices(readings: DataFrame, delay_s: int = 10, lateness: str = "1 hour
         IdleNoticeProcessor(delay_s), IDLE_OUTPUT, "append", "EventTime")
 
 
+def standing_notice_log(readings: DataFrame, delay_s: int = 10, lateness: str = "1 minute") -> DataFrame:
+    """Follow-up notices as a log: ``is_add`` false withdraws a notice that a late reading cancels.
+
+    Notices are given once the watermark, which trails event time by ``lateness``, passes
+    them.  No reading is too late.
+    """
+    from streamlens.streaming.processors import STANDING_OUTPUT, StandingNoticeProcessor
+    use_rocksdb_state(readings.sparkSession)
+    timed = (readings.filter(F.col("ts").isNotNull()).withColumn("rt", F.timestamp_seconds("ts"))
+             .withWatermark("rt", lateness).select("id", "ts"))  # with rt here, Spark would drop late rows itself
+    return timed.groupBy("id").transformWithStateInPandas(
+        StandingNoticeProcessor(delay_s), STANDING_OUTPUT, "append", "EventTime")
+
+
+def standing_notices(log: DataFrame) -> DataFrame:
+    """The notices of a log that weren't withdrawn."""
+    left = log.groupBy("id", "ts", "notice_at").agg(F.sum(F.when(F.col("is_add"), 1).otherwise(-1)).alias("n"))
+    return left.where("n > 0").drop("n")
+
+
 def shard_running_counts(messages: DataFrame) -> DataFrame:
     """Streaming running count of distinct messages per topic partition.
 

@@ -300,6 +300,89 @@ class IdleNoticeProcessor(StatefulProcessor):
         pass
 
 
+STANDING_OUTPUT = "id string, ts long, notice_at long, is_add boolean"
+
+
+class StandingNoticeProcessor(StatefulProcessor):
+    """Follow-up notices that late readings withdraw.
+
+    A sensor's distinct times are kept for good, in spans of ``SPAN`` seconds, each with
+    whether its notice is out.  A new time touches only its neighbours: it cancels the
+    one before it, by deleting its timer or by withdrawing its notice, and sets a timer
+    of its own unless a later reading follows in time.  Rows may come in any order and
+    are taken frame by frame.
+    """
+
+    SPAN = 600
+    STATE = StructType([StructField("times", ArrayType(LongType()), True), StructField("out", ArrayType(BooleanType()), True)])
+
+    def __init__(self, delay_s: int = 10):
+        self.delay = int(delay_s)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.spans = handle.getMapState("spans", StructType([StructField("span", LongType(), True)]), self.STATE)
+
+    def _span(self, loaded: dict, span: int) -> tuple[list, list]:
+        if span not in loaded:
+            found = self.spans.getValue((span,)) if self.spans.containsKey((span,)) else None
+            loaded[span] = tuple(list(x) for x in found) if found else ([], [])
+        return loaded[span]
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        if key[0] is None:
+            return
+        watermark = timerValues.getCurrentWatermarkInMs()
+        for frame in rows:
+            loaded, notices = {}, []
+            for ts in sorted(set(frame["ts"].dropna().astype("int64").tolist())):
+                notices += self._add(loaded, ts, watermark)
+            for span, state in loaded.items():
+                if state[0]:
+                    self.spans.updateValue((span,), state)
+            if notices:
+                yield self._frame(key, notices)
+
+    def _add(self, loaded: dict, ts: int, watermark: int) -> Iterator[tuple[int, bool]]:
+        times, out = self._span(loaded, ts // self.SPAN)
+        i = bisect.bisect_left(times, ts)
+        if i < len(times) and times[i] == ts:
+            return
+        after = times[i] if i < len(times) else next(iter(self._span(loaded, ts // self.SPAN + 1)[0]), None)
+        earlier, at = (times, out), i - 1
+        if not i:
+            earlier = self._span(loaded, ts // self.SPAN - 1)
+            at = len(earlier[0]) - 1
+        if at >= 0 and (before := earlier[0][at]) + self.delay >= ts and (after is None or after > before + self.delay):
+            if earlier[1][at]:
+                earlier[1][at] = False
+                yield before, False
+            else:
+                self.handle.deleteTimer((before + self.delay) * 1000)
+        stands = after is None or after > ts + self.delay
+        due = (ts + self.delay) * 1000
+        times.insert(i, ts)
+        out.insert(i, stands and due <= watermark)
+        if stands and due <= watermark:
+            yield ts, True
+        elif stands:
+            self.handle.registerTimer(due)
+
+    def _frame(self, key, notices: list) -> pd.DataFrame:
+        times = np.array([ts for ts, _ in notices], dtype="int64")
+        return pd.DataFrame({"id": key[0], "ts": times, "notice_at": times + self.delay, "is_add": [is_add for _, is_add in notices]})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        ts, loaded = expiredTimerInfo.getExpiryTimeInMs() // 1000 - self.delay, {}
+        times, out = self._span(loaded, ts // self.SPAN)
+        out[bisect.bisect_left(times, ts)] = True
+        self.spans.updateValue((ts // self.SPAN,), (times, out))
+        yield self._frame(key, [(ts, True)])
+
+    def close(self) -> None:
+        pass
+
+
 SHARD_OUTPUT = "kafka_partition int, msg_offset long, running_count long"
 
 
