@@ -170,7 +170,7 @@ def start_topic_ingest(messages: DataFrame, readings_folder: str, rejects_folder
                         .select("kafka_partition", "msg_offset", "msg_time", "id", "ts", "temperature"),
                         readings_folder, batch_id, query)
             write_batch(parsed.filter(F.col("reason").isNotNull())
-                        .select("kafka_partition", "msg_offset", "value", "reason"), rejects_folder, batch_id, query)
+                        .select("kafka_partition", "msg_offset", "msg_time", "value", "reason"), rejects_folder, batch_id, query)
             highest = parsed.select("kafka_partition", F.col("msg_offset").alias("handled"))
             highest = highest if handled is None else highest.unionByName(handled)
             write_version(highest.groupBy("kafka_partition").agg(F.max("handled").alias("handled")),

@@ -174,7 +174,7 @@ WORD_OUTPUT = "line_id long, position int, word string, count long"
 class RunningCountProcessor(StatefulProcessor):
     """Per-word count so far, for every occurrence in file, line and position order."""
 
-    ORDER = ["file_time", "file_name", "line_no", "position"]
+    ORDER = ["file_time", "file_name", "line_no", "line_id", "position"]
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.count = handle.getValueState("count", StructType([StructField("n", LongType(), True)]))
