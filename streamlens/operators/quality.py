@@ -33,3 +33,20 @@ def ingest_quality_report(lines: DataFrame) -> DataFrame:
                  F.count(F.when(r == "fields", 1)).alias("bad_fields"),
                  F.count(F.when(r == "ts", 1)).alias("bad_ts"),
                  F.count(F.when(r == "temperature", 1)).alias("bad_temperature")))
+
+
+def audit_latest(readings: DataFrame, stored: DataFrame) -> DataFrame:
+    """Compare a table of current temperatures (id, temp) with each sensor's latest reading.
+
+    ``status`` is ``missing`` without a stored row, ``unknown`` without a reading,
+    ``current`` if all stored rows hold the latest temperature, else ``outdated``.
+    """
+    latest = (readings.where(F.col("id").isNotNull() & F.col("temperature").isNotNull())
+              .groupBy("id").agg(F.max_by("temperature", "seq").alias("latest_temp")))
+    rows = stored.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.count(F.lit(1)).alias("stored_rows"), F.count("temp").alias("_filled"), F.min("temp").alias("_low"), F.max("temp").alias("_high"))
+    same = (F.col("_filled") == F.col("stored_rows")) & (F.col("_low") == F.col("latest_temp")) & (F.col("_high") == F.col("latest_temp"))
+    status = (F.when(F.col("stored_rows").isNull(), "missing").when(F.col("latest_temp").isNull(), "unknown")
+              .when(same, "current").otherwise("outdated"))
+    return latest.join(rows, "id", "full").select(
+        "id", F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"), "latest_temp", status.alias("status"))

@@ -9,6 +9,7 @@ so no key's rows are ever gathered in one place.
 
 from __future__ import annotations
 
+import heapq
 import logging
 import sys
 import time
@@ -87,6 +88,42 @@ def register_split_pieces(spark: SparkSession) -> None:
     spark.udtf.register("split_pieces", SplitPieces)
 
 
+@udtf(returnType="id string, temp double, rank int")
+class HighestTemperatures:
+    """Table aggregate for SQL: takes rows of (id, temp) and gives the ``k`` highest of its partition, ranked.
+
+    It keeps ``k`` values at a time, however many rows the partition has.
+    """
+
+    def __init__(self):
+        self.id, self.k, self.best = None, 0, []
+
+    def eval(self, k: int, row):
+        self.id, self.k = row["id"], k
+        if row["temp"] is not None:
+            (heapq.heappush if len(self.best) < k else heapq.heappushpop)(self.best, row["temp"])
+
+    def terminate(self):
+        for rank, temp in enumerate(sorted(self.best, reverse=True), 1):
+            yield self.id, temp, rank
+
+
+#: A sensor's rows are first spread over 64 partitions, so that no task takes all rows of a busy one.
+HIGHEST_TEMPERATURES_SPARK_SQL = """
+SELECT * FROM highest_temperatures({k}, TABLE(
+  SELECT id, temp FROM highest_temperatures({k}, TABLE(
+    SELECT id, temperature AS temp, pmod(xxhash64(seq), 64) AS part FROM {readings} WHERE id IS NOT NULL AND temperature IS NOT NULL
+  ) PARTITION BY (id, part))) PARTITION BY id)
+"""
+
+
+def highest_temperatures_sql(readings: DataFrame, k: int = 2) -> DataFrame:
+    """Each sensor's ``k`` highest temperatures through the table function, called from SQL."""
+    spark = readings.sparkSession
+    spark.udtf.register("highest_temperatures", HighestTemperatures)
+    return spark.sql(HIGHEST_TEMPERATURES_SPARK_SQL.format(readings="{readings}", k=int(k)), readings=readings)
+
+
 def register_avg_udaf(spark: SparkSession, name: str = "avg_temp") -> None:
     """Register a grouped-aggregate mean for SQL (the whole group is one Arrow batch;
     use :func:`mergeable_mean` for large groups)."""

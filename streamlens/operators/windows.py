@@ -107,19 +107,28 @@ def daily_summary(readings: DataFrame) -> DataFrame:
                  F.max("temperature").alias("max_temp"), F.avg("temperature").alias("avg_temp")))
 
 
-def session_count(readings: DataFrame, gap_s: int = 900, buckets: int | None = None) -> DataFrame:
-    """Count per burst of a sensor's activity; bursts split where the gap exceeds ``gap_s``.
+def with_sessions(readings: DataFrame, gap_s: int = 900, buckets: int | None = None, carry: tuple[str, ...] = (),
+                  also: tuple[Running, ...] = ()) -> DataFrame:
+    """Each row with an id and a time, with the start of its burst of activity (``session_start``).
 
-    Rows exactly ``gap_s`` apart stay in one session; a session ends ``gap_s``
-    after its last row.
+    ``carry`` names more columns to keep; ``also`` are running values over a sensor's
+    rows in time order that are taken in the same pass.
     """
-    base = readings.filter(F.col("id").isNotNull() & F.col("ts").isNotNull()).select("seq", "id", "ts")
+    base = readings.filter(F.col("id").isNotNull() & F.col("ts").isNotNull()).select("seq", "id", "ts", *carry)
     df = add_order_buckets(base, ["id"], ["ts", "seq"], buckets)
     framed = with_lookback(df, ["id"], ["ts", "seq"], 1)
     prev_ts = F.lag("ts", 1).over(keyed_window(["id"], ["ts", "seq"]))
     starts = (framed.withColumn("_prev", prev_ts).filter(~F.col(HALO))
               .withColumn("_new", F.col("_prev").isNull() | (F.col("ts") - F.col("_prev") > gap_s)))
-    sessions = running(starts.drop(HALO), ["id"], ["ts", "seq"],
-                       [Running("session_start", "max", F.when(F.col("_new"), F.col("ts")))])
-    return (sessions.groupBy("id", "session_start")
+    return running(starts.drop(HALO), ["id"], ["ts", "seq"],
+                   [Running("session_start", "max", F.when(F.col("_new"), F.col("ts"))), *also])
+
+
+def session_count(readings: DataFrame, gap_s: int = 900, buckets: int | None = None) -> DataFrame:
+    """Count per burst of a sensor's activity; bursts split where the gap exceeds ``gap_s``.
+
+    Rows exactly ``gap_s`` apart stay in one session; a session ends ``gap_s``
+    after its last row.
+    """
+    return (with_sessions(readings, gap_s, buckets).groupBy("id", "session_start")
             .agg((F.max("ts") + F.lit(gap_s)).alias("session_end"), F.count(F.lit(1)).alias("cnt")))

@@ -52,3 +52,17 @@ def running_word_count(lines: DataFrame, buckets: int | None = None) -> DataFram
     df = add_order_buckets(words, ["word"], order, buckets)
     out = running(df, ["word"], order, [Running("count", "sum", F.lit(1).cast("bigint"))])
     return out.select("line_id", "position", "word", "count")
+
+
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each file apart most: count in the file times ln(files / files with the word).
+
+    The empty word is left out, and so are words that every file holds.  Scores are
+    rounded to 6 decimals; ties go by word in binary order.
+    """
+    files = lines.agg(F.count_distinct("file_name")).scalar()
+    counts = tokenize(lines, keep=("file_name",)).where("word <> ''").groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("count"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    scored = counts.join(spread, "word").withColumn("score", F.round(F.col("count") * F.ln(files / F.col("files")), 6)).where("score > 0")
+    rank = F.row_number().over(Window.partitionBy("file_name").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("file_name", "rank", "word", "count", "files", "score")

@@ -484,6 +484,14 @@ TOP2_PER_KEY_SQL = f"""SELECT id, temperature AS temp, CAST(rk AS INTEGER) AS ra
 WHERE rk <= 2"""
 
 
+def top2_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two highest temperatures of each sensor, through a table function that SQL calls on partitions of a table."""
+    return udfs.highest_temperatures_sql(sensor_readings(spark, data_dir), k=2)
+
+
+TOP2_TABLE_FUNCTION_SQL = TOP2_PER_KEY_SQL
+
+
 def keyed_latest_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor (from events), a map from event type to the value of its latest event."""
     ev = events(spark, data_dir).filter(F.col("user_id").isNotNull())

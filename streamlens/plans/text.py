@@ -56,6 +56,19 @@ DOCUMENT_WORD_COUNT_SQL = f"""SELECT word, count(*) AS count FROM (
 GROUP BY word"""
 
 
+def file_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each text file the ten words that set it apart most from the other files."""
+    return words.file_keywords(text_lines(spark, data_dir), k)
+
+
+FILE_KEYWORDS_SQL = f"""WITH c AS (
+  SELECT file_name, word, count(*) AS count FROM (SELECT file_name, unnest({_WORDS}) AS word FROM text_lines) WHERE word <> '' GROUP BY 1, 2),
+s AS (SELECT *, round(count * ln((SELECT count(DISTINCT file_name) FROM text_lines) / files), 6) AS score
+      FROM (SELECT *, count(*) OVER (PARTITION BY word) AS files FROM c))
+SELECT file_name, CAST(rank AS INTEGER) AS rank, word, count, files, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS rank FROM s WHERE score > 0) WHERE rank <= 10"""
+
+
 def word_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every word occurrence, the count of that word so far in file, line and position order."""
     return words.running_word_count(text_lines(spark, data_dir))

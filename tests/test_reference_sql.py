@@ -6,12 +6,12 @@ import inspect
 
 import pytest
 
-from streamlens.plans import delivery, messages, readings, text
+from streamlens.plans import delivery, messages, readings, reports, text
 from tests.frames import bag_difference, duck, duck_rows, spark_rows
 
 
 def _jobs():
-    for module in (readings, messages, text, delivery):
+    for module in (readings, messages, text, delivery, reports):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__:
                 continue
