@@ -146,13 +146,15 @@ OFFSETS_SCHEMA = "kafka_partition int, handled bigint, version bigint"
 
 
 def start_topic_ingest(messages: DataFrame, readings_folder: str, rejects_folder: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, then: Callable[[DataFrame, int, str], None] | None = None) -> StreamingQuery:
     """Parse a message stream into readings and a quarantine of rejects.
 
     Offsets rise within a topic partition, so a message at or below the highest
     offset handled in an earlier batch is a redelivered copy, however late it comes.
     A partition may lag behind the others by any time.  The highest offsets are kept
     beside the checkpoint, one row for each partition and batch.
+
+    ``then`` gets each batch's new readings, its number and the query's id, and may write more.
     """
     offsets_folder = f"{checkpoint.rstrip('/')}-offsets"
 
@@ -166,11 +168,12 @@ def start_topic_ingest(messages: DataFrame, readings_folder: str, rejects_folder
                 F.col("handled").isNull() | (F.col("msg_offset") > F.col("handled"))).drop("handled")
         parsed = parse_messages(distinct).persist()
         try:
-            write_batch(parsed.filter(F.col("reason").isNull())
-                        .select("kafka_partition", "msg_offset", "msg_time", "id", "ts", "temperature"),
-                        readings_folder, batch_id, query)
+            valid = parsed.filter(F.col("reason").isNull()).select("kafka_partition", "msg_offset", "msg_time", "id", "ts", "temperature")
+            write_batch(valid, readings_folder, batch_id, query)
             write_batch(parsed.filter(F.col("reason").isNotNull())
                         .select("kafka_partition", "msg_offset", "msg_time", "value", "reason"), rejects_folder, batch_id, query)
+            if then:
+                then(valid, batch_id, query)
             highest = parsed.select("kafka_partition", F.col("msg_offset").alias("handled"))
             highest = highest if handled is None else highest.unionByName(handled)
             write_version(highest.groupBy("kafka_partition").agg(F.max("handled").alias("handled")),

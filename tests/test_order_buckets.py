@@ -12,7 +12,8 @@ import random
 
 import pytest
 
-from streamlens.operators import alerts, keyed_state, lateness, ordered, rolling, timers, windows, words
+from streamlens.operators import activity, alerts, keyed_state, lateness, ordered, rolling, timers, windows, words
+from streamlens.operators.as_of import as_of_join
 from streamlens.sources.tables import sensor_lines, sensor_readings, text_lines
 from tests.frames import bag_difference, spark_rows
 
@@ -26,6 +27,8 @@ OPERATORS = {
     "count_avg_changelog": lambda r, b: rolling.count_avg_changelog(r, b),
     "resettable_fold": lambda r, b: rolling.resettable_fold(r, None, b),
     "session_count": lambda r, b: windows.session_count(r, 900, b),
+    "burst_profiles": lambda r, b: activity.burst_profiles(r, 900, b),
+    "as_of_join": lambda r, b: as_of_join(r.where("seq % 3 = 0"), r.where("seq % 3 > 0"), "id", "ts", "seq", buckets=b).selectExpr("seq", "found.seq AS found"),
     "jump_alert": lambda r, b: alerts.jump_alert(r, 10.0, b),
     "rising_alert": lambda r, b: alerts.rising_alert(r, 10.0, buckets=b),
     "idle_sensor_notice": lambda r, b: timers.idle_sensor_notice(r, 10, b),
@@ -43,6 +46,13 @@ def test_bucketed_equals_single(spark, data_root, name):
     assert bag_difference(spark_rows(op(r, 17)), spark_rows(op(r, 1))) is None
 
 
+def test_as_of_join_keeps_rows_without_keys_or_times(spark):
+    left = spark.createDataFrame([("a", 5, 1), ("a", None, 2), (None, 5, 3), ("b", 1, 4), ("a", 5, 1)], "id string, at int, n int")
+    right = spark.createDataFrame([("a", 5, 1, "x"), ("a", 5, 2, "y"), ("a", 6, 3, "z"), (None, 1, 4, "n"), ("b", None, 5, "m")], "id string, at int, tie int, v string")
+    found = as_of_join(left, right, "id", "at", "tie").selectExpr("n", "found.v").collect()
+    assert sorted((r.n, r.v) for r in found if r.v) == [(1, "y"), (1, "y")] and sorted(r.n for r in found if not r.v) == [2, 3, 4]
+
+
 def test_running_words_and_shards(spark, data_root):
     lines = text_lines(spark, f"{data_root}/odd")
     assert bag_difference(spark_rows(words.running_word_count(lines, 9)),

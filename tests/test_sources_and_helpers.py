@@ -24,6 +24,23 @@ def test_text_folder_lines_and_word_count(spark, tmp_path):
     assert lines.select("line_id").distinct().count() == 6
 
 
+@pytest.mark.parametrize("split", ["7", "1000", "128m"])
+def test_line_numbers_over_file_splits(spark, tmp_path, monkeypatch, split):
+    """Lines cut by splits, splits without a line of their own, and line ends that are none."""
+    texts = {"a": [f"{i} " + "x" * (i % 40) for i in range(150)] + ["", "", "\r", "a\u2028b\x0c", "long " * 60, "end"], "b": ["", "only", ""], "empty": []}
+    for name, lines in texts.items():
+        (tmp_path / f"{name}.txt").write_bytes("".join(f"{line}\n" for line in lines).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        rows = files.numbered_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for name, lines in texts.items():
+        got = sorted((r.line_no, r.value) for r in rows if r.file_name.endswith(f"/{name}.txt"))
+        assert got == list(enumerate(lines, 1))
+
+
 def test_csv_table_and_view(spark, tmp_path):
     path = tmp_path / "sensor.csv"
     path.write_text("sensor_1,1547718199,35.8\nsensor_6,1547718201,15.4\n")
