@@ -20,8 +20,9 @@ def double_text(c) -> Column:
     """
     value = _col(c).cast("double")
     written = value.cast("string")
+    # Up to 15 digits survive the way through a double, so rounding to 15 finds any shorter form.
     fewest = F.coalesce(*(F.when(short.cast("double") == value, short) for short in (
-        F.regexp_replace(F.format_string(f"%.{digits}E", value), r"E\+?(-?)0*(\d+)$", "E$1$2") for digits in range(1, 16))))
+        F.regexp_replace(F.format_string(f"%.{digits - 1}E", value), r"(\.\d+?)0*E\+?(-?)0*(\d+)$", "$1E$2$3") for digits in (15, 16))))
     scientific = written.contains("E") & (F.length(F.regexp_replace(written, r"E.*|[-.]", "")) > 15)
     return F.when(scientific, F.coalesce(fewest, written)).otherwise(written)
 

@@ -43,10 +43,12 @@ def high_low_connect(readings: DataFrame, threshold: float = HIGH_THRESHOLD) ->
 
 
 def union_all_branches(readings: DataFrame, threshold: float = HIGH_THRESHOLD) -> DataFrame:
-    """Bag union of the high branch, the low branch and all readings."""
-    row = F.struct("seq", "id", "ts", "temperature")
-    return _explode_branches(tag_high_low(readings, threshold), [
-        F.when(F.col("tag") == "high", row), F.when(F.col("tag") == "low", row), row])
+    """Bag union of the high branch, the low branch and all readings.
+
+    Each tagged row is in one of the two branches and in the whole, so it comes out twice from one scan.
+    """
+    twice = F.explode(F.array(F.lit("branch"), F.lit("all"))).alias("_from")
+    return tag_high_low(readings, threshold).select("seq", "id", "ts", "temperature", twice).drop("_from")
 
 
 def _explode_branches(df: DataFrame, branches: list) -> DataFrame:
