@@ -21,6 +21,7 @@ from streamlens.operators.ordered import BUCKET, Running, running
 from streamlens.operators.words import tokenize
 from streamlens.sinks import jdbc, topics
 from streamlens.sources.messages import MESSAGE_KEY, parse_messages
+from streamlens.streaming.buckets import BucketTable
 from streamlens.streaming.processors import (
     FEED_OUTPUT, JUMP_OUTPUT, RISE_OUTPUT, AlertFeedProcessor, JumpAlertProcessor, RisingAlertProcessor,
 )
@@ -314,28 +315,24 @@ def running_word_counts(lines: DataFrame) -> DataFrame:
         RunningCountProcessor(), WORD_OUTPUT, "append", "None")
 
 
-TOTALS_SCHEMA = "word string, count bigint, version bigint"
+def totals_table(table_folder: str) -> BucketTable:
+    return BucketTable(table_folder, "word string, count bigint", ("word",))
 
 
 def merge_totals(updated: DataFrame, batch_id: int, table_folder: str) -> None:
-    """Replace the totals of updated words in a versioned totals table."""
-    query = query_id(updated)
-    old = read_version(updated.sparkSession, table_folder, TOTALS_SCHEMA, query, batch_id)
-    fresh = updated.select("word", F.col("count").cast("bigint"))
-    if old is not None:
-        fresh = old.select("word", "count").join(fresh.select("word"), "word", "left_anti").unionByName(fresh)
-    write_version(fresh, table_folder, "version", batch_id, query)
+    """Replace the totals of updated words; only the buckets that hold them are written anew."""
+    totals_table(table_folder).replace(updated.select("word", F.col("count").cast("bigint")), query_id(updated), batch_id)
 
 
 def read_totals(spark: SparkSession, table_folder: str) -> DataFrame:
     """The latest totals; words counted by several queries are added up."""
-    return last_versions(spark, table_folder, TOTALS_SCHEMA).groupBy("word").agg(F.sum("count").alias("count"))
+    return totals_table(table_folder).read(spark).groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def start_word_count_totals(lines: DataFrame, table_folder: str, checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Resumable word totals: counts live in the state store, and each batch's
-    updated totals replace those words' rows in a versioned table."""
+    updated totals replace those words' rows in a table of buckets."""
     counts = tokenize(lines, keep=()).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return _start(counts, checkpoint, trigger, outputMode="update",
                   foreachBatch=lambda b, i: merge_totals(b, i, table_folder))
