@@ -1,11 +1,13 @@
 """Near-duplicate embeddings within a label, through a forest of random-projection trees.
 
-Each tree cuts the vectors in two again and again: at every node by a random
-direction, at the median.  Vectors close to a cut go to both sides, so near vectors
-seldom part, and several trees make up for those that do.  Vectors are compared
-within leaves only.  Equal vectors are one class and are compared once.
-
-The cuts are fitted on a bounded sample; every vector is routed through all trees.
+Each tree cuts the vectors in two again and again, at every level by a new random
+direction and in every node at the median.  Vectors close to a cut go to both sides, so
+near vectors seldom part, and several trees make up for those that do.  Vectors are
+compared within leaves only.  Equal vectors are one class and are compared once.
+
+The medians are fitted on a bounded sample; every vector is routed through all trees.
+Nodes too deep for the sample are cut at its median along their level's direction, so
+trees grow with the data and leaves don't.
 """
 
 from __future__ import annotations
@@ -21,52 +23,50 @@ from pyspark.sql import functions as F
 from streamlens.llm.components import components
 from streamlens.llm.stored import stored
 
-#: Trees, vectors that the cuts are fitted on, and those left in a node that isn't cut any more.
+#: Trees, vectors that the cuts are fitted on, and those that a node needs for a median of its own.
 TREES = 6
 FIT_ON = 50_000
 LEAST_IN_NODE = 16
 #: Classes of vectors that a leaf should hold.
-IN_LEAF = 4_000
+IN_LEAF = 128
 #: Distance from a cut, on unit vectors, within which a vector goes to both sides.
-SPILL = 0.05
+SPILL = 0.02
 #: Vectors of a leaf compared at once; larger leaves are compared piece by piece.
 PIECE = 2_000
 
 
 class Tree(NamedTuple):
-    directions: np.ndarray  # node, dimension
-    cuts: np.ndarray  # node; NaN for a leaf
+    directions: np.ndarray  # level, dimension
+    middles: np.ndarray  # level; the whole sample's median
+    cuts: np.ndarray  # node, level by level, as far down as the sample reaches
 
 
 def fitted(sample: np.ndarray, depth: int, seed: int) -> Tree:
-    """A tree of at most ``depth`` cuts, each at the median of the sample's vectors in its node."""
-    nodes = (1 << depth + 1) - 1
-    directions = np.random.default_rng(seed).normal(size=(nodes, sample.shape[1]))
+    """A tree of ``depth`` levels, cut at the medians of the sample's vectors."""
+    directions = np.random.default_rng(seed).normal(size=(depth, sample.shape[1]))
     directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-    cuts = np.full(nodes, np.nan)
-    inside = {0: np.arange(len(sample))}
-    for node in range((1 << depth) - 1):
-        rows = inside.pop(node, ())
-        if len(rows) < LEAST_IN_NODE:
-            continue
-        along = sample[rows] @ directions[node]
-        cuts[node] = np.median(along)
-        inside[2 * node + 1], inside[2 * node + 2] = rows[along <= cuts[node]], rows[along > cuts[node]]
-    return Tree(directions, cuts)
+    along = sample @ directions.T
+    middles = np.median(along, axis=0) if len(sample) else np.zeros(depth)
+    own_levels = min(depth, int(np.log2(max(len(sample) // LEAST_IN_NODE, 1))))
+    cuts = np.repeat(middles[:own_levels], 1 << np.arange(own_levels))
+    node = np.zeros(len(sample), np.int64)
+    for level in range(own_levels):
+        inside = pd.Series(along[:, level]).groupby(node)
+        medians = inside.median()[inside.size() >= LEAST_IN_NODE]
+        cuts[medians.index] = medians
+        node = 2 * node + 1 + (along[:, level] > cuts[node])
+    return Tree(directions, middles, cuts)
 
 
 def leaves(tree: Tree, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row, leaf) for every leaf that each unit vector reaches."""
-    rows, nodes, done = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), []
-    while len(rows):
-        cut = tree.cuts[nodes]
-        ended = np.isnan(cut)
-        done.append((rows[ended], nodes[ended]))
-        rows, nodes, cut = rows[~ended], nodes[~ended], cut[~ended]
-        away = np.einsum("ij,ij->i", vectors[rows], tree.directions[nodes]) - cut
+    rows, nodes = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
+    for level, direction in enumerate(tree.directions):
+        cut = tree.cuts[nodes] if (1 << level) <= len(tree.cuts) else tree.middles[level]
+        away = (vectors @ direction)[rows] - cut
         low, high = away <= SPILL, away >= -SPILL
         rows, nodes = np.concatenate([rows[low], rows[high]]), np.concatenate([2 * nodes[low] + 1, 2 * nodes[high] + 2])
-    return tuple(np.concatenate(x) for x in zip(*done, strict=True)) if done else (rows, nodes)
+    return rows, nodes
 
 
 def unit_vectors(data: pd.Series, size: int) -> np.ndarray:
@@ -107,7 +107,7 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.93, in_leaf: int =
         "node", F.monotonically_increasing_id()), "vector-classes")
     n, dimensions = classes.agg(F.count("*"), F.max(F.size("v"))).first()
     sample = unit_vectors(classes.select("v").orderBy(F.xxhash64("v")).limit(FIT_ON).toPandas()["v"], dimensions or 1)  # FIT_ON rows at most
-    depth = min(max(0, int(np.ceil(np.log2(max(n, 1) / in_leaf)))), int(np.log2(FIT_ON)))
+    depth = max(0, int(np.ceil(np.log2(max(n, 1) / in_leaf))))
     forest = [fitted(sample, depth, seed) for seed in range(TREES)]
 
     def routed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
