@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from streamlens.llm.packing import packed, unpacked
-from streamlens.llm.pretokens import Pretokens, joined, pretokens
+from streamlens.llm.pretokens import Pretokens, gather, joined, pretokens
 from streamlens.llm.rows import column, opened, sealed
 
 #: The split pattern of the rank files' tokenizers.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of the documents that share a word list.
 BLOCK_CHARS = 8_000_000
+#: Ids of encoded words that a task holds before it sorts them by block and sends them back.
+HELD_IDS = 2_000_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -65,6 +67,20 @@ def _blocks(frames: Iterator[pd.DataFrame], text: str) -> Iterator[tuple[int, pd
         yield number, rows, pretokens(rows[text].tolist())
 
 
+def by_block(held: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    """Encoded words (block, code, number of ids, ids) as one row of packed lists for each block."""
+    blocks, codes, sizes, ids = (np.concatenate(x) for x in zip(*held, strict=True))
+    order = np.argsort(blocks, kind="stable")
+    ids = gather(ids, np.append(0, np.cumsum(sizes)), order)
+    blocks, codes, sizes = blocks[order], codes[order], sizes[order]
+    firsts = np.flatnonzero(np.diff(blocks, prepend=-1))
+    bounds, ends = np.append(firsts, len(blocks)), np.append(0, np.cumsum(sizes))
+    spans = list(zip(bounds[:-1], bounds[1:], strict=True))
+    return pd.DataFrame({
+        "block": blocks[firsts], "n": np.diff(bounds), "codes": [packed(codes[a:b]) for a, b in spans], "sizes": [packed(sizes[a:b]) for a, b in spans],
+        "n_ids": np.diff(ends[bounds]), "ids": [packed(ids[ends[a] : ends[b]]) for a, b in spans]})
+
+
 def encode(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
     """Each row's columns but the text, with ``n_tokens`` and ``token_ids``.
 
@@ -99,16 +115,21 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
 
     def encoded_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe, last, last_ids = encoding(ranks), None, []
+        held, size = [], 0
         for frame in frames:  # sorted by word, so a word's rows follow one another
             if not len(frame):
                 continue
             own, distinct = pd.factorize(frame["word"])
             lists = [last_ids if w == last else bpe.encode_ordinary(w) for w in distinct]
             last, last_ids = distinct[-1], lists[-1]
-            frame = frame.assign(own=own).sort_values("block", kind="stable")
-            for block, part in frame.groupby("block", sort=False):
-                ids, starts = joined([lists[i] for i in part["own"]])
-                yield pd.DataFrame({"block": [block], "n": [len(part)], "codes": [packed(part["code"].to_numpy())], "sizes": [packed(np.diff(starts))], "n_ids": [len(ids)], "ids": [packed(ids)]})
+            ids, starts = joined(lists)
+            held.append((frame["block"].to_numpy(), frame["code"].to_numpy(), np.diff(starts)[own], gather(ids, starts, own)))
+            size += len(held[-1][-1])
+            if size >= HELD_IDS:
+                yield by_block(held)
+                held, size = [], 0
+        if held:
+            yield by_block(held)
 
     def together(rows: pd.DataFrame, lists: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("place")
