@@ -31,7 +31,11 @@ def distinct_messages(lines: DataFrame) -> DataFrame:
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add ``id``, ``ts``, ``temperature`` and ``reason`` (null when valid)."""
+    """Add ``id``, ``ts``, ``temperature`` and ``reason`` (null when valid).
+
+    The result passes through ``explode``, so that filters on it aren't moved below the
+    parsing, which would parse every message once more for each condition.
+    """
     fields = split_keep_inner(F.col("value"), ",")
     parsed = messages.withColumn("_fields", fields)
     f2 = F.get(F.col("_fields"), 1)
@@ -43,13 +47,13 @@ def parse_messages(messages: DataFrame) -> DataFrame:
               .when(F.size("_fields") < 3, F.lit("fields"))
               .when(~ts_ok, F.lit("ts"))
               .when(~temp_ok, F.lit("temperature")))
-    return (parsed
-            .withColumn("reason", reason)
-            .withColumn("id", F.when(F.col("reason").isNull(), F.get(F.col("_fields"), 0)))
-            .withColumn("ts", F.when(F.col("reason").isNull(), ts_num))
-            .withColumn("temperature",
-                        F.when(F.col("reason").isNull(), F.expr("try_cast(" + _sql_trim("get(_fields, 2)") + " as double)")))
-            .drop("_fields"))
+    valid = F.col("reason").isNull()
+    temperature = F.expr("try_cast(" + _sql_trim("get(_fields, 2)") + " as double)")
+    result = F.struct("reason", F.when(valid, F.get(F.col("_fields"), 0)).alias("id"), F.when(valid, ts_num).alias("ts"),
+                      F.when(valid, temperature).alias("temperature"))
+    return (parsed.withColumn("reason", reason)
+            .select(*messages.columns, F.explode(F.array(result)).alias("_result"))
+            .select(*messages.columns, "_result.*"))
 
 
 def _sql_trim(expr: str) -> str:

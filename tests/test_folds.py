@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from streamlens.operators import keyed_state, ordered, rolling
-from streamlens.sources.tables import sensor_readings
+from streamlens.sources.messages import TS_PATTERN, valid_readings
+from streamlens.sources.tables import LINES_SCHEMA, sensor_readings
 from streamlens.streaming import folds, jobs, sources
 from tests.frames import bag_difference, spark_rows
 from tests.streams import deliver, land_in_order
@@ -98,3 +98,10 @@ def test_last_rows_in_event_time(spark, readings, tmp_path):
             expected.append((seq, key, ts, False, min(i + 1, 3), sum(known) / len(known) if known else None))
     got = read()
     assert bag_difference(spark_rows(got), (got.columns, expected)) is None
+
+
+def test_messages_are_parsed_once(spark, capsys):
+    """A filter on parsed fields must not parse the messages again."""
+    lines = spark.createDataFrame([], LINES_SCHEMA)
+    valid_readings(lines).where("id is not null and ts is not null").explain()
+    assert capsys.readouterr().out.count(TS_PATTERN) == 1
