@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from streamlens.operators import keyed_state, ordered, rolling
+from streamlens.operators import keyed_state, ordered, rolling, timers
 from streamlens.sources.messages import TS_PATTERN, valid_readings
-from streamlens.sources.tables import LINES_SCHEMA, sensor_readings
+from streamlens.sources.tables import LINES_SCHEMA, READINGS_SCHEMA, sensor_readings
 from streamlens.streaming import folds, jobs, sources
 from tests.frames import bag_difference, spark_rows
 from tests.streams import deliver, land_in_order
@@ -100,6 +102,31 @@ def test_last_rows_in_event_time(spark, readings, tmp_path):
     assert bag_difference(spark_rows(got), (got.columns, expected)) is None
 
 
+def in_two_batches(spark, step, state_schema, first, second):
+    """All output of a step over two batches, the state handed on."""
+    rows, state = step(first, spark.createDataFrame([], state_schema))
+    state = spark.createDataFrame(state.select(*spark.createDataFrame([], state_schema).columns).collect(), state_schema)
+    return rows.unionByName(step(second, state)[0])
+
+
+@pytest.fixture
+def made_up(spark):
+    """Two batches of made-up readings: a jump, rises, gaps, a late reading, nulls; the last row only moves the clock."""
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(1, "a", 100, 1.0), (2, "a", 108, 12.0), (3, "b", 100, 5.0), (4, None, 101, 7.0), (5, "a", 130, None), (6, "b", 300, 4.0),
+            (7, "a", 135, 30.0), (8, "b", 105, 4.0), (9, "a", 112, 29.0), (10, "b", None, 20.0), (11, "b", 305, 21.5), (12, None, 90_000, None)]
+    rows = [(*r, start + dt.timedelta(seconds=7 * r[0] + (1000 if r[1:] == (None, 90_000, None) else 0))) for r in rows]
+    whole = spark.createDataFrame(rows, READINGS_SCHEMA)
+    return whole.where("seq < 12"), whole.where("seq <= 6"), whole.where("seq > 6")
+
+
+def test_late_readings_withdraw_notices(spark, made_up):
+    whole, first, second = made_up
+    log = in_two_batches(spark, folds.standing_notices, folds.NOTICE_STATE, first, second)
+    assert sorted((r.id, r.ts) for r in log.where("not is_add").collect()) == [("a", 108), ("a", 130), ("b", 100)]
+    assert bag_difference(spark_rows(jobs.standing_notices(log)), spark_rows(timers.idle_sensor_notice(whole))) is None
+
+
 def test_messages_are_parsed_once(spark, capsys):
     """A filter on parsed fields must not parse the messages again."""
     lines = spark.createDataFrame([], LINES_SCHEMA)
