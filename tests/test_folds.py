@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from streamlens.operators import keyed_state, ordered, rolling, timers
+from streamlens.operators import alerts, keyed_state, ordered, rolling, timers
 from streamlens.sources.messages import TS_PATTERN, valid_readings
 from streamlens.sources.tables import LINES_SCHEMA, READINGS_SCHEMA, sensor_readings
 from streamlens.streaming import folds, jobs, sources
@@ -120,6 +120,14 @@ def made_up(spark):
     return whole.where("seq < 12"), whole.where("seq <= 6"), whole.where("seq > 6")
 
 
+@pytest.mark.parametrize(("step", "state", "batch_form"), [
+    (folds.jump_alerts, folds.JUMP_STATE, alerts.jump_alert)])
+def test_alerts_and_means_go_on_from_the_state(spark, made_up, step, state, batch_form):
+    whole, first, second = made_up
+    got = in_two_batches(spark, step, state, first, second)
+    assert bag_difference(spark_rows(got), spark_rows(batch_form(whole).select(*got.columns))) is None
+
+
 def test_late_readings_withdraw_notices(spark, made_up):
     whole, first, second = made_up
     log = in_two_batches(spark, folds.standing_notices, folds.NOTICE_STATE, first, second)
