@@ -28,12 +28,12 @@ def _alerts(found: DataFrame, kind: str, place: str, at: str) -> DataFrame:
     return found.select(F.lit(kind).alias("kind"), f"{place}.kafka_partition", f"{place}.msg_offset", "id", F.col(at).alias("alert_time"))
 
 
-def in_runs(readings: DataFrame, state: DataFrame) -> DataFrame:
+def in_runs(readings: DataFrame, state: DataFrame, order: tuple[str, ...] = ("msg_time", "kafka_partition", "msg_offset")) -> DataFrame:
     """New readings with their sensor's previous temperature and their run: every fall starts a new one.
 
-    Readings are ordered by their place in the topic: message time, partition, offset.
+    Readings are ordered by their place in the topic: message time, partition, offset, or as ``order`` says.
     """
-    place = F.struct("msg_time", "kafka_partition", "msg_offset")
+    place = F.struct(*order)
     rows = readings.select("id", place.alias("seq"), "temperature", F.lit(True).alias("_new"))
     before = state.join(rows.select("id").distinct(), "id", "left_semi").where("last is not null").select("id", "last.*", F.lit(False).alias("_new"))
     known = with_previous(rows.unionByName(before), ["seq", "id", "temperature", "_new"]).where("_new")
