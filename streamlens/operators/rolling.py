@@ -85,25 +85,22 @@ def over_rows_last3(readings: DataFrame, preceding: int = 2, buckets: int | None
             .filter(~F.col(HALO)).select("seq", "id", "ts", "cnt", "avg_temp"))
 
 
-def count_avg_changelog(readings: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Retract stream of per-sensor (count, mean): an add per row, a retraction
-    of the previous result for every row but a sensor's first.
+def counted(readings: DataFrame) -> DataFrame:
+    """What each reading with an id adds to its sensor's count, sum and number of known temperatures."""
+    return readings.filter(F.col("id").isNotNull()).select(
+        "seq", "id", F.lit(1).cast("bigint").alias("_n"), F.col("temperature").alias("_sum"), F.col("temperature").isNotNull().cast("bigint").alias("_known"))
+
+
+def running_means(rows: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Running totals (cnt, s, nn) of :func:`counted` rows, and those before each row (p_cnt, p_s, p_nn)."""
+    parts = {"cnt": "_n", "s": "_sum", "nn": "_known"}
+    return running(add_order_buckets(rows, ["id"], "seq", buckets), ["id"], ["seq"], [
+        *(Running(name, "sum", F.col(part)) for name, part in parts.items()),
+        *(Running(f"p_{name}", "sum", F.col(part), inclusive=False) for name, part in parts.items())])
 
-    The retraction carries exactly the values the previous add carried, since
-    both come from the same running sums.
-    """
-    df = add_order_buckets(readings.filter(F.col("id").isNotNull())
-                           .select("seq", "id", "temperature"), ["id"], "seq", buckets)
-    one = F.lit(1).cast("bigint")
-    has_t = F.col("temperature").isNotNull().cast("bigint")
-    out = running(df, ["id"], ["seq"], [
-        Running("cnt", "sum", one), Running("s", "sum", F.col("temperature")),
-        Running("nn", "sum", has_t),
-        Running("p_cnt", "sum", one, inclusive=False),
-        Running("p_s", "sum", F.col("temperature"), inclusive=False),
-        Running("p_nn", "sum", has_t, inclusive=False),
-    ])
 
+def mean_changes(means: DataFrame) -> DataFrame:
+    """An add per row of :func:`running_means`, and a retraction of the result before it."""
     def avg(s: Column, nn: Column) -> Column:
         return F.when(nn > 0, s / nn)
 
@@ -114,7 +111,17 @@ def count_avg_changelog(readings: DataFrame, buckets: int | None = None) -> Data
         F.struct(F.col("seq"), F.lit(True).alias("is_add"), F.col("id"),
                  F.col("cnt").alias("cnt"), avg(F.col("s"), F.col("nn")).alias("avg_temp")),
     )
-    return out.select(F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("r")).select("r.*")
+    return means.select(F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("r")).select("r.*")
+
+
+def count_avg_changelog(readings: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Retract stream of per-sensor (count, mean): an add per row, a retraction
+    of the previous result for every row but a sensor's first.
+
+    The retraction carries exactly the values the previous add carried, since
+    both come from the same running sums.
+    """
+    return mean_changes(running_means(counted(readings), buckets))
 
 
 def resettable_fold(readings: DataFrame, reset: Column | None = None,

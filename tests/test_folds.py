@@ -121,7 +121,8 @@ def made_up(spark):
 
 
 @pytest.mark.parametrize(("step", "state", "batch_form"), [
-    (folds.jump_alerts, folds.JUMP_STATE, alerts.jump_alert), (folds.rising_alerts, folds.RISE_STATE, alerts.rising_alert)])
+    (folds.jump_alerts, folds.JUMP_STATE, alerts.jump_alert), (folds.rising_alerts, folds.RISE_STATE, alerts.rising_alert),
+    (folds.count_avg_changelog, folds.MEAN_STATE, rolling.count_avg_changelog)])
 def test_alerts_and_means_go_on_from_the_state(spark, made_up, step, state, batch_form):
     whole, first, second = made_up
     got = in_two_batches(spark, step, state, first, second)
