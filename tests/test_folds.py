@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from streamlens.operators import alerts, keyed_state, ordered, rolling, timers
+from streamlens.operators import alerts, keyed_state, ordered, rolling, timers, words
 from streamlens.sources.messages import TS_PATTERN, valid_readings
-from streamlens.sources.tables import LINES_SCHEMA, READINGS_SCHEMA, sensor_readings
+from streamlens.sources.tables import LINES_SCHEMA, READINGS_SCHEMA, TEXT_SCHEMA, sensor_readings
 from streamlens.streaming import folds, jobs, sources
 from tests.frames import bag_difference, spark_rows
 from tests.streams import deliver, land_in_order
@@ -136,6 +136,13 @@ def test_late_readings_withdraw_notices(spark, made_up):
     assert bag_difference(spark_rows(jobs.standing_notices(log)), spark_rows(timers.idle_sensor_notice(whole))) is None
 
 
+def test_word_counts_go_on_from_the_state(spark):
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    lines = spark.createDataFrame([(i, "f", at, i, text) for i, text in enumerate(["a b a", "b", "a  c", "c a"])], TEXT_SCHEMA)
+    got = in_two_batches(spark, folds.running_word_count, folds.WORD_STATE, lines.where("line_id < 2"), lines.where("line_id >= 2"))
+    assert bag_difference(spark_rows(got), spark_rows(words.running_word_count(lines))) is None
+
+
 def test_messages_are_parsed_once(spark, capsys):
     """A filter on parsed fields must not parse the messages again."""
     lines = spark.createDataFrame([], LINES_SCHEMA)
