@@ -1,10 +1,8 @@
-"""Byte-level BPE encoding and decoding of whole corpora, each distinct word merged once.
+"""Byte-level BPE encoding and decoding of whole corpora, without moving any text.
 
-The texts are cut into pre-tokens.  Every block of documents sends its distinct
-pre-tokens, with their place in the block's word list, to the tasks that own
-those words; there each distinct word of the corpus is encoded once.  The ids
-return to the block, which puts its documents together by position.  Decoding
-looks every id up in the token-byte table.
+The texts are cut into pre-tokens.  A worker merges each pre-token when it first
+meets it and remembers its ids, so documents are encoded where they are read.
+Decoding looks every id up in the token-byte table.
 """
 
 from __future__ import annotations
@@ -17,21 +15,18 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import tiktoken
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from streamlens.llm.packing import packed, unpacked
-from streamlens.llm.pretokens import Pretokens, gather, joined, pretokens
+from streamlens.llm.pretokens import chunks, cut_marks
 from streamlens.llm.rows import column, opened, sealed
+from streamlens.llm.word_ids import WordIds
 
 #: The split pattern of the rank files' tokenizers.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters of the documents that share a word list.
-BLOCK_CHARS = 8_000_000
-#: Ids of encoded words that a task holds before it sorts them by block and sends them back.
-HELD_IDS = 2_000_000
+#: Characters of the documents that are encoded at once, unless one text is longer.
+BLOCK_CHARS = 4_000_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -50,35 +45,11 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={t: i for i, t in token_bytes(ranks).items()}, special_tokens={})
 
 
-def _blocks(frames: Iterator[pd.DataFrame], text: str) -> Iterator[tuple[int, pd.DataFrame, Pretokens]]:
-    """Blocks of rows, the same whenever a partition is read again, whatever frames its rows come in."""
-    number, held, size = TaskContext.get().partitionId() << 32, [], 0
-    for frame in frames:
-        begin = 0
-        for i, n in enumerate(frame[text].str.len().fillna(0).astype(int).tolist()):
-            if size and size + n > BLOCK_CHARS:
-                rows = pd.concat([*held, frame.iloc[begin:i]])
-                yield number, rows, pretokens(rows[text].tolist())
-                number, held, begin, size = number + 1, [], i, 0
-            size += n + 1
-        held.append(frame.iloc[begin:])
-    if size:
-        rows = pd.concat(held)
-        yield number, rows, pretokens(rows[text].tolist())
-
-
-def by_block(held: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
-    """Encoded words (block, code, number of ids, ids) as one row of packed lists for each block."""
-    blocks, codes, sizes, ids = (np.concatenate(x) for x in zip(*held, strict=True))
-    order = np.argsort(blocks, kind="stable")
-    ids = gather(ids, np.append(0, np.cumsum(sizes)), order)
-    blocks, codes, sizes = blocks[order], codes[order], sizes[order]
-    firsts = np.flatnonzero(np.diff(blocks, prepend=-1))
-    bounds, ends = np.append(firsts, len(blocks)), np.append(0, np.cumsum(sizes))
-    spans = list(zip(bounds[:-1], bounds[1:], strict=True))
-    return pd.DataFrame({
-        "block": blocks[firsts], "n": np.diff(bounds), "codes": [packed(codes[a:b]) for a, b in spans], "sizes": [packed(sizes[a:b]) for a, b in spans],
-        "n_ids": np.diff(ends[bounds]), "ids": [packed(ids[ends[a] : ends[b]]) for a, b in spans]})
+@lru_cache(maxsize=2)
+def words(ranks: bytes) -> WordIds:
+    """The ids of the words that this worker has merged."""
+    own = encoding(ranks)
+    return WordIds(lambda fresh: [own.encode_ordinary(w) for w in fresh], lambda codes: cut_marks(codes, True))
 
 
 def encode(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
@@ -88,81 +59,21 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
     those of encoding each whole text alone, without special tokens.  A null or
     empty text has no tokens.  Rows are never merged: repeated rows and null or
     repeated keys come out as often as they came in.
-
-    ``docs`` is read twice and must give the same rows in the same order each
-    time, as a stored table does; a block that differs stops the job.
     """
     source = sealed(docs)
     body = column(docs, text)
     kept = [f for f in source.schema.fields if f.name != body]
 
-    def words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block, _, p in _blocks(frames, body):
-            yield pd.DataFrame({"word": np.array(p.words, dtype=object), "block": block, "code": np.arange(len(p.words), dtype=np.int32)})
-
-    def places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block, rows, p in _blocks(frames, body):
-            by_use = np.argsort(-np.bincount(p.codes, minlength=len(p.words)), kind="stable").astype(np.int32)
-            rank = np.empty_like(by_use)
-            rank[by_use] = np.arange(len(by_use), dtype=np.int32)
-            counts = np.diff(p.starts)
-            out = rows.drop(columns=body)
-            out["block"], out["place"], out["n_places"] = block, np.arange(len(rows), dtype=np.int32), counts.astype(np.int64)
-            places_of = rank[p.codes]
-            out["places"] = [packed(places_of[a:b]) for a, b in zip(p.starts[:-1], p.starts[1:], strict=True)]
-            out["by_use"] = [packed(by_use) if i == 0 else None for i in range(len(rows))]
-            yield out
-
-    def encoded_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe, last, last_ids = encoding(ranks), None, []
-        held, size = [], 0
-        for frame in frames:  # sorted by word, so a word's rows follow one another
-            if not len(frame):
-                continue
-            own, distinct = pd.factorize(frame["word"])
-            lists = [last_ids if w == last else bpe.encode_ordinary(w) for w in distinct]
-            last, last_ids = distinct[-1], lists[-1]
-            ids, starts = joined(lists)
-            held.append((frame["block"].to_numpy(), frame["code"].to_numpy(), np.diff(starts)[own], gather(ids, starts, own)))
-            size += len(held[-1][-1])
-            if size >= HELD_IDS:
-                yield by_block(held)
-                held, size = [], 0
-        if held:
-            yield by_block(held)
-
-    def together(rows: pd.DataFrame, lists: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("place")
-        n_words = int(lists["n"].sum())
-        by_use = rows["by_use"].dropna()
-        codes = np.concatenate([np.zeros(0, np.uint32), *(unpacked(c, n) for c, n in zip(lists["codes"], lists["n"], strict=True))])
-        order = unpacked(by_use.iloc[0], n_words) if len(by_use) == 1 else None
-        if order is None or not np.array_equal(np.sort(codes), np.arange(n_words)):
-            raise RuntimeError("the documents changed between two reads; store them before encoding")
-        sizes = np.concatenate([np.zeros(0, np.uint32), *(unpacked(c, n) for c, n in zip(lists["sizes"], lists["n"], strict=True))]).astype(np.int64)
-        ids = np.concatenate([np.zeros(0, np.uint32), *(unpacked(c, n) for c, n in zip(lists["ids"], lists["n_ids"], strict=True))])
-        begins = np.zeros(n_words, np.int64)
-        begins[codes] = np.cumsum(sizes) - sizes
-        lengths = np.zeros(n_words, np.int64)
-        lengths[codes] = sizes
-        begins, lengths = begins[order], lengths[order]
-        out = []
-        for data, n in zip(rows["places"], rows["n_places"], strict=True):
-            at = unpacked(data, n)
-            size = lengths[at]
-            ends = np.cumsum(size)
-            out.append(ids[np.arange(ends[-1] if n else 0) + np.repeat(begins[at] - (ends - size), size)].astype("<u4"))
-        rows = rows.drop(columns=["block", "place", "n_places", "places", "by_use"])
-        return rows.assign(n_tokens=np.array([len(x) for x in out], np.int64), token_ids=[x.tobytes() for x in out])
-
-    place_schema = StructType([*kept, *StructType.fromDDL("block long, place int, n_places long, places binary, by_use binary").fields])
-    lists = (
-        source.select(body).mapInPandas(words, StructType([StructField("word", StringType()), *StructType.fromDDL("block long, code int").fields]))
-        .repartition("word").sortWithinPartitions("word")
-        .mapInPandas(encoded_words, "block long, n long, codes binary, sizes binary, n_ids long, ids binary")
-    )
-    done = source.mapInPandas(places, place_schema).groupBy("block").cogroup(lists.groupBy("block")).applyInPandas(
-        together, StructType([*kept, *StructType.fromDDL("n_tokens long, token_ids binary").fields]))
+    def encoded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            at = 0
+            for part in chunks(frame[body].fillna("").tolist(), BLOCK_CHARS):
+                ids, begins = words(ranks).of(part)
+                own = [ids[a:b].astype("<u4").tobytes() for a, b in zip(begins[:-1], begins[1:], strict=True)]
+                yield frame.iloc[at : at + len(part)].drop(columns=body).assign(n_tokens=np.diff(begins), token_ids=own)
+                at += len(part)
+
+    done = source.mapInPandas(encoded, StructType([*kept, *StructType.fromDDL("n_tokens long, token_ids binary").fields]))
     return opened(done, docs, ["n_tokens", "token_ids"])
 
 

@@ -55,6 +55,12 @@ def test_blocks_do_not_depend_on_batches(spark, monkeypatch, tmp_path, block):
     assert [got[i] for i in range(len(texts))] == bpe_codec.encoding(ranks).encode_ordinary_batch(texts)
 
 
+def test_encoding_moves_no_documents(spark):
+    docs = odd_documents(spark)
+    plan = bpe_codec.round_trip(docs, bpe_codec.read_ranks(RANKS))._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in plan and "Exchange" not in plan
+
+
 def test_token_counts(spark):
     own = tokenizers.Tokenizer.from_file(WORDS)
     expected = [(i, len((t or "").encode()), n := len(own.encode(t or "", add_special_tokens=False).ids), n > 2048) for i, t in ODD_TEXTS]
