@@ -186,20 +186,7 @@ def pretokens(texts: Sequence[str], keep_space: bool = True) -> Pretokens:
     return Pretokens([every[i] for i in first.tolist()], codes, np.concatenate([[0], np.cumsum(np.concatenate([p.counts for p in parts]))]))
 
 
-def gather(lists: np.ndarray, starts: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """The lists named by ``codes``, one after another; list i is ``lists[starts[i]:starts[i + 1]]``."""
-    sizes = np.diff(starts)[codes]
-    ends = np.cumsum(sizes)
-    return lists[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[:-1][codes] - (ends - sizes), sizes)]
-
-
 def joined(lists: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
     """Token lists one after another, and where each starts."""
     starts = np.concatenate([[0], np.cumsum([len(x) for x in lists], dtype=np.int64)]).astype(np.int64)
     return np.fromiter((i for x in lists for i in x), np.uint32, int(starts[-1])), starts
-
-
-def assembled(lists: np.ndarray, starts: np.ndarray, texts: Pretokens) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts one after another, and where each text's ids start."""
-    before = np.concatenate([[0], np.cumsum(np.diff(starts)[texts.codes])])
-    return gather(lists, starts, texts.codes), before[texts.starts]

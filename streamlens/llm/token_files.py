@@ -28,15 +28,17 @@ import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import pre_tokenizers
 
 from streamlens.llm.packing import packed, unpacked
-from streamlens.llm.pretokens import assembled, chunks, pretokens
+from streamlens.llm.pretokens import chunks, cut_marks
+from streamlens.llm.word_ids import WordIds
 from streamlens.session import checkpoint_path
 
 #: Characters cut into words at once.
 BLOCK_CHARS = 4_000_000
-#: Words whose ids a Python worker keeps for its next blocks, and their longest; it merges all others anew in each block.
-KEPT_WORDS, KEPT_CHARS = 300_000, 64
+#: Words whose ids a Python worker still has when its memory starts afresh, and their longest.
+KEPT_WORDS, KEPT_CHARS = 50_000, 64
 #: Ids of the documents that share a block, unless one document has more.
 BLOCK_IDS = 1_000_000
 #: The four widths that a control byte stands for.
@@ -48,9 +50,24 @@ def tokenizer(definition: str) -> tokenizers.Tokenizer:
     return tokenizers.Tokenizer.from_str(definition)
 
 
+@lru_cache(maxsize=2)
+def merger(definition: str) -> tokenizers.Tokenizer:
+    """The tokenizer without its splitting: it takes single words, a character for each byte."""
+    own = tokenizers.Tokenizer.from_str(definition)
+    own.pre_tokenizer = pre_tokenizers.Sequence([])
+    return own
+
+
+@lru_cache(maxsize=1)
+def byte_characters() -> dict[int, int]:
+    """The character by which byte-level vocabularies spell each byte: its own if that is visible, else one from 256 on."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    return {b: 256 + i for i, b in enumerate(hidden)}
+
+
 @lru_cache(maxsize=1)
 def kept_words(definition: str) -> dict[str, bytes]:
-    """The words that this worker has merged before, with their ids."""
+    """The words that this worker merged first, with their ids."""
     return {}
 
 
@@ -58,12 +75,24 @@ def word_ids(words: Sequence[str], definition: str) -> tuple[np.ndarray, np.ndar
     """The ids of all words one after another, and where each word's start."""
     kept = kept_words(definition)
     fresh = [w for w in words if w not in kept]
-    merged = {w: array("I", e.ids).tobytes() for w, e in zip(fresh, tokenizer(definition).encode_batch_fast(fresh, add_special_tokens=False), strict=True)}
+    spelled = [w.encode().decode("latin-1").translate(byte_characters()) for w in fresh]
+    merged = {w: array("I", e.ids).tobytes() for w, e in zip(fresh, merger(definition).encode_batch_fast(spelled, add_special_tokens=False), strict=True)}
     lists = [merged[w] if w in merged else kept[w] for w in words]
     kept.update(islice(((w, ids) for w, ids in merged.items() if len(w) <= KEPT_CHARS), max(KEPT_WORDS - len(kept), 0)))
     return np.frombuffer(b"".join(lists), np.uint32), np.cumsum([0, *map(len, lists)]) // 4
 
 
+@lru_cache(maxsize=1)
+def text_words(definition: str) -> WordIds:
+    """The ids of the words that this worker has met, in flat arrays."""
+
+    def lists(words: list[str]) -> list[list[int]]:
+        ids, starts = (x.tolist() for x in word_ids(words, definition))
+        return [ids[a:b] for a, b in zip(starts[:-1], starts[1:], strict=True)]
+
+    return WordIds(lists, lambda codes: cut_marks(codes, True))
+
+
 def coded(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of some ranks."""
     ranks = ranks.astype("<u4")
@@ -95,10 +124,11 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
     """
     spark = docs.sparkSession
     special = [t.content for t in tokenizer(definition).get_added_tokens_decoder().values()]
+    n_ids = max(end_id, *tokenizer(definition).get_vocab().values()) + 1
 
     def encode(texts: list[str]) -> Iterator[np.ndarray]:
-        own, found = tokenizer(definition), pretokens(texts)
-        ids, begins = assembled(*word_ids(found.words, definition), found)
+        own = tokenizer(definition)
+        ids, begins = text_words(definition).of(texts)
         for i, text in enumerate(texts):
             if any(s in text for s in special):
                 yield np.array([*own.encode(text, add_special_tokens=False).ids, end_id], np.uint32)
@@ -112,23 +142,26 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
             for texts in chunks(frame["text"].fillna("").tolist(), BLOCK_CHARS):
                 ids = list(encode(texts))
                 sizes = np.array([len(x) for x in ids], np.int64)
-                yield pd.DataFrame({"doc_id": frame["doc_id"].iloc[at : at + len(texts)], "part": part, "before": before + np.cumsum(sizes) - sizes, "n": sizes, "ids": [packed(x) for x in ids]})
+                uses = packed(np.bincount(np.concatenate(ids), minlength=n_ids))
+                yield pd.DataFrame({
+                    "doc_id": frame["doc_id"].iloc[at : at + len(texts)], "part": part, "before": before + np.cumsum(sizes) - sizes, "n": sizes,
+                    "ids": [packed(x) for x in ids], "uses": [uses, *[None] * (len(ids) - 1)]})
                 at, before = at + len(texts), before + int(sizes.sum())
 
     def used(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(tokenizer(definition).get_vocab_size(), np.int64)
+        total = np.zeros(n_ids, np.int64)
         for frame in frames:
-            for data, n in zip(frame["ids"], frame["n"], strict=True):
-                total += np.bincount(unpacked(data, n), minlength=len(total))
+            for data in frame["uses"]:
+                total += unpacked(data, n_ids)
         ids = np.flatnonzero(total)
         yield pd.DataFrame({"token_id": ids.astype(np.int32), "uses": total[ids]})
 
     plain_path = checkpoint_path(spark, "token-files", uuid.uuid4().hex)
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
-    ordered.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(encoded, "doc_id string, part int, before long, n long, ids binary").write.parquet(plain_path)
+    ordered.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(encoded, "doc_id string, part int, before long, n long, ids binary, uses binary").write.parquet(plain_path)
     plain = spark.read.parquet(plain_path)
 
-    uses = plain.mapInPandas(used, "token_id int, uses long").groupBy("token_id").agg(F.sum("uses").alias("uses")).toPandas()  # a row for each token of the vocabulary at most
+    uses = plain.select("uses").where("uses is not null").mapInPandas(used, "token_id int, uses long").groupBy("token_id").agg(F.sum("uses").alias("uses")).toPandas()  # a row for each token of the vocabulary at most
     uses = uses.sort_values(["uses", "token_id"], ascending=[False, True]).reset_index(drop=True)
     spark.createDataFrame(uses.assign(rank=np.arange(len(uses), dtype=np.int32)), "token_id int, uses long, rank int").coalesce(1).write.parquet(f"{path}/ranks")
     rank_of = np.zeros(int(uses["token_id"].max()) + 1 if len(uses) else 1, np.uint32)
@@ -144,7 +177,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
                     control, data = coded(rank_of[np.concatenate([unpacked(x, n) for x, n in zip(rows["ids"], rows["n"], strict=True)])])
                     yield pd.DataFrame({"part": [part], "before": [rows["before"].iloc[0]], "doc_ids": [rows["doc_id"].tolist()], "lengths": [rows["n"].tolist()], "control": [control], "data": [data]})
 
-    plain.mapInPandas(blocks, "part int, before long, doc_ids array<string>, lengths array<long>, control binary, data binary").write.parquet(f"{path}/blocks")
+    plain.drop("uses").mapInPandas(blocks, "part int, before long, doc_ids array<string>, lengths array<long>, control binary, data binary").write.parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

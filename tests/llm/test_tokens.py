@@ -88,6 +88,24 @@ def test_word_ids_are_the_same_from_memory(monkeypatch):
     token_files.kept_words.cache_clear()
 
 
+def test_words_are_merged_once_by_a_worker(monkeypatch):
+    monkeypatch.setattr(token_files, "KEPT_WORDS", 0)
+    token_files.kept_words.cache_clear()
+    token_files.text_words.cache_clear()
+    with open(BYTES, encoding="utf-8") as file:
+        definition = file.read()
+    own, merged = token_files.word_ids, []
+    monkeypatch.setattr(token_files, "word_ids", lambda words, definition: merged.extend(words) or own(words, definition))
+    texts = ["one two  Größe\n", "", "日本 two one\x00\xad½", "one two  Größe\n"]
+    expected = [e.ids for e in tokenizers.Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
+    for _ in range(2):
+        ids, starts = token_files.text_words(definition).of(texts)
+        assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:], strict=True)] == expected
+    assert len(merged) == len(set(merged)) > 5
+    token_files.kept_words.cache_clear()
+    token_files.text_words.cache_clear()
+
+
 def test_token_files(spark):
     own, at, expected = tokenizers.Tokenizer.from_file(BYTES), 0, []
     for doc_id, text in sorted({(i, t or "") for i, t in ODD_TEXTS if i not in (1, 2, 3)}, key=lambda x: (x[0] is not None, x[0])):
