@@ -61,10 +61,15 @@ def tumble_count_avg_sql(readings: DataFrame, size_s: int = 10, view: str = "rea
 
 
 def hop_count(readings: DataFrame, size_s: int = 10, slide_s: int = 4) -> DataFrame:
-    """Count per sensor in hopping windows of ``size_s`` sliding by ``slide_s``."""
+    """Count per sensor in hopping windows of ``size_s`` sliding by ``slide_s``.
+
+    A sensor has few readings in a short window, so counting where the rows are read would
+    hold nearly every window of a task's rows in memory and save no shuffling.  The
+    windows are dealt over the tasks first.
+    """
     rt = with_event_time(readings.filter(F.col("id").isNotNull() & F.col("ts").isNotNull()))
-    return (rt.groupBy("id", F.window("rt", _seconds(size_s), _seconds(slide_s)).alias("w"))
-            .agg(F.count(F.lit(1)).alias("cnt"))
+    return (rt.select("id", F.window("rt", _seconds(size_s), _seconds(slide_s)).alias("w")).repartition("id", "w")
+            .groupBy("id", "w").agg(F.count(F.lit(1)).alias("cnt"))
             .select("id", F.unix_seconds(F.col("w.end")).alias("window_end"), "cnt"))
 
 
