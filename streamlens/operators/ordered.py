@@ -40,7 +40,8 @@ SAMPLED = 100
 def add_order_buckets(df: DataFrame, keys: Sequence[str], order: str | Sequence[str], pieces: int | None = None,
                       rows_per_piece: int | None = None) -> DataFrame:
     """Add ``_pieces``, into how many pieces the row's key is cut, and ``_bucket``, which
-    of them holds the row; it never decreases along ``order``.
+    of them holds the row; it never decreases along ``order``.  Keys that stay whole have
+    bucket 0, the others start with 1.
 
     A key is cut only if it has more than ``rows_per_piece`` rows (ROWS_PER_PIECE by
     default); ``pieces`` cuts every key into so many.  Rows with equal ``order`` stay
@@ -58,15 +59,19 @@ def add_order_buckets(df: DataFrame, keys: Sequence[str], order: str | Sequence[
     at = F.transform(F.sequence(F.lit(1), F.col(PIECES) - 1), lambda i: F.get("_seen", F.floor(i * F.size("_seen") / F.col(PIECES)).cast("int")))
     # A cut for every rows_per_piece rows of the input at most: some megabytes for a trillion rows.
     cuts = F.broadcast(seen.select(*own, PIECES, at.alias("_cuts")))
-    bucket = F.size(F.filter("_cuts", lambda cut: cut <= F.struct(*order)))
+    bucket = F.size(F.filter("_cuts", lambda cut: cut <= F.struct(*order))) + 1
     cut = every.join(cuts, own, "left").withColumns({
         BUCKET: F.when(F.col("_cuts").isNull(), 0).otherwise(bucket), PIECES: F.coalesce(PIECES, F.lit(1))})
     return cut.drop("_cuts", "_all")
 
 
 def _cut_keys_only(df: DataFrame) -> DataFrame:
-    """The rows of keys that are in several pieces."""
-    return df.filter(F.col(PIECES) > 1) if PIECES in df.columns else df
+    """The rows of keys that are in several pieces.
+
+    The bucket tells, since windows are partitioned by it: Spark can so leave out all
+    other rows before the windows that ``df`` already has.
+    """
+    return df.filter(F.col(BUCKET) > 0) if PIECES in df.columns else df
 
 
 @dataclass(frozen=True)

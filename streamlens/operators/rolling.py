@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.operators.ordered import (
-    HALO, Running, add_order_buckets, keyed_window, running, with_lookback,
+    BUCKET, HALO, Running, add_order_buckets, keyed_window, running, with_lookback,
 )
 
 
@@ -138,7 +138,8 @@ def resettable_fold(readings: DataFrame, reset: Column | None = None,
         .withColumn("_reset", reset.cast("bigint"))
     df = add_order_buckets(base, ["id"], "seq", buckets)
     seg = running(df, ["id"], ["seq"], [Running("segment", "sum", F.col("_reset"))])
-    folded = running(seg, ["id", "segment"], ["seq"], [
+    # Dealt anew, a task sorts its rows once: by sensor for the segments, or by segment for the folds.
+    folded = running(seg.repartition("id", "segment", BUCKET), ["id", "segment"], ["seq"], [
         Running("fold_count", "sum", F.lit(1).cast("bigint")),
         Running("fold_sum", "sum", F.col("temperature")),
         Running("fold_max", "max", F.col("temperature")),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from streamlens.operators import windows
+from streamlens.operators import rolling, windows
 
 READINGS = "seq long, id string, ts long, temperature double, arrived timestamp"
 
@@ -23,3 +23,16 @@ def plan(df, capsys) -> str:
 def test_sliding_windows_are_counted_after_the_shuffle(readings, capsys):
     counted, read = plan(windows.hop_count(readings), capsys).split("Exchange")
     assert "HashAggregate" in counted and "HashAggregate" not in read
+
+
+def test_only_cut_keys_are_ordered_twice(readings, capsys):
+    """Totals of pieces concern the keys in several pieces: other rows are left out before they are sorted."""
+    shown = plan(rolling.resettable_fold(readings), capsys)
+    assert "Filter (_pieces" not in shown
+
+
+def test_folds_are_sorted_apart_from_segments(readings, capsys):
+    lines = plan(rolling.resettable_fold(readings), capsys).splitlines()
+    first = next(i for i, line in enumerate(lines) if "Window" in line)
+    below = next(line for line in lines[first + 1 :] if "Exchange" in line or "Window" in line)
+    assert "Exchange" in below
