@@ -239,6 +239,18 @@ def suspects(docs: DataFrame) -> DataFrame:
         decided, "id string, own long, n_shingles long, set_id binary, suspect boolean")
 
 
+def mostly_among(docs: DataFrame, chosen: DataFrame, n: int) -> DataFrame:
+    """The rows of ``docs`` whose hash ``own`` is among about ``n`` chosen ones, and one in 16 of the others.
+
+    An exact join would send every text over the network to find a few of them.  Here each
+    chosen hash sets a bit in a small table that goes to all tasks instead.
+    """
+    word = F.pmod(F.shiftright("own", 6), F.lit(n // 4 + 1))
+    bit = F.expr("shiftleft(1L, cast(own & 63 as int))")
+    bits = chosen.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return docs.join(F.broadcast(bits), word == F.col("_word")).where(F.col("_bits").bitwiseAND(bit) != 0).select(*docs.columns)
+
+
 def distinct_sets(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """One row for each distinct set among the suspects that may have a similar one.
 
@@ -252,7 +264,8 @@ def distinct_sets(docs: DataFrame, rows: DataFrame) -> DataFrame:
             sets = [shingles(words[a:b]) for _, words, starts in hashed(frame["text"], BLANKS) for a, b in zip(starts[:-1], starts[1:], strict=True)]
             yield pd.DataFrame({"set_id": [set_id(s) for s in sets], "size": [len(s) for s in sets], "hashes": [s.tobytes() for s in sets], "bits": [parities(s) for s in sets]})
 
-    texts = docs.join(chosen, "own").dropDuplicates(["own"]).select("text")
+    few = mostly_among(docs, chosen, rows.where("suspect").count())
+    texts = few.join(chosen, "own").dropDuplicates(["own"]).select("text")
     sets = stored(texts.mapInPandas(hashes, "set_id binary, size long, hashes binary, bits array<long>").withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
     single = exploded(sets, lambda own, _: own).groupBy("key").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
     sets = sets.join(single.groupBy("node").agg(F.count("*").alias("single")), "node", "left").withColumn("common", F.col("size") - F.coalesce("single", F.lit(0)))
@@ -309,7 +322,7 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def linked_sets(sets: DataFrame) -> DataFrame:
     """The connected sets (node, component) under all links of similar sets."""
     keys = part_keys(sets)
-    head = keys.groupBy("key").agg(F.min_by(F.struct("node", "size", "common"), F.struct(F.col("size") - F.col("common"), "node")).alias("x"))
+    head = keys.groupBy("key").agg(F.min(F.struct((F.col("size") - F.col("common")).alias("single"), "node", "size", "common")).alias("x"))
     to_head = keys.alias("y").join(head, "key").where((F.col("x.node") != F.col("y.node")) & may_be_similar()).select(
         F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     links = stored(verified(to_head, sets), "links")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from streamlens.llm import embedding_dedup, line_dedup, ngram_join
 from tests.llm.rows import no_documents, odd_documents, plain, words
@@ -79,6 +80,14 @@ def test_similar_documents(spark):
     assert ngram_join.near_duplicates(no_documents(spark)).count() == 0
 
 
+def test_few_texts_are_sent_to_find_the_chosen_ones(spark):
+    docs = spark.range(4000).select(F.xxhash64("id").alias("own"), F.col("id").cast("string").alias("text"))
+    chosen = docs.where("cast(text as int) % 10 = 0").select("own")
+    found = {int(r.text) for r in ngram_join.mostly_among(docs, chosen, 400).collect()}
+    assert set(range(0, 4000, 10)) <= found and len(found) < 800
+    assert ngram_join.mostly_among(docs, chosen.limit(0), 0).count() == 0
+
+
 def test_different_texts_under_one_id_stay(spark):
     import corpus_pipeline  # needs a session
 
