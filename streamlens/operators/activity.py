@@ -15,8 +15,9 @@ def burst_profiles(readings: DataFrame, gap_s: int = 900, buckets: int | None =
     """Each burst of a sensor's activity: size, exact median, time of the peak and largest step between neighbours.
 
     A burst may hold any number of rows, so none is gathered: steps come from the ordered
-    pass that finds the bursts, and the median from running counts over the burst's
-    distinct temperatures.  Rows without a temperature count in ``cnt`` only.
+    pass that finds the bursts, and the median and the peak from running counts over the
+    burst's distinct temperatures.  Rows without a temperature count in ``cnt`` only.
+    The aggregates are plain numbers: for structures Spark would sort all rows once more.
     """
     burst = ["id", "session_start"]
     known = F.col("temperature").isNotNull()
@@ -24,17 +25,16 @@ def burst_profiles(readings: DataFrame, gap_s: int = 900, buckets: int | None =
     rows = with_sessions(readings, gap_s, buckets, ("temperature",), (Running("_last", "max", last, inclusive=False),))
     step = F.when(F.col("_last.ts") >= F.col("session_start"), F.abs(F.col("temperature") - F.col("_last.temperature")))
     profiles = rows.groupBy(*burst).agg(
-        F.count(F.lit(1)).alias("cnt"), F.count("temperature").alias("_known"), F.max(step).alias("max_step"),
-        F.max(F.when(known, F.struct("temperature", (-F.col("ts")).alias("neg_ts")))).alias("_peak"))
+        F.count(F.lit(1)).alias("cnt"), F.count("temperature").alias("_known"), F.max(step).alias("max_step"))
 
-    values = rows.where(known).groupBy(*burst, "temperature").agg(F.count(F.lit(1)).alias("_n"))
+    values = rows.where(known).groupBy(*burst, "temperature").agg(F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_first"))
     ranked = running(add_order_buckets(values, burst, "temperature", buckets), burst, ["temperature"], [Running("_upto", "sum", F.col("_n"))])
     # The middle ranks are (n + 1) / 2 and n / 2 + 1, rounded down; one value may hold both.
     middle = (F.col("_upto") >= F.floor((F.col("_known") + 1) / 2)) & (F.col("_upto") - F.col("_n") < F.floor(F.col("_known") / 2) + 1)
-    medians = (ranked.join(profiles.select(*burst, "_known"), burst).where(middle)
-               .groupBy(*burst).agg(((F.min("temperature") + F.max("temperature")) / 2).alias("median_temp")))
-    return profiles.join(medians, burst, "left").select(
-        "id", F.col("session_start").alias("burst_start"), "cnt", "median_temp", (-F.col("_peak.neg_ts")).alias("peak_at"), "max_step")
+    value = F.when(middle, F.col("temperature"))
+    of_values = ranked.join(profiles.select(*burst, "_known"), burst).groupBy(*burst).agg(
+        ((F.min(value) + F.max(value)) / 2).alias("median_temp"), F.max(F.when(F.col("_upto") == F.col("_known"), F.col("_first"))).alias("peak_at"))
+    return profiles.join(of_values, burst, "left").select("id", F.col("session_start").alias("burst_start"), "cnt", "median_temp", "peak_at", "max_step")
 
 
 def active_peaks(readings: DataFrame, gap_s: int = 900) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from streamlens.operators import rolling, windows
+from streamlens.operators import activity, rolling, windows
 
 READINGS = "seq long, id string, ts long, temperature double, arrived timestamp"
 
@@ -36,3 +36,10 @@ def test_folds_are_sorted_apart_from_segments(readings, capsys):
     first = next(i for i, line in enumerate(lines) if "Window" in line)
     below = next(line for line in lines[first + 1 :] if "Exchange" in line or "Window" in line)
     assert "Exchange" in below
+
+
+def test_bursts_are_aggregated_without_another_sort(readings, capsys):
+    """Totals of pieces may be sorted: there are few of them."""
+    lines = plan(activity.burst_profiles(readings), capsys).splitlines()
+    by_burst = [line for line in lines if "Aggregate(" in line and "session_start" in line.split("functions")[0]]
+    assert by_burst and not [line for line in by_burst if "SortAggregate" in line]
