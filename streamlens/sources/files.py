@@ -25,6 +25,7 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     Large files are read in splits, by many tasks.  A first pass counts the lines of each
     split; the lines before a split and a line's place in it make the number.  Rows of a
     split follow one another in their task, so the place needs neither a sort nor a shuffle.
+    The counts, one row for each split, go to all tasks, so that the lines stay where they are.
     """
     read = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_modification_time").alias("file_time"),
@@ -33,7 +34,7 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).drop("_lines")
     number = F.col("_before") + F.col("_at") - F.col("_first") + 1
-    return read.join(splits, ["file_name", "_split"]).select("file_name", "file_time", number.alias("line_no"), "value")
+    return read.join(F.broadcast(splits), ["file_name", "_split"]).select("file_name", "file_time", number.alias("line_no"), "value")
 
 
 def text_files(spark: SparkSession, folder: str) -> DataFrame:

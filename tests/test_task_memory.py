@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from streamlens.operators import activity, rolling, windows
+from streamlens.sources import files
 
 READINGS = "seq long, id string, ts long, temperature double, arrived timestamp"
 
@@ -43,3 +44,14 @@ def test_bursts_are_aggregated_without_another_sort(readings, capsys):
     lines = plan(activity.burst_profiles(readings), capsys).splitlines()
     by_burst = [line for line in lines if "Aggregate(" in line and "session_start" in line.split("functions")[0]]
     assert by_burst and not [line for line in by_burst if "SortAggregate" in line]
+
+
+def test_numbered_lines_are_not_shuffled(spark, tmp_path, capsys):
+    (tmp_path / "lines.txt").write_text("a\nb\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large file
+    try:
+        shown = plan(files.numbered_lines(spark, str(tmp_path)), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in shown and "SortMergeJoin" not in shown
